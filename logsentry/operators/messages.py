@@ -122,15 +122,13 @@ def _json_kind(schema: Column) -> Column:
 def field_profile(messages: DataFrame) -> DataFrame:
     """Per topic and top-level key: rows carrying the key and the JSON kinds seen.
 
-    The value is parsed once as a variant and exploded into its top-level
-    fields; each field's kind comes from its variant schema. Kinds per key
+    The value is parsed once as a variant and its top-level fields exploded;
+    each field's kind comes from its variant schema. Values that are not
+    JSON objects have no fields and drop out. Kinds per key
     are few (at most six), so collecting them per group stays small.
     """
-    objects = (messages
-               .where(jf.object_keys(F.col("value")).isNotNull())
-               .select("topic", F.try_parse_json(F.col("value")).alias("_v")))
-    fields = objects.selectExpr("topic", "variant_explode_outer(_v) as (_pos, field, _fv)") \
-        .where(F.col("field").isNotNull())
+    fields_map = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,variant>")
+    fields = (messages.select("topic", F.explode(fields_map).alias("field", "_fv")))
     kinds = fields.withColumn("_kind", _json_kind(F.schema_of_variant(F.col("_fv"))))
     return (kinds.groupBy("topic", "field")
             .agg(F.count(F.lit(1)).alias("messages"),

@@ -44,3 +44,26 @@ def label_conflicts(rules: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_set("label")).alias("labels"),
                  F.min_by("label", F.struct("priority", "label")).alias("chosen"))
             .where(F.size("labels") >= 2))
+
+
+def set_json_field(value, key: str, new_value):
+    """``value`` (a JSON object as text) with ``key`` set to ``new_value``.
+
+    The object is parsed as a variant map, so nested, null and undeclared
+    fields keep their values; an existing ``key`` is replaced. A value that is
+    not a JSON object gives null.
+    """
+    fields = F.try_variant_get(F.try_parse_json(value), "$", "map<string,variant>")
+    kept = F.map_filter(fields, lambda k, _: k != F.lit(key))
+    added = F.create_map(F.lit(key), new_value.cast("variant"))
+    return F.to_json(F.map_concat(kept, added))
+
+
+def tag_records(records, rules: DataFrame, key: str = "attacktype") -> DataFrame:
+    """Set ``key`` in every parsed web record's JSON to its URL label.
+
+    ``records`` carry ``value`` and ``_parsed`` (with ``url``). The label is
+    the winning rule for the url, or 'no' when none matches or url is missing.
+    """
+    labelled = classify_urls(records.withColumn("_url", F.col("_parsed.url")), rules, "_url")
+    return labelled.withColumn("value", set_json_field(F.col("value"), key, F.col("label")))

@@ -7,16 +7,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DETECTION = "logsentry.plans.detection"
-
-# job name -> (module, function); every function takes (spark, data_folder).
-JOBS: dict[str, tuple[str, str]] = {
-    name: (_DETECTION, name) for name in [
+_MODULES: dict[str, list[str]] = {
+    "logsentry.plans.detection": [
         "login_bursts", "login_bursts_codes_528_529", "login_bursts_codes_537_529",
         "login_bursts_by_collector", "distinct_alerts", "preview_first_alerts",
         "top_attack_sources_daily", "brute_force_targets_summary", "failed_logins",
         "failed_login_ratio_by_target", "login_result_frequency",
-    ]
+    ],
+    "logsentry.plans.messages": [
+        "parse_login_messages", "quarantine_bad_messages", "dedupe_redeliveries",
+        "count_by_topic", "late_messages_report", "topic_schema_fields",
+        "json_field_extract", "tag_requests_json",
+    ],
+    "logsentry.plans.alerts": [
+        "net_alerts_normalize", "url_alerts", "alert_union", "alert_counts_by_type_hourly",
+        "alerts_by_country_hourly", "attack_flows",
+    ],
+    "logsentry.plans.web": [
+        "url_classify", "url_attack_counts_hourly", "url_label_conflicts", "calendar_parts",
+        "request_bytes_totals",
+    ],
+    "logsentry.plans.blocklist": [
+        "blocklist_join", "blocklist_hits_by_department", "connections_not_blocklisted",
+        "blocked_ips_seen_in_logins", "blocklisted_login_sources", "blocklist_semi",
+    ],
+}
+
+# job name -> (module, function); every function takes (spark, data_folder).
+JOBS: dict[str, tuple[str, str]] = {
+    name: (module, name) for module, names in _MODULES.items() for name in names
 }
 
 
