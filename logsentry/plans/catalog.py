@@ -31,6 +31,18 @@ _MODULES: dict[str, list[str]] = {
         "blocklist_join", "blocklist_hits_by_department", "connections_not_blocklisted",
         "blocked_ips_seen_in_logins", "blocklisted_login_sources", "blocklist_semi",
     ],
+    "logsentry.plans.vulns": [
+        "vulnerability_lookup", "asset_vuln_summary", "asset_exposure_report", "term_search",
+        "search_first_hit",
+    ],
+    "logsentry.plans.counters": [
+        "period_labels", "attack_counts_hourly", "attack_counts_daily",
+        "dense_hourly_label_counts", "attack_counter_upsert", "counters_to_forecast",
+    ],
+    "logsentry.plans.forecasts": [
+        "forecast_hourly", "forecast_daily", "growth_rates", "series_latest_points",
+        "read_metric_series",
+    ],
 }
 
 # job name -> (module, function); every function takes (spark, data_folder).
