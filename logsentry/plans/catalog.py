@@ -12,7 +12,7 @@ _MODULES: dict[str, list[str]] = {
         "login_bursts", "login_bursts_codes_528_529", "login_bursts_codes_537_529",
         "login_bursts_by_collector", "distinct_alerts", "preview_first_alerts",
         "top_attack_sources_daily", "brute_force_targets_summary", "failed_logins",
-        "failed_login_ratio_by_target", "login_result_frequency",
+        "failed_login_ratio_by_target", "login_result_frequency", "approx_distinct_sources_hourly",
     ],
     "logsentry.plans.messages": [
         "parse_login_messages", "quarantine_bad_messages", "dedupe_redeliveries",
@@ -43,6 +43,7 @@ _MODULES: dict[str, list[str]] = {
         "forecast_hourly", "forecast_daily", "growth_rates", "series_latest_points",
         "read_metric_series",
     ],
+    "logsentry.plans.text": ["scan_text_lines", "split_tokens", "word_count"],
 }
 
 # job name -> (module, function); every function takes (spark, data_folder).

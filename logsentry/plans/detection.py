@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logsentry.operators import bursts
-from logsentry.operators.alerts import top_sources_per_day, target_summary
+from logsentry.operators.alerts import target_summary, top_sources_per_day
+from logsentry.operators.sketches import distinct_per_hour
 from logsentry.schemas import ALERT_COLUMNS
 from logsentry.sources.tables import read_table
 
@@ -81,3 +82,9 @@ def failed_login_ratio_by_target(spark: SparkSession, base_dir: str) -> DataFram
 def login_result_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logon records per result code."""
     return bursts.result_frequency(_logins(spark, base_dir))
+
+
+def approx_distinct_sources_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct logon source IPs per UTC hour of arrival."""
+    logins = _logins(spark, base_dir).select("srcip", "recv_time")
+    return distinct_per_hour(logins, "srcip", "recv_time")
