@@ -44,6 +44,10 @@ _MODULES: dict[str, list[str]] = {
         "read_metric_series",
     ],
     "logsentry.plans.text": ["scan_text_lines", "split_tokens", "word_count"],
+    "logsentry.plans.exports": [
+        "index_alert_docs", "search_docs_keyed", "publish_alerts_topic", "sink_console_preview",
+        "export_blocklist_hits",
+    ],
 }
 
 # job name -> (module, function); every function takes (spark, data_folder).
