@@ -32,13 +32,14 @@ def parsed_objects(messages: DataFrame, fields: list[str]) -> DataFrame:
     return with_parsed(messages, fields).where(jf.is_object(F.col(PARSED)))
 
 
-def parse_logins(messages: DataFrame) -> DataFrame:
+def parse_logins(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Read each logon message into the logon fields with a corrupt-record column.
 
     For a JSON object the fields come from its top level: coordinates as
     doubles, everything else as text with numbers in their decimal text.
     Missing fields are null and other fields are ignored. For anything else the
-    fields are null and ``_corrupt_record`` holds the raw value.
+    fields are null and ``_corrupt_record`` holds the raw value. ``keep``
+    names message columns to carry along (default: partition and offset).
     """
     parsed = with_parsed(messages, LOGIN_FIELDS)
     ok = jf.is_object(F.col(PARSED))
@@ -49,7 +50,8 @@ def parse_logins(messages: DataFrame) -> DataFrame:
             field = field.try_cast("double")
         cols.append(field.alias(name))
     corrupt = F.when(~ok, F.col("value")).alias(jf.CORRUPT)
-    return parsed.select("kafka_partition", "kafka_offset", *cols, corrupt)
+    keep = keep if keep is not None else ["kafka_partition", "kafka_offset"]
+    return parsed.select(*keep, *cols, corrupt)
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:

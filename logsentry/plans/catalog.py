@@ -48,6 +48,10 @@ _MODULES: dict[str, list[str]] = {
         "index_alert_docs", "search_docs_keyed", "publish_alerts_topic", "sink_console_preview",
         "export_blocklist_hits",
     ],
+    "logsentry.plans.streams": [
+        "archive_topics_hourly", "stream_login_bursts", "stream_alert_fanout", "stream_url_alerts",
+        "stream_blocklist_alerts", "stream_attack_counters", "stream_word_count",
+    ],
 }
 
 # job name -> (module, function); every function takes (spark, data_folder).
