@@ -32,7 +32,8 @@ def parsed_objects(messages: DataFrame, fields: list[str]) -> DataFrame:
     return with_parsed(messages, fields).where(jf.is_object(F.col(PARSED)))
 
 
-def parse_logins(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_logins(messages: DataFrame, keep: list[str] | None = None,
+                 flag_col: str | None = None) -> DataFrame:
     """Read each logon message into the logon fields with a corrupt-record column.
 
     For a JSON object the fields come from its top level: coordinates as
@@ -40,6 +41,8 @@ def parse_logins(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     Missing fields are null and other fields are ignored. For anything else the
     fields are null and ``_corrupt_record`` holds the raw value. ``keep``
     names message columns to carry along (default: partition and offset).
+    ``flag_col`` adds a boolean column, true when the value was a JSON
+    object; a null value is not one although its ``_corrupt_record`` is null.
     """
     parsed = with_parsed(messages, LOGIN_FIELDS)
     ok = jf.is_object(F.col(PARSED))
@@ -51,7 +54,8 @@ def parse_logins(messages: DataFrame, keep: list[str] | None = None) -> DataFram
         cols.append(field.alias(name))
     corrupt = F.when(~ok, F.col("value")).alias(jf.CORRUPT)
     keep = keep if keep is not None else ["kafka_partition", "kafka_offset"]
-    return parsed.select(*keep, *cols, corrupt)
+    flag = [ok.alias(flag_col)] if flag_col else []
+    return parsed.select(*keep, *cols, corrupt, *flag)
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsentry.functions import json as jf
 from logsentry.operators.alerts import NETWORK_TOPIC, WEBURL_TOPIC, normalize_network_alerts, \
     url_alerts_from_records
 from logsentry.operators.blocklist import keep_blocklisted
@@ -73,12 +72,12 @@ def login_bursts_stream(messages: DataFrame, alerts_path: str, quarantine_path:
     (see :func:`read_login_burst_alerts`). The watermark bounds the state:
     windows older than it are dropped from the store.
     """
-    parsed = parse_logins(of_topic(messages, LOGIN_TOPIC), keep=MESSAGE_COLUMNS)
-    bad = parsed.where(F.col(jf.CORRUPT).isNotNull()).select(*MESSAGE_COLUMNS)
+    parsed = parse_logins(of_topic(messages, LOGIN_TOPIC), keep=MESSAGE_COLUMNS, flag_col="_ok")
+    bad = parsed.where(~F.col("_ok")).select(*MESSAGE_COLUMNS)
     quarantine = (bad.writeStream.format("parquet").option("path", quarantine_path)
                   .option("checkpointLocation", f"{checkpoint_root}/quarantine")
                   .outputMode("append").trigger(**trigger).start())
-    good = parsed.where(F.col(jf.CORRUPT).isNull()).withWatermark("msg_time", watermark)
+    good = parsed.where(F.col("_ok")).withWatermark("msg_time", watermark)
     groups = (good.groupBy(F.window("msg_time", window).alias("_w"), *BURST_KEYS)
               .agg(F.count(F.lit(1)).alias("_n")))
 
