@@ -15,11 +15,16 @@ def split_lines(text: Column) -> Column:
 
     Lines are the pieces between '\\n', '\\r' or '\\r\\n'. A final line end
     starts no new line, and an empty text is one empty line.
+
+    Line ends are first unified to '\\n' (only in texts that hold a '\\r'),
+    one final '\\n' is cut off, and the text is split on the single character,
+    which the JVM splits without a regular-expression scan.
     """
-    pieces = F.split(text, LINE_END, -1)
-    n = F.size(pieces)
-    last_empty = (n > 1) & (F.element_at(pieces, -1) == F.lit(""))
-    return F.when(last_empty, F.slice(pieces, 1, n - 1)).otherwise(pieces)
+    unified = F.when(F.instr(text, "\r") > 0, F.regexp_replace(text, "\r\n?", "\n")) \
+        .otherwise(text)
+    body = F.when(unified.endswith("\n"), unified.substr(F.lit(1), F.length(unified) - 1)) \
+        .otherwise(unified)
+    return F.split(body, "\n", -1)
 
 
 def split_keep_leading(line: Column, separator: str) -> Column:
@@ -30,10 +35,13 @@ def split_keep_leading(line: Column, separator: str) -> Column:
     piece and a line of only separators gives none.
     """
     sep = re.escape(separator)
-    stripped = F.regexp_replace(line, f"(?:{sep})+$", "")
-    return (F.when(line == F.lit(""), F.array(F.lit("")))
-            .when(stripped == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, sep, -1)))
+    if len(separator) == 1:
+        stripped = F.rtrim(line, F.lit(separator))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{sep})+\\z", "")
+    only_separators = (line != F.lit("")) & (stripped == F.lit(""))
+    return F.when(only_separators, F.array().cast("array<string>")) \
+        .otherwise(F.split(stripped, sep, -1))
 
 
 def search_tokens(text: Column) -> Column:
