@@ -38,7 +38,7 @@ def _await(queries) -> None:
 
 
 def read_topic_archive(spark: SparkSession, archive_root: str, topics: list[str]) -> DataFrame:
-    """The archived messages of ``topics`` (each topic's folder read through its commit log)."""
+    """The archived messages of ``topics``, from each topic's folder."""
     parts = [spark.read.parquet(f"{archive_root}/{t}") for t in sorted(set(topics))]
     out = parts[0]
     for part in parts[1:]:

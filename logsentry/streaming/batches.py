@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as batch ``batch_id`` under ``path``, replacing an earlier copy of that batch.
+    """Store ``df`` as batch ``batch_id`` in ``<path>/batch_id=<id>``, replacing an earlier copy.
 
-    Rows get a ``batch_id`` column and are written with dynamic partition
-    overwrite, so only the partitions of this batch are replaced.
+    Each batch has its own folder, written with overwrite, so a batch run
+    again after a failure replaces only its own files, and readers of
+    ``path`` see ``batch_id`` as a partition column. Inside the folder rows
+    are partitioned by ``partition_by``, after a rebalance on those columns:
+    each folder gets few files, and AQE splits a folder holding most of the
+    batch (the current hour of a live stream) over several tasks.
     """
-    parts = (partition_by or []) + ["batch_id"]
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+    rows = df
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/batch_id={int(batch_id)}")

@@ -42,16 +42,23 @@ def archive_topics(messages: DataFrame, archive_root: str, checkpoint_root: str,
     Every message is kept as delivered, copies and malformed values included,
     and filed under the UTC hour of its broker time. Each topic has its own
     output folder and checkpoint, so topics start, stop and recover
-    independently; the file sink's commit log makes restarts exactly-once.
+    independently. Every batch is stored under its batch id, rebalanced by
+    hour, so a batch replayed after a failure replaces its own files and
+    restarts neither lose nor duplicate rows. Empty batches write nothing.
     """
+    def archiver(path: str):
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if batch.isEmpty():
+                return
+            write_batch(with_hour_parts(batch, "msg_time"), path, batch_id, HOUR_PARTITIONS)
+        return store
+
     started = []
     for topic in sorted(set(topics)):
-        rows = with_hour_parts(messages.where(F.col("topic") == F.lit(topic)), "msg_time")
-        started.append(rows.writeStream.format("parquet")
-                       .partitionBy(*HOUR_PARTITIONS)
-                       .option("path", f"{archive_root}/{topic}")
+        rows = messages.where(F.col("topic") == F.lit(topic))
+        started.append(rows.writeStream.foreachBatch(archiver(f"{archive_root}/{topic}"))
                        .option("checkpointLocation", f"{checkpoint_root}/{topic}")
-                       .outputMode("append").trigger(**trigger).start())
+                       .trigger(**trigger).start())
     return started
 
 
