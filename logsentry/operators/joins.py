@@ -5,22 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in bytes of its rows as JSON text, that is sent to every task.
+# Largest side that is sent to every task: rows, and bytes of its rows as JSON text.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """Row count and total JSON-text size of ``df`` (one small aggregate job)."""
-    row = df.select(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("b")).first()
-    return int(row["n"]), int(row["b"] or 0)
+def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int | None]:
+    """Row count (stopping past ``max_rows``) and, within that bound, JSON-text bytes.
+
+    Counting a limited frame stops reading once the bound is passed, so a side
+    that turns out large is not scanned in full.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n > max_rows:
+        return n, None
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0]
+    return n, int(size or 0)
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when it measures at most ``max_bytes``, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it measures within both bounds, else ``df`` unchanged.
 
-    Above the bound the join stays a shuffle join, which AQE may still turn
+    Above the bounds the join stays a shuffle join, which AQE may still turn
     into a broadcast or split for skew at run time.
     """
-    _, size = measured_size(df)
-    return F.broadcast(df) if size <= max_bytes else df
+    _, size = measured_size(df, max_rows)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df

@@ -202,3 +202,17 @@ def test_alert_documents_omit_nulls(spark):
     row = tuple("x" if f.dataType.simpleString() == "string" else None for f in ALERT_SCHEMA.fields)
     doc = json.loads(alert_documents(spark.createDataFrame([row], ALERT_SCHEMA)).first()[0])
     assert set(doc) == {f.name for f in ALERT_SCHEMA.fields if f.dataType.simpleString() == "string"}
+
+
+def test_broadcast_only_within_bounds(spark):
+    from logsentry.operators.joins import broadcast_if_small, measured_size
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert measured_size(small, 5) == (6, None)
+    assert measured_size(small, 100)[0] == 10
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    left = spark.range(100).withColumnRenamed("id", "k")
+    plan_small = left.join(broadcast_if_small(small, max_rows=100), "k")._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    plan_big = left.join(broadcast_if_small(big, max_rows=100), "k")._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
