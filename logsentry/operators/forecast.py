@@ -81,12 +81,11 @@ def previous_points(points: DataFrame, period: str, bucket: Column) -> DataFrame
     a bucket takes the last point of the latest earlier bucket, found from a
     table of one row per bucket.
     """
-    pts = points.withColumn("_bucket", bucket)
+    bucketed = points.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy("attack_type", "_bucket").orderBy(period)
-    pts = (pts.withColumn(f"prev_{period}", F.lag(period).over(in_bucket))
+    pts = (bucketed.withColumn(f"prev_{period}", F.lag(period).over(in_bucket))
            .withColumn("prev_value", F.lag("value").over(in_bucket)))
-    bucket_last = (points.withColumn("_bucket", bucket)
-                   .groupBy("attack_type", "_bucket")
+    bucket_last = (bucketed.groupBy("attack_type", "_bucket")
                    .agg(F.max(F.struct(period, "value")).alias("_last")))
     by_bucket = Window.partitionBy("attack_type").orderBy("_bucket")
     carried = (bucket_last
