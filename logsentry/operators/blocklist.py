@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsentry.operators.joins import broadcast_if_small
+from logsentry.operators.relational import subtract_values
 
 
 def blocked_ips(blocklist: DataFrame) -> DataFrame:
@@ -36,9 +37,12 @@ def keep_blocklisted(rows: DataFrame, blocklist: DataFrame, ip_col: str) -> Data
 
 
 def drop_blocklisted(rows: DataFrame, blocklist: DataFrame, ip_col: str) -> DataFrame:
-    """Rows whose address is not blocklisted; rows with a null address are kept."""
-    ips = blocked_ips(blocklist)
-    return rows.join(ips, rows[ip_col] == ips["blocked_ip"], "left_anti")
+    """Rows whose address equals no blocklisted address, repeats kept.
+
+    Null equals null here, so a null address is dropped only if the list
+    itself holds a null entry.
+    """
+    return subtract_values(rows, blocklist, [ip_col], ["ip"])
 
 
 def blocklisted_values(values: DataFrame, blocklist: DataFrame, ip_col: str) -> DataFrame:

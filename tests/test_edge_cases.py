@@ -216,3 +216,17 @@ def test_broadcast_only_within_bounds(spark):
     plan_big = left.join(broadcast_if_small(big, max_rows=100), "k")._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
+
+
+@pytest.mark.parametrize("left,right,expected", [
+    ([1, 3, 5, 3], [2, 4, 5, 1], [3, 3]),
+    ([1, 3, 5, 3], [3], [1, 5]),
+    ([None, 1], [None], [1]),
+    ([None, 1, 1], [2], [None, 1, 1]),
+])
+def test_subtract_values_keeps_duplicates(spark, left, right, expected):
+    from logsentry.operators.relational import subtract_values
+    lf = spark.createDataFrame([(v,) for v in left], "v int")
+    rf = spark.createDataFrame([(v,) for v in right], "v int")
+    got = sorted((r["v"] for r in subtract_values(lf, rf).collect()), key=lambda x: (x is not None, x))
+    assert got == sorted(expected, key=lambda x: (x is not None, x))
