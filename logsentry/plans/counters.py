@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsentry.operators import counters as ops
 from logsentry.operators.forecast import forecast, metric_points

@@ -1,6 +1,5 @@
 """Hand-worked cases for the operators, on small rows built here."""
 
-import datetime as dt
 import json
 import tempfile
 
