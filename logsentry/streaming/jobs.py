@@ -8,6 +8,8 @@ blocklist alerts, counters and word counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,10 +37,16 @@ ARCHIVE_TRIGGER = {"processingTime": "10 seconds"}
 WORD_COUNT_TRIGGER = {"processingTime": "1 second"}
 
 
-def archive_topics(messages: DataFrame, archive_root: str, checkpoint_root: str,
-                   topics: list[str], trigger: dict = ARCHIVE_TRIGGER) -> list[StreamingQuery]:
+def archive_topics(messages: DataFrame | Callable[[str], DataFrame], archive_root: str,
+                   checkpoint_root: str, topics: list[str],
+                   trigger: dict = ARCHIVE_TRIGGER) -> list[StreamingQuery]:
     """Archive each topic's messages as Parquet under ``<archive_root>/<topic>``.
 
+    ``messages`` is either one stream holding all topics (each query filters
+    its topic) or a function giving the stream of one topic, such as
+    ``lambda t: kafka_stream(spark, brokers, [t])``, so each query reads only
+    its own topic from the brokers.
+
     Every message is kept as delivered, copies and malformed values included,
     and filed under the UTC hour of its broker time. Each topic has its own
     output folder and checkpoint, so topics start, stop and recover
@@ -55,7 +63,10 @@ def archive_topics(messages: DataFrame, archive_root: str, checkpoint_root: str,
 
     started = []
     for topic in sorted(set(topics)):
-        rows = messages.where(F.col("topic") == F.lit(topic))
+        if callable(messages):
+            rows = messages(topic)
+        else:
+            rows = messages.where(F.col("topic") == F.lit(topic))
         started.append(rows.writeStream.foreachBatch(archiver(f"{archive_root}/{topic}"))
                        .option("checkpointLocation", f"{checkpoint_root}/{topic}")
                        .trigger(**trigger).start())
