@@ -61,3 +61,15 @@ def hits_by_department(hits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count_distinct("id").alias("connections"),
                  F.count_distinct("dst_ip").alias("distinct_ips")))
+
+
+def hits_by_list_source(rows: DataFrame, blocklist: DataFrame, ip_col: str,
+                        id_col: str = "id") -> DataFrame:
+    """Per blocklist source: joined hits and distinct matching rows (by ``id_col``)."""
+    entries = blocklist.where(F.col("ip").isNotNull()) \
+        .select(F.col("ip").alias("blocked_ip"), "list_source")
+    entries = broadcast_if_small(entries)
+    joined = rows.join(entries, rows[ip_col] == entries["blocked_ip"], "inner")
+    return (joined.groupBy("list_source")
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.count_distinct(rows[id_col]).alias("connections")))

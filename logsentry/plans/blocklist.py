@@ -64,3 +64,9 @@ def blocklist_hit_rows(records: DataFrame) -> DataFrame:
         p["ip"].alias("ip"), p["port"].try_cast("bigint").alias("port"),
         p["proto"].alias("proto"), p["bytes"].try_cast("bigint").alias("bytes"),
         p["time"].alias("time"))
+
+
+def blocklist_hits_by_source_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocklisted connection hits per blocklist source, each connection once per source."""
+    return ops.hits_by_list_source(read_table(spark, base_dir, "connections"),
+                                   _blocklist(spark, base_dir), "dst_ip")

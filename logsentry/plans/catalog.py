@@ -13,6 +13,7 @@ _MODULES: dict[str, list[str]] = {
         "login_bursts_by_collector", "distinct_alerts", "preview_first_alerts",
         "top_attack_sources_daily", "brute_force_targets_summary", "failed_logins",
         "failed_login_ratio_by_target", "login_result_frequency", "approx_distinct_sources_hourly",
+        "source_sketches_daily",
     ],
     "logsentry.plans.messages": [
         "parse_login_messages", "quarantine_bad_messages", "dedupe_redeliveries",
@@ -30,6 +31,7 @@ _MODULES: dict[str, list[str]] = {
     "logsentry.plans.blocklist": [
         "blocklist_join", "blocklist_hits_by_department", "connections_not_blocklisted",
         "blocked_ips_seen_in_logins", "blocklisted_login_sources", "blocklist_semi",
+        "blocklist_hits_by_source_list",
     ],
     "logsentry.plans.vulns": [
         "vulnerability_lookup", "asset_vuln_summary", "asset_exposure_report", "term_search",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logsentry.operators import bursts
 from logsentry.operators.alerts import target_summary, top_sources_per_day
-from logsentry.operators.sketches import distinct_per_hour
+from logsentry.operators.sketches import distinct_per_hour, hourly_sketches, merge_to_days
 from logsentry.schemas import ALERT_COLUMNS
 from logsentry.sources.tables import read_table
 
@@ -88,3 +88,14 @@ def approx_distinct_sources_hourly(spark: SparkSession, base_dir: str) -> DataFr
     """Estimated distinct logon source IPs per UTC hour of arrival."""
     logins = _logins(spark, base_dir).select("srcip", "recv_time")
     return distinct_per_hour(logins, "srcip", "recv_time")
+
+
+def source_sketches_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct logon source IPs per UTC day, merged from hourly sketches.
+
+    The hourly HLL sketches are the stored form of the hourly report; merging
+    them gives each day's estimate without reading the logon rows again.
+    """
+    logins = _logins(spark, base_dir).select("srcip", "recv_time")
+    return merge_to_days(hourly_sketches(logins, "srcip", "recv_time")) \
+        .withColumnRenamed("estimate", "sources")

@@ -45,3 +45,14 @@ def test_small_groups_exact_and_large_close(spark):
     daily = merge_to_days(hourly_sketches(df, "srcip", "recv_time")).collect()
     assert len(daily) == 1
     assert abs(daily[0]["estimate"] - sum(sizes)) <= 0.05 * sum(sizes)
+
+
+def test_daily_sources_from_hourly_sketches(spark, data_root):
+    from logsentry.plans.detection import source_sketches_daily
+    for scale in ["sf0.01", "odd"]:
+        base = f"{data_root}/{scale}"
+        got = {r["time_day"]: r["sources"] for r in source_sketches_daily(spark, base).collect()}
+        exact = dict(duckdb_for(base).execute(
+            "SELECT strftime(recv_time AT TIME ZONE 'UTC', '%Y-%m-%d'), count(DISTINCT srcip) "
+            "FROM login_events GROUP BY 1").fetchall())
+        _check(got, exact)
