@@ -23,6 +23,7 @@ from logsentry.sinks.counters import CounterStore
 from logsentry.sources.tables import read_table
 from logsentry.sources.topics import table_stream
 from logsentry.streaming import jobs
+from logsentry.streaming.batches import read_batches
 
 RUN_ONCE = {"availableNow": True}
 
@@ -39,7 +40,7 @@ def _await(queries) -> None:
 
 def read_topic_archive(spark: SparkSession, archive_root: str, topics: list[str]) -> DataFrame:
     """The archived messages of ``topics``, from each topic's folder."""
-    parts = [spark.read.parquet(f"{archive_root}/{t}") for t in sorted(set(topics))]
+    parts = [read_batches(spark, f"{archive_root}/{t}") for t in sorted(set(topics))]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -82,16 +83,22 @@ def _read_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType)
 
 
 def _read_parquet(columns: list[str]):
+    """Reader for a file sink's output folder (read through its commit log)."""
     return lambda spark, path: spark.read.parquet(path).select(*columns)
 
 
+def _read_batches(columns: list[str]):
+    """Reader for a per-batch output folder: the latest attempt of every batch."""
+    return lambda spark, path: read_batches(spark, path).select(*columns)
+
+
 def stream_alert_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """netstdsonline batches archived raw and normalised into the alert table."""
     run = new_run_dir(spark, "stream_alert_fanout")
     stream = table_stream(spark, base_dir, "topic_messages")
     _await(jobs.alert_fanout(stream, f"{run}/break", f"{run}/attack_list",
                              f"{run}/checkpoints/fanout", RUN_ONCE))
-    return _read_or_empty(spark, f"{run}/attack_list", _read_parquet(ALERT_COLUMNS), ALERT_SCHEMA)
+    return _read_or_empty(spark, f"{run}/attack_list", _read_batches(ALERT_COLUMNS), ALERT_SCHEMA)
 
 
 def stream_url_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +108,7 @@ def stream_url_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = read_table(spark, base_dir, "url_rules")
     _await(jobs.url_alert_stream(stream, rules, f"{run}/attack_list",
                                  f"{run}/checkpoints/url_alerts", RUN_ONCE))
-    return _read_or_empty(spark, f"{run}/attack_list", _read_parquet(ALERT_COLUMNS), ALERT_SCHEMA)
+    return _read_or_empty(spark, f"{run}/attack_list", _read_batches(ALERT_COLUMNS), ALERT_SCHEMA)
 
 
 def stream_blocklist_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_word_count")
     _await(jobs.word_count_stream(document_lines_stream(spark, base_dir), f"{run}/counts",
                                   f"{run}/checkpoints/words", RUN_ONCE))
-    return _read_or_empty(spark, f"{run}/counts", _read_parquet(["batch_id", "word", "count"]),
+    return _read_or_empty(spark, f"{run}/counts", _read_batches(["batch_id", "word", "count"]),
                           T.StructType([T.StructField("batch_id", T.IntegerType()),
                                         T.StructField("word", T.StringType()),
                                         T.StructField("count", T.LongType())]))

@@ -2,11 +2,11 @@
 
 Adding a batch's counts to stored counters is not idempotent, and a stream's
 ``foreachBatch`` may run a batch again after a failure. The store therefore
-keeps every applied batch in its own folder, ``<path>/batch_id=<id>``, written
-with overwrite: applying batch ``id`` a second time replaces its folder, so a
-replay adds nothing, and the folder names record which batches were applied.
-The counters are the sum of all stored deltas per key, one partial aggregate
-over the store.
+keeps every applied batch as its own delta (see
+``logsentry.streaming.batches``): applying batch ``id`` again stores a newer
+attempt that supersedes the earlier one, so a replay adds nothing, and the
+folder names record which batches were applied. The counters are the sum of
+the latest delta of every batch per key, one partial aggregate over the store.
 
 The counters that existed before the first batch are loaded as batch -1.
 """
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsentry.streaming.batches import read_batches, write_batch
+
 INITIAL_BATCH = -1
 
 
@@ -27,9 +29,9 @@ class CounterStore:
         self.value = value
 
     def apply(self, delta: DataFrame, batch_id: int) -> None:
-        """Store ``delta`` (``key, value``) as batch ``batch_id``, replacing an earlier copy."""
+        """Store ``delta`` (``key, value``) as batch ``batch_id``; it supersedes an earlier copy."""
         rows = delta.select(F.col(self.key), F.col(self.value).cast("bigint").alias(self.value))
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        write_batch(rows, self.path, batch_id)
 
     def load_initial(self, counters: DataFrame) -> None:
         """Store the counters that existed before the first batch."""
@@ -40,6 +42,6 @@ class CounterStore:
         return self.spark.read.parquet(self.path).select("batch_id").distinct()
 
     def read(self) -> DataFrame:
-        """Current counters: the sum of every stored delta per key."""
-        return (self.spark.read.parquet(self.path)
+        """Current counters: the sum of the latest delta of every batch, per key."""
+        return (read_batches(self.spark, self.path)
                 .groupBy(self.key).agg(F.sum(self.value).cast("bigint").alias(self.value)))

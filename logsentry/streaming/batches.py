@@ -1,24 +1,54 @@
-"""Idempotent per-batch writes for ``foreachBatch`` sinks."""
+"""Replay-safe per-batch writes for ``foreachBatch`` sinks and delta stores.
+
+A stream may run a batch again after a failure or a restart, with the same
+batch id and the same input. Each run of a batch writes a new folder,
+``<path>/batch_id=<id>/attempt=<stamp>``, and never touches earlier ones; a
+Spark write makes its files visible only when the whole write commits.
+Readers keep, for every batch id, only its latest attempt, so a replayed
+batch counts once and nothing is deleted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logsentry.operators.joins import broadcast_if_small
+
+
+def new_attempt() -> str:
+    """A folder name that sorts after every earlier attempt: nanosecond time, then a tag."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as batch ``batch_id`` in ``<path>/batch_id=<id>``, replacing an earlier copy.
-
-    Each batch has its own folder, written with overwrite, so a batch run
-    again after a failure replaces only its own files, and readers of
-    ``path`` see ``batch_id`` as a partition column. Inside the folder rows
-    are partitioned by ``partition_by``, after a rebalance on those columns:
-    each folder gets few files, and AQE splits a folder holding most of the
-    batch (the current hour of a live stream) over several tasks.
+    """Store ``df`` as a new attempt of batch ``batch_id`` under ``path``.
+
+    With ``partition_by``, rows are first rebalanced by those columns and
+    written into one folder per value: each folder gets few files, and AQE
+    splits a folder holding most of the batch (the current hour of a live
+    stream) over several tasks.
     """
     rows = df
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch_id={int(batch_id)}")
+    writer.parquet(f"{path}/batch_id={int(batch_id)}/attempt={new_attempt()}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored batch once: the rows of the latest attempt of each batch id.
+
+    The result keeps ``batch_id`` and drops ``attempt``.
+    """
+    stored = spark.read.parquet(path)
+    latest = (stored.groupBy("batch_id").agg(F.max("attempt").alias("_latest")))
+    latest = broadcast_if_small(latest)
+    kept = stored.join(latest, (stored["batch_id"] == latest["batch_id"])
+                       & (stored["attempt"] == latest["_latest"]), "left_semi")
+    return kept.drop("attempt")

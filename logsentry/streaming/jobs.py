@@ -26,7 +26,7 @@ from logsentry.schemas import ALERT_COLUMNS, BURST_KEYS, MESSAGE_COLUMNS, NETSTD
 from logsentry.sinks.archive import HOUR_PARTITIONS, with_hour_parts
 from logsentry.sinks.counters import CounterStore
 from logsentry.sinks.sql import append_jdbc
-from logsentry.streaming.batches import write_batch
+from logsentry.streaming.batches import read_batches, write_batch
 
 LOGIN_TOPIC = "windowslogin"
 NETSTDS_TOPIC = "netstds"
@@ -115,7 +115,7 @@ def login_bursts_stream(messages: DataFrame, alerts_path: str, quarantine_path:
 
 def read_login_burst_alerts(spark, alerts_path: str) -> DataFrame:
     """One row per alerting (window, burst keys) group from the stored batches."""
-    stored = spark.read.parquet(alerts_path)
+    stored = read_batches(spark, alerts_path)
     group = ["batch_start", "loginresult", "collectequpip"] + \
         [c for c in ALERT_COLUMNS if c not in ("id", "attack_type", "asset_id", "asset_name",
                                                "alert_level", "end_time")]

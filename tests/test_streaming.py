@@ -15,6 +15,7 @@ from logsentry.sinks.counters import CounterStore
 from logsentry.sources.tables import read_table
 from logsentry.sources.topics import table_stream
 from logsentry.streaming import jobs
+from logsentry.streaming.batches import read_batches
 from tests.oracle import assert_same, duckdb_for
 
 ONCE = {"availableNow": True}
@@ -125,8 +126,7 @@ def test_counters_stream_batches_and_replays(spark, sf01):
     assert_same(hourly.read(), duckdb_for(sf01), statement("attack_counter_upsert"))
     # Replaying a batch that was already applied changes nothing.
     stored = spark.read.parquet(f"{out}/hourly/batch_id=0").select("time_hour", ATTACK_LABEL)
-    first = spark.createDataFrame(stored.collect(), stored.schema)
-    hourly.apply(first, 0)
+    hourly.apply(stored, 0)
     assert_same(hourly.read(), duckdb_for(sf01), statement("attack_counter_upsert"))
 
 
@@ -141,5 +141,5 @@ def test_word_counts_are_per_batch(spark):
         os.link(f, f"{root}/src/{i}.txt")
     lines = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{root}/src")
     jobs.word_count_stream(lines, f"{root}/out", f"{root}/ck", ONCE).awaitTermination()
-    got = {(r["batch_id"], r["word"], r["count"]) for r in spark.read.parquet(f"{root}/out").collect()}
+    got = {(r["batch_id"], r["word"], r["count"]) for r in read_batches(spark, f"{root}/out").collect()}
     assert got == {(0, "a", 2), (0, "b", 1), (1, "a", 1)}
