@@ -1,7 +1,7 @@
 """Matching connections, logons and flow records against an IP blocklist.
 
 Addresses compare exactly as text: padding spaces and case matter and nothing
-is trimmed. The blocklist is reference data; it is reduced to its distinct
+is trimmed. The blocklist is a lookup table; it is reduced to its distinct
 addresses and broadcast when its measured size allows, so the large side is
 filtered in place without a shuffle.
 """

@@ -5,7 +5,7 @@ from collections import Counter
 
 from logsentry.plans import exports
 from logsentry.sinks.console import _print_partition
-from logsentry.plans.reference_sql import statement
+from logsentry.plans.result_sql import statement
 from tests.oracle import duckdb_for
 
 COORDS = {"src_latitude", "src_longitude", "dst_latitude", "dst_longitude"}

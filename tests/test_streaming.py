@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logsentry.operators.counters import ATTACK_LABEL, stored_counters
-from logsentry.plans.reference_sql import statement
+from logsentry.plans.result_sql import statement
 from logsentry.plans.streams import read_topic_archive
 from logsentry.sinks.counters import CounterStore
 from logsentry.sources.tables import read_table
@@ -98,6 +98,7 @@ def test_windows_split_bursts(spark):
     rows = ([_login_message(t0, "a", i) for i in range(2)] + [_login_message(t1, "a", 9)]
             + [_login_message(t0, "b", 10 + i) for i in range(3)]
             + [_login_message(t1, "b", 20 + i) for i in range(3)]
+            # Deliberately broken values, made up for the test.
             + [("windowslogin", 0, 30 + i, None, "{not json", t0) for i in range(3)])
     base = tempfile.mkdtemp(prefix="win-")
     spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, "
