@@ -62,3 +62,23 @@ def test_console_lines_are_json(spark, sf001, capsys):
     _print_partition(iter(sample))
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert printed == [r.asDict() for r in sample]
+
+
+def test_tagged_records_keep_every_other_field(spark, data_root):
+    from logsentry.plans.messages import tag_requests_json
+    for scale in ("sf0.01", "odd"):
+        base = f"{data_root}/{scale}"
+        got = Counter((r["kafka_partition"], r["kafka_offset"], json.dumps(json.loads(r["value"]), sort_keys=True))
+                      for r in tag_requests_json(spark, base).collect())
+        rows = duckdb_for(base).execute("""
+            SELECT m.kafka_partition, m.kafka_offset, m.value, coalesce(r.label, 'no')
+            FROM (SELECT * FROM topic_messages WHERE topic = 'weburl'
+                  AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END) m
+            LEFT JOIN (SELECT url, arg_min(label, priority) AS label FROM url_rules GROUP BY url) r
+              ON json_extract_string(m.value, '$.url') = r.url""").fetchall()
+        expected = Counter()
+        for part, off, value, label in rows:
+            record = json.loads(value)
+            record["attacktype"] = label
+            expected[(part, off, json.dumps(record, sort_keys=True))] += 1
+        assert got == expected
