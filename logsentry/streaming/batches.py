@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +54,14 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     kept = stored.join(latest, (stored["batch_id"] == latest["batch_id"])
                        & (stored["attempt"] == latest["_latest"]), "left_semi")
     return kept.drop("attempt")
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted for the duration of a block, so several actions on one
+    micro-batch read its source (and update any state) once."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

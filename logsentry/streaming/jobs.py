@@ -26,7 +26,7 @@ from logsentry.schemas import ALERT_COLUMNS, BURST_KEYS, MESSAGE_COLUMNS, NETSTD
 from logsentry.sinks.archive import HOUR_PARTITIONS, with_hour_parts
 from logsentry.sinks.counters import CounterStore
 from logsentry.sinks.sql import append_jdbc
-from logsentry.streaming.batches import read_batches, write_batch
+from logsentry.streaming.batches import cached, read_batches, write_batch
 
 LOGIN_TOPIC = "windowslogin"
 NETSTDS_TOPIC = "netstds"
@@ -56,9 +56,10 @@ def archive_topics(messages: DataFrame | Callable[[str], DataFrame], archive_roo
     """
     def archiver(path: str):
         def store(batch: DataFrame, batch_id: int) -> None:
-            if batch.isEmpty():
-                return
-            write_batch(with_hour_parts(batch, "msg_time"), path, batch_id, HOUR_PARTITIONS)
+            with cached(batch) as rows:
+                if rows.isEmpty():
+                    return
+                write_batch(with_hour_parts(rows, "msg_time"), path, batch_id, HOUR_PARTITIONS)
         return store
 
     started = []
@@ -103,9 +104,12 @@ def login_bursts_stream(messages: DataFrame, alerts_path: str, quarantine_path:
         alerts = (batch.where(F.col("_n") >= threshold)
                   .select(*burst_alert_columns(), F.col("_w.start").alias("batch_start"),
                           "loginresult", "collectequpip"))
-        if alerts.isEmpty():
-            return
-        write_batch(with_hour_parts(alerts, "batch_start"), alerts_path, batch_id, HOUR_PARTITIONS)
+        # Cached so the state-store update runs once for both actions below.
+        with cached(alerts) as rows:
+            if rows.isEmpty():
+                return
+            write_batch(with_hour_parts(rows, "batch_start"), alerts_path, batch_id,
+                        HOUR_PARTITIONS)
 
     detection = (groups.writeStream.outputMode("update").foreachBatch(store)
                  .option("checkpointLocation", f"{checkpoint_root}/bursts")
@@ -134,16 +138,13 @@ def alert_fanout(messages: DataFrame, archive_path: str, alerts_path: str,
     records = of_topic(messages, NETWORK_TOPIC)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_objects(batch, [c for c in ALERT_COLUMNS
-                                        if c not in ("id", "attack_type")]).persist()
-        try:
+        fields = [c for c in ALERT_COLUMNS if c not in ("id", "attack_type")]
+        with cached(parsed_objects(batch, fields)) as parsed:
             if parsed.isEmpty():
                 return
             raw = with_hour_parts(parsed.select(*MESSAGE_COLUMNS), "msg_time")
             write_batch(raw, archive_path, batch_id, HOUR_PARTITIONS)
             write_batch(normalize_network_alerts(parsed), alerts_path, batch_id)
-        finally:
-            parsed.unpersist()
 
     return (records.writeStream.foreachBatch(fan_out)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -164,12 +165,13 @@ def url_alert_stream(messages: DataFrame, rules: DataFrame, alerts_path: str, ch
     alerts = url_alerts_from_records(records, rules)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if jdbc_url:
-            append_jdbc(batch, jdbc_url, jdbc_table, jdbc_properties, batch_size=batch_size)
-        else:
-            write_batch(batch, alerts_path, batch_id)
+        with cached(batch) as rows:
+            if rows.isEmpty():
+                return
+            if jdbc_url:
+                append_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties, batch_size=batch_size)
+            else:
+                write_batch(rows, alerts_path, batch_id)
 
     return (alerts.writeStream.foreachBatch(store)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -196,8 +198,9 @@ def attack_counter_stream(events: DataFrame, hourly: CounterStore, daily: Counte
     its own delta and the counters never count it twice.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        hourly.apply(label_counts(batch, "time_hour", label, count_name=hourly.value), batch_id)
-        daily.apply(label_counts(batch, "time_day", label, count_name=daily.value), batch_id)
+        with cached(batch) as rows:
+            hourly.apply(label_counts(rows, "time_hour", label, count_name=hourly.value), batch_id)
+            daily.apply(label_counts(rows, "time_day", label, count_name=daily.value), batch_id)
 
     return (events.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -212,14 +215,11 @@ def word_count_stream(lines: DataFrame, out_path: str, checkpoint: str,
     console preview; the stored counts are complete.
     """
     def count(batch: DataFrame, batch_id: int) -> None:
-        counts = word_counts(batch, line_col).persist()
-        try:
+        with cached(word_counts(batch, line_col)) as counts:
             if counts.isEmpty():
                 return
             write_batch(counts, out_path, batch_id)
             counts.show(preview_rows, truncate=False)
-        finally:
-            counts.unpersist()
 
     return (lines.writeStream.foreachBatch(count)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
