@@ -26,17 +26,20 @@ def login_archive_hour(spark: SparkSession, archive_path: str,
 
 
 def export_archive_to_sql(spark: SparkSession, archive_path: str, table: str = "login_archive",
-                          url: str | None = None) -> DataFrame:
+                          url: str | None = None, atomic: bool = True) -> DataFrame:
     """Copy an archived logon table into a SQL table unchanged; returns the table.
 
     With ``url`` the table is in that JDBC store, written in one transaction
-    so a failure leaves nothing behind; otherwise it is a session catalog
-    table under this run's folder.
+    so a failure leaves nothing behind; that also means one connection, so a
+    very large archive is better loaded with ``atomic=False`` into a staging
+    table that the store then publishes. Without ``url`` it is a session
+    catalog table under this run's folder, whose files appear only when the
+    whole write commits.
     """
     archive = spark.read.parquet(archive_path)
     name = table if url else f"{table}_{uuid.uuid4().hex[:8]}"
     path = f"{new_run_dir(spark, 'sql_exports')}/{table}"
-    return append_sql_table(archive, name, path, url=url, atomic=True)
+    return append_sql_table(archive, name, path, url=url, atomic=atomic)
 
 
 def scan_csv_findings(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -159,7 +159,8 @@ def url_alert_stream(messages: DataFrame, rules: DataFrame, alerts_path: str, ch
     The rules are joined to the stream as a broadcast static table when
     small. Alerts are inserted into ``jdbc_table`` in batches of
     ``batch_size`` rows when ``jdbc_url`` is given, else stored by batch id
-    under ``alerts_path``.
+    under ``alerts_path``. The stored form is replay-safe; JDBC inserts are
+    at least once, since a batch replayed after a failure is inserted again.
     """
     records = parsed_objects(of_topic(messages, WEBURL_TOPIC), WEBURL_FIELDS)
     alerts = url_alerts_from_records(records, rules)
