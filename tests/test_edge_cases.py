@@ -229,3 +229,12 @@ def test_subtract_values_keeps_duplicates(spark, left, right, expected):
     rf = spark.createDataFrame([(v,) for v in right], "v int")
     got = sorted((r["v"] for r in subtract_values(lf, rf).collect()), key=lambda x: (x is not None, x))
     assert got == sorted(expected, key=lambda x: (x is not None, x))
+
+
+def test_bare_hour_tree(spark):
+    from logsentry.sources.archive import read_bare_hour_tree
+    root = tempfile.mkdtemp(prefix="bare-")
+    spark.createDataFrame([("a",), ("b",)], "v string").coalesce(1).write.parquet(f"{root}/2024/3/9/5")
+    spark.createDataFrame([("c",)], "v string").coalesce(1).write.parquet(f"{root}/2024/12/31/23")
+    got = sorted(tuple(r) for r in read_bare_hour_tree(spark, root).collect())
+    assert got == [("a", 2024, 3, 9, 5), ("b", 2024, 3, 9, 5), ("c", 2024, 12, 31, 23)]
