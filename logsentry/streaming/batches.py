@@ -10,6 +10,7 @@ batch counts once and nothing is deleted.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Iterator
@@ -18,7 +19,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.operators.joins import broadcast_if_small
+# A stored file's batch id and attempt folder, as they appear in its path.
+_ATTEMPT_PATH = re.compile(r"/batch_id=(-?[0-9]+)/attempt=([^/]+)/")
 
 
 def new_attempt() -> str:
@@ -43,17 +45,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/batch_id={int(batch_id)}/attempt={new_attempt()}")
 
 
+def latest_attempts(stored: DataFrame) -> list[str]:
+    """The latest attempt folder of every batch id, from the store's file listing.
+
+    The listing is what Spark already holds to plan the scan; no data is read.
+    """
+    latest: dict[int, str] = {}
+    for path in stored.inputFiles():
+        found = _ATTEMPT_PATH.search(path)
+        if found:
+            batch, attempt = int(found.group(1)), found.group(2)
+            if attempt > latest.get(batch, ""):
+                latest[batch] = attempt
+    return sorted(latest.values())
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Every stored batch once: the rows of the latest attempt of each batch id.
 
-    The result keeps ``batch_id`` and drops ``attempt``.
+    Superseded attempts are pruned by partition filter before any file is
+    opened. The result keeps ``batch_id`` and drops ``attempt``.
     """
     stored = spark.read.parquet(path)
-    latest = (stored.groupBy("batch_id").agg(F.max("attempt").alias("_latest")))
-    latest = broadcast_if_small(latest)
-    kept = stored.join(latest, (stored["batch_id"] == latest["batch_id"])
-                       & (stored["attempt"] == latest["_latest"]), "left_semi")
-    return kept.drop("attempt")
+    return stored.where(F.col("attempt").isin(latest_attempts(stored))).drop("attempt")
 
 
 @contextmanager
