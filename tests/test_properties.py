@@ -72,3 +72,17 @@ def test_results_do_not_depend_on_partitions(spark, data_root):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert seen[0] == seen[1]
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf001):
+    from logsentry.plans.catalog import job
+    from logsentry.plans.result_sql import statement
+    from tests.oracle import assert_same, duckdb_for
+    names = ["calendar_parts", "url_attack_counts_hourly", "late_messages_report", "period_labels",
+             "stream_login_bursts", "archive_topics_hourly", "top_attack_sources_daily"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name in names:
+            assert_same(job(name)(spark, sf001), duckdb_for(sf001), statement(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
