@@ -41,7 +41,3 @@ def object_keys(value: Column) -> Column:
     """Top-level keys of a JSON object, or null when the value is not one."""
     return F.json_object_keys(value)
 
-
-def try_cast(col: Column, type_name: str) -> Column:
-    """``try_cast``: null instead of an error when the text does not convert."""
-    return col.try_cast(type_name)

@@ -238,3 +238,22 @@ def test_bare_hour_tree(spark):
     spark.createDataFrame([("c",)], "v string").coalesce(1).write.parquet(f"{root}/2024/12/31/23")
     got = sorted(tuple(r) for r in read_bare_hour_tree(spark, root).collect())
     assert got == [("a", 2024, 3, 9, 5), ("b", 2024, 3, 9, 5), ("c", 2024, 12, 31, 23)]
+
+
+def test_file_readers_and_sql_views(spark, sf001):
+    from logsentry.sources.files import read_json_records, read_lines
+    from logsentry.sources.tables import register_views
+    root = tempfile.mkdtemp(prefix="files-")
+    # Made-up records for the test, one of them deliberately broken.
+    with open(f"{root}/records.json", "w") as out:
+        out.write('{"ip": "10.0.0.1", "port": 22}\n{"ip": \n{"ip": "10.0.0.2"}\n')
+    recs = read_json_records(spark, f"{root}/records.json",
+                             "ip string, port long, _corrupt_record string").collect()
+    assert [(r["ip"], r["port"]) for r in recs if r["_corrupt_record"] is None] == \
+        [("10.0.0.1", 22), ("10.0.0.2", None)]
+    assert sum(r["_corrupt_record"] is not None for r in recs) == 1
+    assert [r["value"] for r in read_lines(spark, f"{root}/records.json").collect()][2] == '{"ip": "10.0.0.2"}'
+    register_views(spark, sf001, ["login_events"])
+    n = spark.sql("SELECT count(*) AS n FROM login_events WHERE loginresult = :code",
+                  args={"code": "529"}).first()["n"]
+    assert n == spark.read.parquet(f"{sf001}/login_events.parquet").where("loginresult = '529'").count()
