@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsentry.functions.periods import MICROS_PER_SECOND, text_time_micros
 from logsentry.schemas import ALERT_COLUMNS, BURST_KEYS
 
 DEFAULT_THRESHOLD = 3
@@ -91,6 +92,49 @@ def detect_login_bursts(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     return groups.select(*out)
 
 
+# The burst keys other than the event time, for bursts that span several seconds.
+SPAN_KEYS = [k for k in BURST_KEYS if k != "collecttime"]
+DEFAULT_SPAN_SECONDS = 60
+
+
+def sliding_login_bursts(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                         span_seconds: int = DEFAULT_SPAN_SECONDS,
+                         keys: Iterable[str] = SPAN_KEYS) -> DataFrame:
+    """Bursts of equal logon records spread over up to ``span_seconds`` seconds.
+
+    One row per group of ``keys`` and second ``span_end`` at which the
+    ``span_seconds`` seconds ending there (``span_end`` included) hold at least
+    ``threshold`` records of the group; ``span_records`` is that number. A
+    burst that straddles a minute boundary is caught, unlike the exact-second
+    grouping of :func:`detect_login_bursts`. ``collecttime`` may use '/' as the
+    date separator; records whose time is null or not a valid time are left
+    out, as they belong to no span.
+
+    Records are first counted per group and second (map-side combine), so a
+    source sending a large share of all rows gives one row per second. Each
+    counted second is then placed in its own ``span_seconds``-wide bucket and
+    copied into the next one; a window over one group and bucket thus sees
+    every second that can fall into a span ending inside the bucket, and holds
+    at most ``2 * span_seconds`` rows however hot the group.
+    """
+    keys = list(keys)
+    sec = F.floor(text_time_micros(F.col("span_end")) / MICROS_PER_SECOND)
+    per_second = (logins.select(*keys, F.translate("collecttime", "/", "-").alias("span_end"))
+                  .withColumn("_sec", sec)
+                  .where(F.col("_sec").isNotNull())
+                  .groupBy(*keys, "span_end", "_sec")
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    copies = per_second.select(
+        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift"))
+    copies = copies.withColumn(
+        "_bucket", F.floor(F.col("_sec") / span_seconds) + F.col("_shift"))
+    span = (Window.partitionBy(*keys, "_bucket").orderBy("_sec")
+            .rangeBetween(-(span_seconds - 1), 0))
+    counted = copies.withColumn("span_records", F.sum("_n").over(span))
+    return (counted.where((F.col("_shift") == 0) & (F.col("span_records") >= threshold))
+            .select(*keys, "span_end", "span_records"))
+
+
 def bursts_by_collector(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Records per collector, collect time and status code, for groups of ``threshold`` or more."""
     return group_counts(logins, ["collectequp", "collecttime", "statuscode"], threshold, "sum")

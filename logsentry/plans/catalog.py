@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 _MODULES: dict[str, list[str]] = {
     "logsentry.plans.detection": [
         "login_bursts", "login_bursts_codes_528_529", "login_bursts_codes_537_529",
-        "login_bursts_by_collector", "distinct_alerts", "preview_first_alerts",
+        "login_bursts_by_collector", "login_bursts_sliding", "distinct_alerts", "preview_first_alerts",
         "top_attack_sources_daily", "brute_force_targets_summary", "failed_logins",
         "failed_login_ratio_by_target", "login_result_frequency", "approx_distinct_sources_hourly",
         "source_sketches_daily",

@@ -34,6 +34,11 @@ def login_bursts_codes_537_529(spark: SparkSession, base_dir: str) -> DataFrame:
                                       with_count=True)
 
 
+def login_bursts_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts of 3+ equal logon records within any 60-second span of collecttime."""
+    return bursts.sliding_login_bursts(_logins(spark, base_dir))
+
+
 def login_bursts_by_collector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of 3+ records per collector, collect time and status code."""
     return bursts.bursts_by_collector(_logins(spark, base_dir))

@@ -11,7 +11,7 @@ from logsentry.functions.text import search_tokens, split_keep_leading, split_li
 from logsentry.operators import forecast as fc
 from logsentry.operators.alerts import alert_documents
 from logsentry.operators.blocklist import drop_blocklisted, join_blocklist, keep_blocklisted
-from logsentry.operators.bursts import detect_login_bursts
+from logsentry.operators.bursts import detect_login_bursts, sliding_login_bursts
 from logsentry.operators.rules import classify_urls, set_json_field
 from logsentry.operators.vulns import first_hit, lookup_assets, term_search
 from logsentry.schemas import LOGIN_FIELDS
@@ -47,6 +47,64 @@ def test_burst_with_null_key_and_identical_alerts(spark):
     assert twins[0]["attack_type"] == "forcebreak" and twins[0]["asset_name"] == "name"
 
 
+def _spans(spark, rows):
+    got = sliding_login_bursts(spark.createDataFrame(rows, LOGIN_SCHEMA)).collect()
+    return sorted(((r["srccity"], r["span_end"], r["span_records"]) for r in got), key=repr)
+
+
+def _span_brute_force(rows):
+    """The sliding counts by direct enumeration of every group and second."""
+    import datetime as dt
+    keys = [i for i, f in enumerate(LOGIN_FIELDS) if f in
+            ("loginresult", "destip", "srcip", "srccountrycode", "srccountry", "srccity",
+             "destcountrycode", "destcountry", "destcity", "srclatitude", "srclongitude",
+             "destlatitude", "destlongitude", "collectequpip")]
+    at = LOGIN_FIELDS.index("collecttime")
+    stamped = []
+    for r in rows:
+        text = (r[at] or "").replace("/", "-")
+        try:
+            sec = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc).timestamp()
+        except ValueError:
+            continue
+        stamped.append((tuple(r[i] for i in keys), text, sec))
+    out = set()
+    for key, text, sec in stamped:
+        n = sum(1 for k, _, s in stamped if k == key and sec - 59 <= s <= sec)
+        if n >= 3:
+            out.add((key[keys.index(LOGIN_FIELDS.index("srccity"))], text, n))
+    return sorted(out, key=repr)
+
+
+def test_sliding_bursts_cross_minute_boundaries(spark):
+    t = "2024-03-01 00:0{}:{:02d}"
+    straddle = [_login(collecttime=t.format(0, 58)), _login(collecttime=t.format(0, 59)),
+                _login(collecttime=t.format(1, 0))]
+    assert _spans(spark, straddle) == [("Town", t.format(1, 0), 3)]
+    # 60 seconds apart is outside one span; 59 apart is inside.
+    apart = [_login(collecttime=t.format(0, 0)), _login(collecttime=t.format(0, 30)),
+             _login(collecttime=t.format(1, 0))]
+    assert _spans(spark, apart) == []
+    inside = [_login(collecttime=t.format(0, 1)), _login(collecttime=t.format(0, 30)),
+              _login(collecttime=t.format(1, 0))]
+    assert _spans(spark, inside) == [("Town", t.format(1, 0), 3)]
+
+
+def test_sliding_bursts_match_brute_force_on_odd_rows(spark):
+    t = "2024-03-01 00:{:02d}:{:02d}"
+    rows = ([_login(collecttime=t.format(m, s)) for m, s in
+             [(0, 10), (0, 10), (0, 50), (1, 5), (1, 9), (1, 49), (2, 48), (2, 48), (2, 48), (5, 0)]]
+            + [_login(srccity=None, collecttime=t.format(0, 59))] * 2
+            + [_login(srccity=None, collecttime="2024/03/01 00:01:30")]
+            + [_login(srccity=None, collecttime=None)] * 3
+            + [_login(srccity="Else", collecttime="2024-02-30 00:00:00")] * 3
+            + [_login(srccity="Else", collecttime="not a time")] * 3
+            + [_login(srccity="Hot", collecttime=t.format(3, s % 60)) for s in range(200)])
+    got = _spans(spark, rows)
+    assert got == _span_brute_force(rows)
+    assert (None, "2024-03-01 00:01:30", 3) in got
+
+
 @pytest.mark.parametrize("line,tokens", [
     ("a,,b,,", ["a", "", "b"]), ("", [""]), (",,", []), (",a", ["", "a"]), ("a", ["a"]),
 ])
