@@ -1,17 +1,17 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-A sparse logistic regression over words and word pairs gives each paragraph a
-probability for every licence family and for none. It is fitted on templates set
-between words of the corpus. A notice whose family stays below the calibrated
+A sparse logistic regression over the word pairs that notices are made of gives each paragraph a probability for every licence family and for none. It is
+fitted on templates set between words of the corpus. A notice whose family stays below the calibrated
 probability is of an unknown licence. Comparison with the family's templates then
 confirms what was predicted.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logsentry.llm.storage import stored
@@ -32,7 +32,6 @@ TEMPLATES = {
     "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 FAMILIES = ["none", *TEMPLATES]
-FEATURES = 1 << 14
 SAMPLE = 20_000        # paragraphs of the corpus that training uses at most
 CONFIRMED_SHARE = 0.8  # of a template's five-word shingles
 WORDS_A_SHINGLE = 5
@@ -49,16 +48,38 @@ def paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(*rest, F.posexplode(F.split(text, "\n")).alias("paragraph", "line")).where("trim(line) <> ''")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add hashed counts of the words and word pairs of ``said``."""
-    pairs = F.when(F.size("said") > 1, F.transform(
-        F.sequence(F.lit(0), F.size("said") - 2), lambda i: F.concat_ws(" ", F.get("said", i), F.get("said", i + 1))))
-    termed = rows.withColumn("terms", F.concat("said", F.coalesce(pairs, F.array().cast("array<string>"))))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(termed).drop("terms")
+@dataclass
+class Classifier:
+    """Weights of each word pair and of none at all, by family; and the calibrated probability."""
+
+    weights: dict[str, list[float]]
+    intercepts: list[float]
+    least: float = 0.5
+
+    def chances(self, pairs: Column) -> Column:
+        """The probability of each of ``FAMILIES`` given the word pairs of a paragraph."""
+        weights = F.create_map(*(x for t, w in self.weights.items() for x in (F.lit(t), F.lit(w))))
+        known = F.array_intersect(pairs, F.lit(list(self.weights)))
+        sums = F.aggregate(known, F.lit(self.intercepts), lambda total, t: F.zip_with(
+            total, F.element_at(weights, t), lambda a, b: a + b))
+        raised = F.transform(sums, F.exp)
+        return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+
+
+def _pairs(said: Column) -> Column:
+    """Each two adjacent words."""
+    pairs = F.when(F.size(said) > 1, F.transform(
+        F.sequence(F.lit(0), F.size(said) - 2), lambda i: F.concat_ws(" ", F.get(said, i), F.get(said, i + 1))))
+    return F.coalesce(pairs, F.array().cast("array<string>"))
+
+
+def _once(value: Column, name: str) -> Column:
+    """A computed column that later steps use without computing it again."""
+    return F.explode(F.array(value)).alias(name)
 
 
-def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and the probability from which a family counts as recognised.
+def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Classifier:
+    """The classifier, with the probability from which a family counts as recognised.
 
     Half of the ``sample`` paragraphs stand for no licence, unless they speak of one; in the
     others a template stands between the first words. A fifth is held out: nineteen in twenty of
@@ -79,12 +100,17 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> tuple[Lo
                      .select("draw", "n.label", F.col("n.words").alias("said")))
         .unionByName(docs.sparkSession.range(1).select(
             F.lit(0).alias("draw"), F.lit(0).alias("label"), F.array().cast("array<string>").alias("said"))), "licenses")
-    rows = _with_features(rows)
+    terms = [r[0] for r in docs.sparkSession.range(1).select(F.explode(notices).alias("n"))
+             .select(F.explode(_pairs(F.col("n.words")))).distinct().orderBy("col").collect()]
+    rows = rows.withColumn("pairs", _pairs(F.col("said")))
+    features = CountVectorizerModel.from_vocabulary(terms, "pairs", "features").setBinary(True).transform(rows)
     held_out = F.floor(F.col("draw") / 2) % 5 == 4
-    model = LogisticRegression(regParam=1e-4, maxIter=40, family="multinomial").fit(rows.where(~held_out))
-    right = F.get(vector_to_array("probability"), F.col("label"))
-    least = model.transform(rows.where(held_out & (F.col("label") > 0))).agg(F.percentile(right, 0.05)).first()[0]
-    return model, min(max(least or 0.5, 0.5), 0.95)
+    model = LogisticRegression(regParam=1e-4, maxIter=40, family="multinomial").fit(features.where(~held_out))
+    made = Classifier({t: w.tolist() for t, w in zip(terms, model.coefficientMatrix.toArray().T)}, model.interceptVector.toArray().tolist())
+    right = F.get(made.chances(F.col("pairs")), F.col("label"))
+    least = rows.where(held_out & (F.col("label") > 0)).agg(F.percentile(right, 0.05)).first()[0]
+    made.least = min(max(least or 0.5, 0.5), 0.95)
+    return made
 
 
 def _shingles(said: Column) -> Column:
@@ -92,29 +118,30 @@ def _shingles(said: Column) -> Column:
                        lambda i: F.array_join(F.slice(said, i + 1, WORDS_A_SHINGLE), " "))
 
 
-def find_licenses(docs: DataFrame, model: LogisticRegressionModel, least: float, text: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:
     """A row for each paragraph with a licence notice: family or ``unknown``, probability, confirmed.
 
     ``confirmed`` tells whether the paragraph holds most of a template of its family. Null and
     empty texts have no paragraphs. ``docs`` may have any columns but those added here.
     """
-    said = _with_features(paragraphs(docs, text).withColumn("said", words(F.col("line"))))
-    chances = model.transform(said).withColumn("chances", vector_to_array("probability"))
+    said = paragraphs(docs, text).select("*", _once(words(F.col("line")), "said"))
+    chances = said.select("*", _once(classifier.chances(_pairs(F.col("said"))), "chances"))
     likeliest = F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))
     found = (chances.where(F.get("chances", F.lit(0)) < 0.5).withColumn("probability", likeliest)
              .withColumn("guess", F.get(F.array(*map(F.lit, FAMILIES)), (F.array_position("chances", likeliest) - 1).cast("int"))))
-    own, confirmed = _shingles(F.col("said")), F.lit(False)
-    for family, templates in TEMPLATES.items():
-        for template in templates:
-            wanted = _shingles(words(F.lit(template)))
-            confirmed = confirmed | ((F.col("guess") == family) & (
-                F.size(F.array_intersect(wanted, own)) >= CONFIRMED_SHARE * F.size(wanted)))
-    return found.select(*(c for c in docs.columns if c != text), "paragraph", F.col("line").alias("notice"),
-                        F.when(F.col("probability") >= least, F.col("guess")).otherwise("unknown").alias("family"),
+    named = F.create_map(*(x for f, ts in TEMPLATES.items() for x in (
+        F.lit(f), F.array(*(_shingles(words(F.lit(t))) for t in ts)))))
+    wanted = docs.sparkSession.range(1).select(named).first()[0]
+    wanted = F.create_map(*(x for f, ts in wanted.items() for x in (F.lit(f), F.array(*map(F.lit, ts)))))
+    # A step of its own, so that what is compared is computed once.
+    compared = found.withColumn("own", _shingles(F.col("said"))).withColumn("wanted", F.element_at(wanted, F.col("guess")))
+    confirmed = F.exists("wanted", lambda w: F.size(F.array_intersect(w, F.col("own"))) >= CONFIRMED_SHARE * F.size(w))
+    return compared.select(*(c for c in docs.columns if c != text), "paragraph", F.col("line").alias("notice"),
+                        F.when(F.col("probability") >= classifier.least, F.col("guess")).otherwise("unknown").alias("family"),
                         "probability", confirmed.alias("confirmed"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return find_licenses(docs, *train(docs))
+    return find_licenses(docs, train(docs))

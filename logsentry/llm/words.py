@@ -27,7 +27,7 @@ ALPHANUMERIC = byte_map(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x
                                *range(0x7B, 0x80)]))
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a slice hold ``max_bytes`` at most, or are one text."""
     offsets, _ = text_bytes(batch.column(column))
     start = 0
