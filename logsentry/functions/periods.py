@@ -16,12 +16,12 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # A timestamp written as text, the way collectors and alerts carry it.
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_TEXT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TEXT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def digits_to_int(part: Column) -> Column:
     """A text part made only of decimal digits, as an int; otherwise null."""
-    return F.when(part.rlike(r"^[0-9]+$"), part.try_cast("int"))
+    return F.when(part.rlike(r"^[0-9]+\z"), part.try_cast("int"))
 
 
 def _valid_hour_start(y: Column, m: Column, d: Column, h: Column) -> Column:

@@ -95,23 +95,17 @@ def term_search(catalog: DataFrame, terms: str, size: int) -> DataFrame:
                       "doc_id", "product_type")
 
 
-HIT_SCHEMA = ("struct<hits: struct<hits: array<struct<_source: "
-              "struct<title: string, vul_type: string, score_level: string>>>>, "
-              "_corrupt_record: string>")
-
-
 def first_hit(responses: DataFrame) -> DataFrame:
     """Title, type and score level from the first hit of each saved search reply.
 
     All three are null if the reply is null or not valid JSON, has no hits,
     or its first hit lacks any of them. Later hits are never used.
     """
-    parsed = F.from_json(F.col("response"), HIT_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    src = F.try_element_at(parsed["hits"]["hits"], F.lit(1))["_source"]
-    valid = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-    complete = valid & src["title"].isNotNull() & src["vul_type"].isNotNull() \
-        & src["score_level"].isNotNull()
+    reply = F.try_parse_json("response")
+    src = {c: F.try_variant_get(reply, f"$.hits.hits[0]._source.{c}", "string") for c in RESULT_FIELDS}
+    complete = F.lit(True)
+    for value in src.values():
+        complete = complete & value.isNotNull()
     return responses.select("resp_id", *[F.when(complete, src[c]).alias(c) for c in RESULT_FIELDS])
 
 

@@ -62,10 +62,10 @@ def stream_login_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brute-force alerts per one-minute window of the windowslogin stream."""
     run = new_run_dir(spark, "stream_login_bursts")
     stream = table_stream(spark, base_dir, "topic_messages")
-    _await(jobs.login_bursts_stream(stream, f"{run}/forcebreak", f"{run}/quarantine",
+    _await(jobs.login_bursts_stream(stream, f"{run}/login_counts", f"{run}/quarantine",
                                     f"{run}/checkpoints", RUN_ONCE))
     schema = T.StructType(ALERT_SCHEMA.fields + [T.StructField("batch_start", T.TimestampType())])
-    return _read_or_empty(spark, f"{run}/forcebreak", jobs.read_login_burst_alerts, schema)
+    return _read_or_empty(spark, f"{run}/login_counts", jobs.read_login_burst_alerts, schema)
 
 
 def _read_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType) -> DataFrame:

@@ -43,12 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Stream checkpoints, counter stores and job outputs live under it, so on a
-    cluster it must be a shared file system (HDFS, S3, ...). Only when the
-    session names none, as in local tests, a fresh folder is made and
-    registered as the session's checkpoint folder.
+    cluster it must be a shared file system (HDFS, S3, ...), and a session that
+    names none is an error. A local session gets a fresh folder instead,
+    registered as its checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="logsentry-"))
         root = sc.getCheckpointDir()

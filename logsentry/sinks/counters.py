@@ -28,10 +28,10 @@ class CounterStore:
         self.key = key
         self.value = value
 
-    def apply(self, delta: DataFrame, batch_id: int) -> None:
-        """Store ``delta`` (``key, value``) as batch ``batch_id``; it supersedes an earlier copy."""
+    def apply(self, delta: DataFrame, batch_id: int, query: str | None = None) -> None:
+        """Store ``delta`` (``key, value``) as a query's batch; it supersedes an earlier copy."""
         rows = delta.select(F.col(self.key), F.col(self.value).cast("bigint").alias(self.value))
-        write_batch(rows, self.path, batch_id)
+        write_batch(rows, self.path, batch_id, query=query)
 
     def load_initial(self, counters: DataFrame) -> None:
         """Store the counters that existed before the first batch."""

@@ -10,10 +10,12 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
 
     An empty unquoted field reads as null and a quoted empty field as an empty
     string; spaces inside values are kept. ``multiline`` allows quoted values
-    spanning lines, at the cost of reading each file in one task.
+    spanning lines, at the cost of reading each file in one task. Quotes inside
+    quoted values are doubled, and backslashes stand for themselves.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("multiLine", multiline).option("encoding", "UTF-8")
+            .option("escape", '"').option("emptyValue", "").option("nullValue", "\u0001")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 

@@ -2,10 +2,11 @@
 
 A stream may run a batch again after a failure or a restart, with the same
 batch id and the same input. Each run of a batch writes a new folder,
-``<path>/batch_id=<id>/attempt=<stamp>``, and never touches earlier ones; a
-Spark write makes its files visible only when the whole write commits.
-Readers keep, for every batch id, only its latest attempt, so a replayed
-batch counts once and nothing is deleted.
+``<path>/query=<query id>/batch_id=<id>/attempt=<stamp>``, and never touches
+earlier ones; a Spark write makes its files visible only when the whole write
+commits. Readers keep, for every query and batch id, only its latest attempt, so
+a replayed batch counts once and nothing is deleted. A new checkpoint starts a new
+query, whose batch numbers begin anew without hiding those of the query before.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A stored file's batch id and attempt folder, as they appear in its path.
-_ATTEMPT_PATH = re.compile(r"/batch_id=(-?[0-9]+)/attempt=([^/]+)/")
+# A stored file's query, batch id and attempt folder, as they appear in its path.
+_ATTEMPT_PATH = re.compile(r"/query=([^/]+)/batch_id=(-?[0-9]+)/attempt=([^/]+)/")
 
 
 def new_attempt() -> str:
@@ -28,9 +29,12 @@ def new_attempt() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
+                query: str | None = None) -> None:
     """Store ``df`` as a new attempt of batch ``batch_id`` under ``path``.
 
+    ``query`` is the id of the streaming query; by default that which runs the batch.
+
     With ``partition_by``, rows are first rebalanced by those columns and
     written into one folder per value: each folder gets few files, and AQE
     splits a folder holding most of the batch (the current hour of a live
@@ -42,7 +46,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch_id={int(batch_id)}/attempt={new_attempt()}")
+    query = query or df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    writer.parquet(f"{path}/query={query}/batch_id={int(batch_id)}/attempt={new_attempt()}")
 
 
 def latest_attempts(stored: DataFrame) -> list[str]:
@@ -50,11 +55,11 @@ def latest_attempts(stored: DataFrame) -> list[str]:
 
     The listing is what Spark already holds to plan the scan; no data is read.
     """
-    latest: dict[int, str] = {}
+    latest: dict[tuple[str, int], str] = {}
     for path in stored.inputFiles():
         found = _ATTEMPT_PATH.search(path)
         if found:
-            batch, attempt = int(found.group(1)), found.group(2)
+            batch, attempt = (found.group(1), int(found.group(2))), found.group(3)
             if attempt > latest.get(batch, ""):
                 latest[batch] = attempt
     return sorted(latest.values())
@@ -67,7 +72,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     opened. The result keeps ``batch_id`` and drops ``attempt``.
     """
     stored = spark.read.parquet(path)
-    return stored.where(F.col("attempt").isin(latest_attempts(stored))).drop("attempt")
+    return stored.where(F.col("attempt").isin(latest_attempts(stored))).drop("query", "attempt")
 
 
 @contextmanager

@@ -74,56 +74,41 @@ def archive_topics(messages: DataFrame | Callable[[str], DataFrame], archive_roo
     return started
 
 
-def login_bursts_stream(messages: DataFrame, alerts_path: str, quarantine_path: str,
+def login_bursts_stream(messages: DataFrame, counts_path: str, quarantine_path: str,
                         checkpoint_root: str, trigger: dict = LOGIN_TRIGGER,
-                        window: str = "1 minute", watermark: str = "10 minutes",
-                        threshold: int = DEFAULT_THRESHOLD) -> list[StreamingQuery]:
-    """Brute-force alerts per one-minute window of broker time, plus a quarantine.
+                        window: str = "1 minute") -> list[StreamingQuery]:
+    """Count logon records per one-minute window of broker time, plus a quarantine.
 
     Logon messages are parsed; malformed ones go to ``quarantine_path`` and
-    take no part in detection. The rest are counted per (window, 15 burst
-    keys) in Spark's state store, so counts never carry over between windows
-    and do not depend on micro-batch boundaries. The query runs in update
-    mode: every batch hands over the groups it changed with their current
-    counts, and groups at the threshold are stored as alerts under the
-    batch's id, partitioned by the hour of the window. A group reported
-    again in a later batch is the same alert; readers keep one row per group
-    (see :func:`read_login_burst_alerts`). The watermark bounds the state:
-    windows older than it are dropped from the store.
+    take no part in detection. Of the rest, every batch stores its counts per
+    (window, 15 burst keys) under its id, partitioned by the hour of the window.
+    :func:`read_login_burst_alerts` adds them up, so a burst is found however late
+    its messages come and over however many batches they are spread.
     """
     parsed = parse_logins(of_topic(messages, LOGIN_TOPIC), keep=MESSAGE_COLUMNS, flag_col="_ok")
     bad = parsed.where(~F.col("_ok")).select(*MESSAGE_COLUMNS)
     quarantine = (bad.writeStream.format("parquet").option("path", quarantine_path)
                   .option("checkpointLocation", f"{checkpoint_root}/quarantine")
                   .outputMode("append").trigger(**trigger).start())
-    good = parsed.where(F.col("_ok")).withWatermark("msg_time", watermark)
-    groups = (good.groupBy(F.window("msg_time", window).alias("_w"), *BURST_KEYS)
-              .agg(F.count(F.lit(1)).alias("_n")))
+    good = parsed.where(F.col("_ok")).withColumn("batch_start", F.window("msg_time", window)["start"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        alerts = (batch.where(F.col("_n") >= threshold)
-                  .select(*burst_alert_columns(), F.col("_w.start").alias("batch_start"),
-                          "loginresult", "collectequpip"))
-        # Cached so the state-store update runs once for both actions below.
-        with cached(alerts) as rows:
-            if rows.isEmpty():
-                return
-            write_batch(with_hour_parts(rows, "batch_start"), alerts_path, batch_id,
-                        HOUR_PARTITIONS)
+        if batch.isEmpty():
+            return
+        counts = batch.groupBy("batch_start", *BURST_KEYS).agg(F.count(F.lit(1)).alias("records"))
+        write_batch(with_hour_parts(counts, "batch_start"), counts_path, batch_id, HOUR_PARTITIONS)
 
-    detection = (groups.writeStream.outputMode("update").foreachBatch(store)
+    detection = (good.select("batch_start", *BURST_KEYS).writeStream.foreachBatch(store)
                  .option("checkpointLocation", f"{checkpoint_root}/bursts")
                  .trigger(**trigger).start())
     return [quarantine, detection]
 
 
-def read_login_burst_alerts(spark, alerts_path: str) -> DataFrame:
-    """One row per alerting (window, burst keys) group from the stored batches."""
-    stored = read_batches(spark, alerts_path)
-    group = ["batch_start", "loginresult", "collectequpip"] + \
-        [c for c in ALERT_COLUMNS if c not in ("id", "attack_type", "asset_id", "asset_name",
-                                               "alert_level", "end_time")]
-    return stored.dropDuplicates(group).select(*ALERT_COLUMNS, "batch_start")
+def read_login_burst_alerts(spark, counts_path: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """One alert per (window, burst keys) group of ``threshold`` records or more in all batches."""
+    groups = read_batches(spark, counts_path).groupBy("batch_start", *BURST_KEYS).agg(F.sum("records").alias("records"))
+    return groups.where(F.col("records") >= threshold).select(*burst_alert_columns(), "batch_start").select(
+        *ALERT_COLUMNS, "batch_start")
 
 
 def alert_fanout(messages: DataFrame, archive_path: str, alerts_path: str,

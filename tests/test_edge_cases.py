@@ -1,5 +1,6 @@
 """Hand-worked cases for the operators, on small rows built here."""
 
+import csv
 import json
 import tempfile
 
@@ -315,3 +316,20 @@ def test_file_readers_and_sql_views(spark, sf001):
     n = spark.sql("SELECT count(*) AS n FROM login_events WHERE loginresult = :code",
                   args={"code": "529"}).first()["n"]
     assert n == spark.read.parquet(f"{sf001}/login_events.parquet").where("loginresult = '529'").count()
+
+
+def test_csv_values_come_back_as_written(spark, tmp_path):
+    from logsentry.sources.files import read_csv_text
+    values = ['he said "hi", ok', "", "back\\slash", "a\\", " spaced ", "two\nlines", '"', "plain", "é,é"]
+    with open(tmp_path / "rows.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([["n", "value"], *enumerate(values)])
+    rows = read_csv_text(spark, str(tmp_path / "rows.csv"), multiline=True).collect()
+    assert [r["value"] for r in sorted(rows, key=lambda r: int(r["n"]))] == values
+
+
+def test_later_hits_never_matter(spark):
+    first = '{"_source": {"title": "t", "vul_type": "v", "score_level": "low"}}'
+    rows = [(i, '{"hits": {"hits": [%s, %s]}}' % (first, later)) for i, later in
+            enumerate(['7', '{"_source": "text"}', 'null', '{"_source": {"title": 5}}'])]
+    for row in first_hit(spark.createDataFrame(rows, "resp_id int, response string")).collect():
+        assert tuple(row)[1:] == ("t", "v", "low")

@@ -126,8 +126,8 @@ def test_counters_stream_batches_and_replays(spark, sf01):
     assert hourly.applied_batches().count() == 5
     assert_same(hourly.read(), duckdb_for(sf01), statement("attack_counter_upsert"))
     # Replaying a batch that was already applied changes nothing.
-    stored = spark.read.parquet(f"{out}/hourly/batch_id=0").select("time_hour", ATTACK_LABEL)
-    hourly.apply(stored, 0)
+    stored = spark.read.parquet(f"{out}/hourly").where("batch_id = 0")
+    hourly.apply(stored.select("time_hour", ATTACK_LABEL), 0, stored.first()["query"])
     assert_same(hourly.read(), duckdb_for(sf01), statement("attack_counter_upsert"))
 
 
