@@ -56,14 +56,18 @@ class Classifier:
     intercepts: list[float]
     least: float = 0.5
 
-    def chances(self, pairs: Column) -> Column:
-        """The probability of each of ``FAMILIES`` given the word pairs of a paragraph."""
+    def margins(self, pairs: Column) -> Column:
+        """The regression's sum for each of ``FAMILIES`` given the word pairs of a paragraph."""
         weights = F.create_map(*(x for t, w in self.weights.items() for x in (F.lit(t), F.lit(w))))
         known = F.array_intersect(pairs, F.lit(list(self.weights)))
-        sums = F.aggregate(known, F.lit(self.intercepts), lambda total, t: F.zip_with(
+        return F.aggregate(known, F.lit(self.intercepts), lambda total, t: F.zip_with(
             total, F.element_at(weights, t), lambda a, b: a + b))
-        raised = F.transform(sums, F.exp)
-        return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+
+
+def _chances(margins: str) -> Column:
+    """The probability of each family; ``margins`` names a column, which is read many times."""
+    return F.transform(margins, lambda x: F.exp(x) / F.aggregate(
+        margins, F.lit(0.0), lambda total, other: total + F.exp(other)))
 
 
 def _pairs(said: Column) -> Column:
@@ -107,8 +111,8 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Classifi
     held_out = F.floor(F.col("draw") / 2) % 5 == 4
     model = LogisticRegression(regParam=1e-4, maxIter=40, family="multinomial").fit(features.where(~held_out))
     made = Classifier({t: w.tolist() for t, w in zip(terms, model.coefficientMatrix.toArray().T)}, model.interceptVector.toArray().tolist())
-    right = F.get(made.chances(F.col("pairs")), F.col("label"))
-    least = rows.where(held_out & (F.col("label") > 0)).agg(F.percentile(right, 0.05)).first()[0]
+    tested = rows.where(held_out & (F.col("label") > 0)).select("label", _once(made.margins(F.col("pairs")), "margins"))
+    least = tested.agg(F.percentile(F.get(_chances("margins"), F.col("label")), 0.05)).first()[0]
     made.least = min(max(least or 0.5, 0.5), 0.95)
     return made
 
@@ -125,7 +129,8 @@ def find_licenses(docs: DataFrame, classifier: Classifier, text: str = "text") -
     empty texts have no paragraphs. ``docs`` may have any columns but those added here.
     """
     said = paragraphs(docs, text).select("*", _once(words(F.col("line")), "said"))
-    chances = said.select("*", _once(classifier.chances(_pairs(F.col("said"))), "chances"))
+    margins = said.select("*", _once(classifier.margins(_pairs(F.col("said"))), "margins"))
+    chances = margins.select("*", _once(_chances("margins"), "chances"))
     likeliest = F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))
     found = (chances.where(F.get("chances", F.lit(0)) < 0.5).withColumn("probability", likeliest)
              .withColumn("guess", F.get(F.array(*map(F.lit, FAMILIES)), (F.array_position("chances", likeliest) - 1).cast("int"))))
