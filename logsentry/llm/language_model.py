@@ -269,7 +269,7 @@ def train(encoded: DataFrame, size: int, states: int = STATES) -> HiddenMarkovMo
             expect = hint
         else:
             shared = encoded.sparkSession.sparkContext.broadcast(model)
-            expect = lambda symbols, first, shared=shared: shared.value.expect(symbols, first)
+            expect = lambda symbols, first, shared=shared: shared.value.expect(symbols, first)
         total = _summed(texts.mapInArrow(learn(expect), schema), states, size)
         emissions, moves, starts = total[:size].T, total[size:-1], total[-1]
         common = (emissions.sum(axis=0) + 0.5) / (emissions.sum() + 0.5 * size)

@@ -17,7 +17,7 @@ def tokens(text):
 
 def small_model(seed=1, states=3, size=4):
     draw = np.random.default_rng(seed)
-    part = lambda *s: (x := draw.random(s) + 0.05) / x.sum(axis=-1, keepdims=True)
+    part = lambda *s: (x := draw.random(s) + 0.05) / x.sum(axis=-1, keepdims=True)
     return lm.HiddenMarkovModel(part(states), part(states, states), part(states, size))
 
 

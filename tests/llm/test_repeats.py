@@ -44,7 +44,7 @@ def test_merge_never_loses_order():
 
 def test_planted_repeats(spark):
     draw = random.Random(6)
-    fresh = lambda n: "".join(draw.choices("abcdefghij é\n", k=n))
+    fresh = lambda n: "".join(draw.choices("abcdefghij é\n", k=n))
     passages = [fresh(n) for n in (360, 380, 399, 400, 401, 450, 700, 1500)]
     texts = [fresh(draw.randint(0, 300)) + draw.choice(passages) + fresh(draw.randint(0, 300)) + draw.choice(passages)
              for _ in range(60)]
