@@ -14,30 +14,42 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LAST = "_end_of_message"
 
-def text_schema(fields: list[str]) -> T.StructType:
-    """A struct of text fields plus the corrupt-record column."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
+
+def _one_object(value: Column, kind: T.DataType, is_last) -> Column:
+    """``value`` as ``kind`` if it is exactly one JSON object, else null.
+
+    Spark's reader stops at the end of the first value and ignores what follows.
+    So the text is read as a list with a closing object after it: only if that
+    comes second was the text one whole value.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_LAST}":"1"}}]')),
+                         T.ArrayType(kind), _STRICT)
+    # Bound to a lambda variable, so that the text is parsed once.
+    whole = F.filter(F.array(listed), lambda x: (F.size(x) == 2) & F.coalesce(is_last(F.get(x, F.lit(1))), F.lit(False)))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def parse_object(value: Column, fields: list[str]) -> Column:
     """Parse ``value`` into a struct of the named top-level fields as text.
 
-    The struct also carries ``_corrupt_record``, which holds the raw text when
-    the value is not a JSON object (an array, a bare scalar, truncated or
-    plain text). A null or empty value gives a null struct.
+    The struct is null unless the value is one JSON object and nothing else: not for
+    null, empty, truncated or plain text, an array, a bare scalar, or an object with
+    anything but white space around it. Of a repeated key the last value counts.
     """
-    return F.from_json(value, text_schema(fields),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    kind = T.StructType([T.StructField(f, T.StringType()) for f in [*fields, _LAST]])
+    return _one_object(value, kind, lambda x: x[_LAST].isNotNull())
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the struct from :func:`parse_object` came from a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
-
-
-def object_keys(value: Column) -> Column:
-    """Top-level keys of a JSON object, or null when the value is not one."""
-    return F.json_object_keys(value)
+def object_entries(value: Column) -> Column:
+    """(key, value) of every top-level field, values as variants; null if not one object.
 
+    A repeated key is listed once, with its last value.
+    """
+    fields = _one_object(value, T.MapType(T.StringType(), T.VariantType()),
+                         lambda x: F.array_contains(F.map_keys(x), _LAST))
+    return F.get(F.transform(F.array(fields), lambda m: F.filter(
+        F.map_entries(m), lambda x, i: ~F.array_contains(
+            F.slice(F.map_keys(m), i + 2, F.size(m)), x["key"]))), F.lit(0))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logsentry.functions.periods import text_time_day_label, text_time_hour_label
 from logsentry.operators.messages import PARSED, of_topic, parsed_objects
 from logsentry.operators.rules import best_rule_per_url
+from logsentry.operators.joins import lookup
 from logsentry.schemas import ALERT_COLUMNS, ALERT_DOUBLE_COLUMNS, NET_ALERT_FIELDS, WEBURL_FIELDS
 
 NETWORK_TOPIC = "netstdsonline"
@@ -56,9 +57,9 @@ def url_alerts_from_records(records: DataFrame, rules: DataFrame) -> DataFrame:
     row, and a stale ``attacktype`` in the record is ignored.
     """
     best = best_rule_per_url(rules)
-    with_url = records.select(F.col(PARSED).alias("_r")) \
-        .where(F.col("_r.url").isNotNull())
-    joined = with_url.join(best, F.col("_r.url") == best["rule_url"], "inner")
+    with_url = records.select(F.col(PARSED).alias("_r"), F.col(PARSED)["url"].alias("_url")) \
+        .where(F.col("_url").isNotNull())
+    joined = lookup(with_url, best, {"_url": "rule_url"})
     values = {
         "id": F.lit("0"),
         "attack_time": F.col("_r.time"),

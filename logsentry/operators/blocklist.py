@@ -1,9 +1,8 @@
 """Matching connections, logons and flow records against an IP blocklist.
 
 Addresses compare exactly as text: padding spaces and case matter and nothing
-is trimmed. The blocklist is a lookup table; it is reduced to its distinct
-addresses and broadcast when its measured size allows, so the large side is
-filtered in place without a shuffle.
+is trimmed. A small blocklist is broadcast, so that the large side is filtered in
+place without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,29 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsentry.operators.joins import broadcast_if_small
+from logsentry.operators.joins import lookup
 from logsentry.operators.relational import subtract_values
 
 
 def blocked_ips(blocklist: DataFrame) -> DataFrame:
     """Distinct non-null blocklisted addresses as ``blocked_ip``."""
-    ips = (blocklist.where(F.col("ip").isNotNull())
-           .select(F.col("ip").alias("blocked_ip")).distinct())
-    return broadcast_if_small(ips)
+    return (blocklist.where(F.col("ip").isNotNull())
+            .select(F.col("ip").alias("blocked_ip")).distinct())
 
 
 def join_blocklist(rows: DataFrame, blocklist: DataFrame, ip_col: str) -> DataFrame:
     """Every row once per matching blocklist entry (an IP listed twice gives two rows)."""
     entries = blocklist.where(F.col("ip").isNotNull()).select(F.col("ip").alias("blocked_ip"))
-    entries = broadcast_if_small(entries)
-    joined = rows.join(entries, rows[ip_col] == entries["blocked_ip"], "inner")
-    return joined.select(*[rows[c] for c in rows.columns])
+    return lookup(rows, entries, {ip_col: "blocked_ip"}).drop("blocked_ip")
 
 
 def keep_blocklisted(rows: DataFrame, blocklist: DataFrame, ip_col: str) -> DataFrame:
     """Rows whose address is blocklisted, each once however often it is listed."""
-    ips = blocked_ips(blocklist)
-    return rows.join(ips, rows[ip_col] == ips["blocked_ip"], "left_semi")
+    return lookup(rows, blocked_ips(blocklist), {ip_col: "blocked_ip"}, "left_semi")
 
 
 def drop_blocklisted(rows: DataFrame, blocklist: DataFrame, ip_col: str) -> DataFrame:
@@ -68,8 +63,7 @@ def hits_by_list_source(rows: DataFrame, blocklist: DataFrame, ip_col: str,
     """Per blocklist source: joined hits and distinct matching rows (by ``id_col``)."""
     entries = blocklist.where(F.col("ip").isNotNull()) \
         .select(F.col("ip").alias("blocked_ip"), "list_source")
-    entries = broadcast_if_small(entries)
-    joined = rows.join(entries, rows[ip_col] == entries["blocked_ip"], "inner")
+    joined = lookup(rows, entries, {ip_col: "blocked_ip"})
     return (joined.groupBy("list_source")
             .agg(F.count(F.lit(1)).alias("hits"),
-                 F.count_distinct(rows[id_col]).alias("connections")))
+                 F.count_distinct(id_col).alias("connections")))

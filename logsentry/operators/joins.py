@@ -1,34 +1,28 @@
-"""Joins whose small side is broadcast only after its size has been checked."""
+"""Joins of large tables with lookup tables, safe against values that most rows share."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side that is sent to every task: rows, and bytes of its rows as JSON text.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int | None]:
-    """Row count (stopping past ``max_rows``) and, within that bound, JSON-text bytes.
-
-    Counting a limited frame stops reading once the bound is passed, so a side
-    that turns out large is not scanned in full.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        return n, None
-    size = df.select(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0]
-    return n, int(size or 0)
+SALT = "_salt"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when it measures within both bounds, else ``df`` unchanged.
+def lookup(rows: DataFrame, table: DataFrame, on: dict[str, str], how: str = "inner",
+           null_safe: bool = False, salts: int = 8) -> DataFrame:
+    """Join ``rows`` with ``table`` where the columns of ``on`` (rows' name: table's name) are equal.
 
-    Above the bounds the join stays a shuffle join, which AQE may still turn
-    into a broadcast or split for skew at run time.
+    Spark broadcasts the table if it knows it to be small. Otherwise both sides are
+    shuffled, and one value may hold a large part of all rows. So each row also draws
+    one of ``salts`` numbers by its content, and the table is repeated for each number.
+    This spreads the value over as many tasks, and as the table is then always shuffled
+    anew, Spark can split what is still too large.
     """
-    _, size = measured_size(df, max_rows)
-    return F.broadcast(df) if size is not None and size <= max_bytes else df
+    plain = [f.name for f in rows.schema if f.dataType.typeName() not in ("map", "variant")]
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in plain)), F.lit(salts)).cast("int"))
+    repeated = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(f"{SALT}_of"))
+    same = reduce(lambda a, b: a & b, [
+        salted[a].eqNullSafe(repeated[b]) if null_safe else salted[a] == repeated[b] for a, b in on.items()])
+    return salted.join(repeated, same & (salted[SALT] == repeated[f"{SALT}_of"]), how).drop(SALT, f"{SALT}_of")

@@ -23,13 +23,17 @@ def of_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def with_parsed(messages: DataFrame, fields: list[str]) -> DataFrame:
-    """Add ``_parsed``: the named top-level fields as text, plus the corrupt marker."""
-    return messages.withColumn(PARSED, jf.parse_object(F.col("value"), fields))
+    """Add ``_parsed``: the named top-level fields as text, null if the value is not an object.
+
+    A generated column is computed once, while Spark would copy a plain expression
+    into each filter and field that uses it.
+    """
+    return messages.select("*", F.explode(F.array(jf.parse_object(F.col("value"), fields))).alias(PARSED))
 
 
 def parsed_objects(messages: DataFrame, fields: list[str]) -> DataFrame:
     """Messages whose value is a JSON object, with ``_parsed`` added."""
-    return with_parsed(messages, fields).where(jf.is_object(F.col(PARSED)))
+    return with_parsed(messages, fields).where(F.col(PARSED).isNotNull())
 
 
 def parse_logins(messages: DataFrame, keep: list[str] | None = None,
@@ -45,10 +49,10 @@ def parse_logins(messages: DataFrame, keep: list[str] | None = None,
     object; a null value is not one although its ``_corrupt_record`` is null.
     """
     parsed = with_parsed(messages, LOGIN_FIELDS)
-    ok = jf.is_object(F.col(PARSED))
+    ok = F.col(PARSED).isNotNull()
     cols = []
     for name in LOGIN_FIELDS:
-        field = F.when(ok, F.col(PARSED)[name])
+        field = F.col(PARSED)[name]
         if name in COORDINATE_FIELDS:
             field = field.try_cast("double")
         cols.append(field.alias(name))
@@ -60,8 +64,7 @@ def parse_logins(messages: DataFrame, keep: list[str] | None = None,
 
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is null, empty, not JSON, or JSON but not an object."""
-    keys = jf.object_keys(F.col("value"))
-    return messages.where(keys.isNull()).select(*MESSAGE_COLUMNS)
+    return messages.where(jf.parse_object(F.col("value"), []).isNull()).select(*MESSAGE_COLUMNS)
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def drop_redeliveries(messages: DataFrame) -> DataFrame:
 
 def counts_by_topic(messages: DataFrame) -> DataFrame:
     """Per topic: all rows, distinct (partition, offset) pairs and bad values."""
-    bad = jf.object_keys(F.col("value")).isNull()
+    bad = jf.parse_object(F.col("value"), []).isNull()
     per_message = (messages
                    .groupBy("topic", "kafka_partition", "kafka_offset")
                    .agg(F.count(F.lit(1)).alias("copies"),
@@ -99,11 +102,10 @@ def lateness_by_topic(messages: DataFrame, late_after_seconds: int = 3600) -> Da
     """
     fields = sorted(set(EVENT_TIME_FIELD.values()) | {DEFAULT_EVENT_TIME_FIELD})
     parsed = with_parsed(messages, fields)
-    ok = jf.is_object(F.col(PARSED))
     field = F.col(PARSED)[DEFAULT_EVENT_TIME_FIELD]
     for topic, name in EVENT_TIME_FIELD.items():
         field = F.when(F.col("topic") == F.lit(topic), F.col(PARSED)[name]).otherwise(field)
-    event_micros = F.when(ok, text_time_micros(field))
+    event_micros = text_time_micros(field)
     delay_micros = F.unix_micros(F.col("msg_time")) - event_micros
     return (parsed.withColumn("_delay", delay_micros)
             .groupBy("topic")
@@ -133,9 +135,9 @@ def field_profile(messages: DataFrame) -> DataFrame:
     JSON objects have no fields and drop out. Kinds per key
     are few (at most six), so collecting them per group stays small.
     """
-    fields_map = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,variant>")
-    fields = (messages.select("topic", F.explode(fields_map).alias("field", "_fv")))
-    kinds = fields.withColumn("_kind", _json_kind(F.schema_of_variant(F.col("_fv"))))
+    fields = messages.select("topic", F.explode(jf.object_entries(F.col("value"))).alias("_field"))
+    kinds = fields.select("topic", F.col("_field.key").alias("field"),
+                          _json_kind(F.schema_of_variant(F.col("_field.value"))).alias("_kind"))
     return (kinds.groupBy("topic", "field")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sort_array(F.collect_set("_kind")).alias("typed_as")))

@@ -9,24 +9,19 @@ keep their duplicates; ``DataFrame.subtract`` would also deduplicate them and
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from logsentry.operators.joins import broadcast_if_small
+from logsentry.operators.joins import lookup
 
 
 def subtract_values(left: DataFrame, right: DataFrame, left_cols: list[str] | None = None,
                     right_cols: list[str] | None = None) -> DataFrame:
     """Rows of ``left`` whose values match no row of ``right``; duplicates of survivors stay.
 
-    The right side is reduced to its distinct values and broadcast when its
-    measured size allows; the anti join compares with null-safe equality.
+    The right side is reduced to its distinct values; the anti join compares with
+    null-safe equality.
     """
     left_cols = left_cols or left.columns
     right_cols = right_cols or left_cols
     keys = right.select(*[right[c].alias(f"_r{i}") for i, c in enumerate(right_cols)]).distinct()
-    keys = broadcast_if_small(keys)
-    cond = reduce(lambda a, b: a & b,
-                  [left[c].eqNullSafe(keys[f"_r{i}"]) for i, c in enumerate(left_cols)])
-    return left.join(keys, cond, "left_anti")
+    return lookup(left, keys, {c: f"_r{i}" for i, c in enumerate(left_cols)}, "left_anti", null_safe=True)

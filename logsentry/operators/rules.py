@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsentry.operators.joins import broadcast_if_small
+from logsentry.functions.json import object_entries
+from logsentry.operators.joins import lookup
 
 NO_LABEL = "no"
 
@@ -19,19 +20,17 @@ NO_LABEL = "no"
 def best_rule_per_url(rules: DataFrame) -> DataFrame:
     """``(rule_url, label)``: each rule URL once, with its lowest-priority label.
 
-    Repeated rules change nothing. The result is measured and broadcast when
-    small, so labelling a large request table needs no shuffle of it.
+    Repeated rules change nothing.
     """
-    best = (rules.where(F.col("url").isNotNull())
+    return (rules.where(F.col("url").isNotNull())
             .groupBy(F.col("url").alias("rule_url"))
             .agg(F.min_by("label", F.struct("priority", "label")).alias("label")))
-    return broadcast_if_small(best)
 
 
 def classify_urls(requests: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
     """Add ``label``: the winning rule label of the row's url, or 'no'."""
     best = best_rule_per_url(rules)
-    joined = requests.join(best, requests[url_col] == best["rule_url"], "left")
+    joined = lookup(requests, best, {url_col: "rule_url"}, "left")
     return joined.withColumn("label", F.coalesce(F.col("label"), F.lit(NO_LABEL))).drop("rule_url")
 
 
@@ -49,14 +48,18 @@ def label_conflicts(rules: DataFrame) -> DataFrame:
 def set_json_field(value, key: str, new_value):
     """``value`` (a JSON object as text) with ``key`` set to ``new_value``.
 
-    The object is parsed as a variant map, so nested, null and undeclared
-    fields keep their values; an existing ``key`` is replaced. A value that is
-    not a JSON object gives null.
+    ``value`` must be a JSON object. Where it lacks ``key``, the field is put in front
+    and the rest of the text stays as it is. Else the object is written anew without the
+    old field; numbers of over 38 digits are then rounded.
     """
-    fields = F.try_variant_get(F.try_parse_json(value), "$", "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, _: k != F.lit(key))
-    added = F.create_map(F.lit(key), new_value.cast("variant"))
-    return F.to_json(F.map_concat(kept, added))
+    added = F.to_json(F.struct(new_value.alias(key)), {"ignoreNullFields": "false"})
+    opened = F.substr(added, F.lit(1), F.length(added) - 1)
+    rest = F.regexp_replace(value, r"^\s*\{\s*", "")
+    in_front = F.concat(opened, F.when(rest.startswith("}"), "").otherwise(","), rest)
+    others = F.filter(object_entries(value), lambda x: x["key"] != key)
+    anew = F.to_json(F.map_from_entries(F.concat(
+        others, F.array(F.struct(F.lit(key).alias("key"), new_value.cast("variant").alias("value"))))))
+    return F.when(F.array_contains(F.json_object_keys(value), key), anew).otherwise(in_front)
 
 
 def tag_records(records, rules: DataFrame, key: str = "attacktype") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsentry.functions.text import search_tokens
+from logsentry.operators.joins import lookup
 
 RESULT_FIELDS = ["title", "vul_type", "score_level"]
 
@@ -72,8 +73,8 @@ def lookup_assets(assets: DataFrame, catalog: DataFrame) -> DataFrame:
     with_q = assets.withColumn(
         "qtoks", search_tokens(F.concat_ws(" ", F.col("osname"), F.col("osversion"))))
     best = best_matches(with_q, catalog)
-    joined = with_q.withColumn("qkey", _query_key(F.col("qtoks"))) \
-        .join(best, "qkey", "left")
+    keyed = with_q.withColumn("asset_key", _query_key(F.col("qtoks")))
+    joined = lookup(keyed, best, {"asset_key": "qkey"}, "left")
     complete = F.col("title").isNotNull() & F.col("vul_type").isNotNull() \
         & F.col("score_level").isNotNull()
     return joined.select(*assets.columns,

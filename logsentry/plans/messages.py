@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.functions import json as jf
 from logsentry.operators import messages as ops
 from logsentry.operators.rules import tag_records
 from logsentry.schemas import WEBURL_FIELDS
@@ -49,8 +48,7 @@ def topic_schema_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def json_field_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The url field of every weburl message as text."""
     parsed = ops.with_parsed(ops.of_topic(_messages(spark, base_dir), "weburl"), ["url"])
-    url = F.when(jf.is_object(F.col(ops.PARSED)), F.col(ops.PARSED)["url"])
-    return parsed.select("kafka_partition", "kafka_offset", url.alias("url"))
+    return parsed.select("kafka_partition", "kafka_offset", F.col(ops.PARSED)["url"].alias("url"))
 
 
 def tag_requests_json(spark: SparkSession, base_dir: str) -> DataFrame:

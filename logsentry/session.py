@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lookup tables up to this size go to every task instead of being shuffled.
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
     "spark.ui.enabled": "false",
 }
 

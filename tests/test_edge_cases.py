@@ -262,18 +262,58 @@ def test_alert_documents_omit_nulls(spark):
     assert set(doc) == {f.name for f in ALERT_SCHEMA.fields if f.dataType.simpleString() == "string"}
 
 
-def test_broadcast_only_within_bounds(spark):
-    from logsentry.operators.joins import broadcast_if_small, measured_size
-    small = spark.range(10).withColumnRenamed("id", "k")
-    assert measured_size(small, 5) == (6, None)
-    assert measured_size(small, 100)[0] == 10
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    left = spark.range(100).withColumnRenamed("id", "k")
-    plan_small = left.join(broadcast_if_small(small, max_rows=100), "k")._jdf.queryExecution() \
-        .optimizedPlan().toString()
-    plan_big = left.join(broadcast_if_small(big, max_rows=100), "k")._jdf.queryExecution() \
-        .optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
+def test_lookup_of_a_dominant_value(spark):
+    from logsentry.operators.joins import lookup
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "name string, v int")
+    for threshold in ("10MB", "-1"):  # with and without a broadcast
+        before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            assert lookup(rows, table, {"k": "name"}).count() == 2 * 666 + 1
+            assert lookup(rows, table, {"k": "name"}, "left").count() == 2 * 666 + 334
+            assert lookup(rows, table, {"k": "name"}, "left_semi").count() == 667
+            assert lookup(rows, table, {"k": "name"}, "left_anti").columns == ["id", "k"]
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+# Made up for the test: values that are one JSON object, and some that only look like it.
+OBJECTS = ['{"a":1}', ' {"a":"x"}\n', "{}", '{"a":1,"a":"2"}', '{"a":{"b":[1,2]},"c":null}']
+OTHERS = ['{"a":1} junk', "{'a':1}", '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}],[{"a":2}', "", None, "[]",
+          '[{"a":1}]', "5", '"x"', "null", '{"a":', "plain", '{"a":NaN}', '{"a":"t\tb"}', "  "]
+
+
+def test_every_message_is_parsed_or_quarantined(spark):
+    from logsentry.operators.messages import bad_messages, counts_by_topic, field_profile, parsed_objects
+    from logsentry.schemas import MESSAGE_COLUMNS
+    rows = [("t", 0, i, None, v, None) for i, v in enumerate([*OBJECTS, *OTHERS])]
+    messages = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, "
+                                     "msg_key string, value string, msg_time timestamp")
+    assert messages.columns == list(MESSAGE_COLUMNS)
+    good = {r["kafka_offset"]: r["_parsed"]["a"] for r in parsed_objects(messages, ["a"]).collect()}
+    assert good == {0: "1", 1: "x", 2: None, 3: "2", 4: '{"b":[1,2]}'}
+    assert {r["kafka_offset"] for r in bad_messages(messages).collect()} == set(range(5, len(rows)))
+    assert tuple(counts_by_topic(messages).first()) == ("t", len(rows), len(rows), len(OTHERS))
+    assert {tuple(r[1:3]) + tuple(r[3]) for r in field_profile(messages).collect()} == {
+        ("a", 4, "number", "object", "string"), ("c", 1, "null")}
+
+
+def test_messages_are_parsed_once(spark):
+    from logsentry.operators.messages import parsed_objects
+    messages = spark.createDataFrame([('{"a":1}',)], "value string").repartition(2)
+    plan = parsed_objects(messages, ["a", "b"]).select("_parsed.a", "_parsed.b")._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("from_json") == 1
+
+
+def test_setting_a_field_leaves_the_others(spark):
+    from logsentry.operators.rules import set_json_field
+    values = ['{"n": 12345678901234567890123456789012345678901234567890, "u": 1.10}', "{ }",
+              '{"k":"old","u":[1,null]}', '{"u":1,"u":2,"k":3}']
+    out = spark.createDataFrame([(v,) for v in values], "v string").select(
+        set_json_field(F.col("v"), "k", F.lit('a"b'))).collect()
+    assert out[0][0] == '{"k":"a\\"b",' + values[0][1:]
+    assert [json.loads(r[0]) for r in out[1:]] == [{"k": 'a"b'}, {"k": 'a"b', "u": [1, None]}, {"k": 'a"b', "u": 2}]
 
 
 @pytest.mark.parametrize("left,right,expected", [
