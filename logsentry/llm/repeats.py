@@ -8,6 +8,10 @@ what differs from the one before is exchanged. Loser trees then merge the runs.
 know how much each head shares with the last suffix written, and compare bytes only
 after that. Suffixes that lie together share a known prefix; with the bytes before
 their anchors this tells which strings are equal.
+
+A passage that very many texts share in different surroundings would bring all of
+them to one merge. Where an anchor is that common, the strings around it are counted
+by their hashes instead, which Spark adds up in every task first.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ REACH = LENGTH - GRAM + 1       # places in a string at which its anchor can be
 CHUNK = 1 << 20                 # positions looked at together
 RUN_BYTES = 24 << 20            # suffix bytes sorted together in a task
 ENTRIES_A_BUCKET = 20_000
+CROWDED = 20_000                # anchors alike from which on their strings are counted by hash
 
 _MIX = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -109,15 +114,26 @@ def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 RUNS = ("bucket int, run string, shared array<int>, rest array<binary>, before array<binary>, "
-        "nearest array<int>, times array<int>, entry array<int>, "
+        "nearest array<int>, times array<int>, entry array<int>, gram bigint, begin int, strings array<bigint>, "
         "places array<struct<entry:int,key:binary,at:int>>")
 
 
+def _string_hashes(raw: bytes) -> np.ndarray:
+    """A hash of each string of ``LENGTH`` bytes in ``raw``."""
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_MIX[np.frombuffer(raw, np.uint8)] * _POWERS[:len(raw)], out=sums[1:])
+    return _scrambled((sums[LENGTH:] - sums[:-LENGTH]) * _INVERSES[:len(raw) - LENGTH + 1]).view(np.int64)
+
+
 def _sorted_runs(held: dict, buckets: int) -> Iterator[dict]:
     """A front-coded run for each bucket, and the places of its entries."""
     run, by, places = uuid.uuid4().hex, defaultdict(list), []
-    for entry, ((after, before, nearest, gram), at) in enumerate(held.items()):
-        by[gram % buckets].append((after, before, nearest, len(at), entry))
+    for entry, ((after, before, nearest, gram, crowded), at) in enumerate(held.items()):
+        if crowded:
+            yield {"bucket": -2, "run": run, "entry": [entry], "times": [len(at)], "gram": gram,
+                   "begin": -len(before), "strings": _string_hashes(before + after)}
+        else:
+            by[gram % buckets].append((after, before, nearest, len(at), entry))
         places += [{"entry": entry, "key": key, "at": x} for key, x in at]
     for bucket, entries in by.items():
         entries.sort()
@@ -222,7 +238,18 @@ def _merge_bucket(table: pa.Table) -> pa.Table:
         n: pa.array(c, pa.int32()) for n, c in zip(("entry", "begin", "end"), columns[1:])}})
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _counted_strings(runs: DataFrame) -> DataFrame:
+    """(run, entry, begin, end) of the repeated strings around crowded anchors."""
+    strings = runs.where("bucket = -2").select(
+        "run", F.get("entry", F.lit(0)).alias("entry"), F.get("times", F.lit(0)).alias("times"), "gram",
+        F.col("begin").alias("from"), F.posexplode("strings").alias("at", "string"))
+    again = stored(strings.groupBy("gram", "string").agg(F.sum("times").alias("n")).where("n > 1").drop("n"), "repeats")
+    begin = F.col("from") + F.col("at")
+    return strings.join(again, ["gram", "string"], "left_semi").groupBy("run", "entry").agg(
+        F.min(begin).alias("begin"), (F.max(begin) + LENGTH).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """(key, spans) of the texts with repeated strings, from rows of key and text.
 
     ``key`` must be equal for equal texts only. Spans are byte positions, end excluded,
@@ -234,10 +261,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .where("n > 1").select("key", F.lit(0).alias("begin"), F.col("size").cast("int").alias("end")))
     # An anchor whose gram is seen once has no repeated string.
     grams = table.select(F.explode("anchors.gram").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    grams = stored(grams.where("n > 1").select("gram"), "repeats")
+    grams = stored(grams.where("n > 1").select("gram", (F.col("n") >= crowded).alias("crowded")), "repeats")
     likely = table.select("key", F.explode("anchors").alias("anchor")).select("key", "anchor", "anchor.gram")
-    likely = stored(likely.join(grams, "gram", "left_semi").groupBy("key")
-                    .agg(F.collect_set("anchor").alias("anchors")), "repeats")
+    likely = stored(likely.join(grams, "gram").groupBy("key")
+                    .agg(F.collect_set(F.struct("anchor.*", "crowded")).alias("anchors")), "repeats")
     entries = likely.agg(F.sum(F.size("anchors"))).first()[0] or 0
     buckets = math.ceil(entries / ENTRIES_A_BUCKET) or 1
 
@@ -255,7 +282,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 last, raw = key, text.as_py().encode()
                 for a in anchors.as_py():
                     at, first = a["at"], a["first"]
-                    one = (raw[at:a["last"] + LENGTH], raw[first:at], at - a["last"], a["gram"])
+                    one = (raw[at:a["last"] + LENGTH], raw[first:at], at - a["last"], a["gram"], a["crowded"])
                     size += 0 if one in held else len(one[0]) + len(one[1])
                     held[one].append((key, at))
                 if size >= RUN_BYTES:
@@ -264,10 +291,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         yield from written()
 
     runs = stored(docs.select("key", "text").join(likely, "key").mapInArrow(run, RUNS), "repeats")
-    found = runs.where("bucket >= 0").drop("places").groupBy("bucket").applyInArrow(
+    found = runs.where("bucket >= 0").drop("places", "gram", "begin", "strings").groupBy("bucket").applyInArrow(
         _merge_bucket, "run string, entry int, begin int, end int")
-    places = runs.where("bucket < 0").select("run", F.explode("places").alias("place")).select("run", "place.*")
-    spans = (places.join(stored(found, "repeats"), ["run", "entry"])
+    places = runs.where("bucket = -1").select("run", F.explode("places").alias("place")).select("run", "place.*")
+    spans = (places.join(stored(found.unionByName(_counted_strings(runs)), "repeats"), ["run", "entry"])
              .select("key", (F.col("at") + F.col("begin")).alias("begin"), (F.col("at") + F.col("end")).alias("end")))
     return stored(spans.unionByName(copies).groupBy("key")
                   .agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "repeats")
@@ -277,6 +304,7 @@ _RUNS = pa.schema([
     ("bucket", pa.int32()), ("run", pa.string()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())),
     ("before", pa.list_(pa.binary())), ("nearest", pa.list_(pa.int32())), ("times", pa.list_(pa.int32())),
     ("entry", pa.list_(pa.int32())),
+    ("gram", pa.int64()), ("begin", pa.int32()), ("strings", pa.list_(pa.int64())),
     ("places", pa.list_(pa.struct([("entry", pa.int32()), ("key", pa.binary()), ("at", pa.int32())])))])
 
 
@@ -306,7 +334,7 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [*rest, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", crowded: int = CROWDED) -> DataFrame:
     """Add ``kept_text``, each text without its repeated strings, with counts of bytes and pieces.
 
     All copies of a string go, also inside one text. ``kept_sha256`` is of the bytes left;
@@ -316,7 +344,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     names = [f"c{i}" for i in range(len(rest))]
     rows = docs.select(*rest, text).toDF(*names, "text").withColumn(
         "key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    spans = repeated_spans(rows)
+    spans = repeated_spans(rows, crowded)
     joined = rows.join(spans, "key", "left").select(*names, "text", "spans")
     added = ("n_bytes bigint", "n_removed bigint", "n_spans bigint", "kept_sha256 string", "kept_text string")
     kinds = ", ".join([*(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, docs.select(*rest).schema)), *added])

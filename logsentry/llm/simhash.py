@@ -12,12 +12,15 @@ segments of that chain are equal and the first five differ in one bit at most,
 which leaves two of the third to fifth equal as well. Each fingerprint is filed
 under the 24 keys of 32 bits that this allows. Pairs that share a key are held
 against the whole chain condition and then compared in full; keys shared by more
-fingerprints are compared at once, in blocks.
+fingerprints are compared at once, in blocks. Where too many share one, its other
+bits are parted in four: three differences leave one part equal, which makes four
+longer keys of fewer fingerprints each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from logsentry.sources.tables import read_table
 
 SEGMENTS = 8
 _CHAIN_PICKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4))
+CROWDED = 4096  # fingerprints under a key that are compared with each other at most
 
 
 def fingerprint_texts(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -122,44 +126,57 @@ def bucket_links(prints: np.ndarray, max_bits: int = 3, block: int = 512) -> lis
     return links
 
 
-def fingerprint_links(prints: DataFrame, column: str = "fingerprint") -> DataFrame:
-    """Links (a, b) between distinct fingerprints at three or fewer differing bits.
+def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pairs (a, b), those that pass the chain condition and then the full comparison."""
+    for batch in batches:
+        a, b = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
+        chained = np.flatnonzero(_within_ring(a ^ b, 3))
+        near = chained[np.bitwise_count(a[chained] ^ b[chained]) <= 3]
+        yield batch.take(pa.array(near))
 
-    The links connect exactly the fingerprints that all near pairs connect.
-    """
-    value = F.col(column)
-    segment = [F.shiftrightunsigned(value, 8 * s).bitwiseAND(F.lit(255)) for s in range(SEGMENTS)]
-    keys = []
-    for start in range(SEGMENTS):
-        for pick, chain in enumerate(_CHAIN_PICKS):
-            key = F.lit(start * len(_CHAIN_PICKS) + pick).cast("bigint")
-            for s in chain:
-                key = F.shiftleft(key, 8).bitwiseOR(segment[(start + s) % SEGMENTS])
-            keys.append(key)
-    buckets = (prints.select(value, F.explode(F.array(*keys)).alias("key"))
-               .groupBy("key").agg(F.collect_list(column).alias("prints"))
-               .where(F.size("prints") > 1).select("prints"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(0)
-            ends = column.offsets.to_numpy()
-            flat = column.values.to_numpy().view(np.uint64)
-            size = np.diff(ends)
-            # Buckets of two, by far the most, are compared all at once.
-            twos = ends[:-1][size == 2]
-            a, b = flat[twos], flat[twos + 1]
-            chained = _within_ring(a ^ b, 3)
-            a, b = a[chained], b[chained]
-            near = np.bitwise_count(a ^ b) <= 3
-            found = [(a[near], b[near])]
-            for at in np.flatnonzero(size > 2):
-                if pairs := bucket_links(np.sort(flat[ends[at]:ends[at + 1]])):
-                    found.append(tuple(np.array(pairs, np.uint64).T))
-            a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
+def _near_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for prints in batch.column(0):
+            links = np.array(bucket_links(np.sort(prints.values.to_numpy().view(np.uint64))), np.uint64)
+            a, b = links.reshape(-1, 2).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return buckets.mapInArrow(run, "a bigint, b bigint").distinct()
+
+def _longer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each (print, mask) four times, with a quarter of the bits outside the mask added to it."""
+    for batch in batches:
+        prints, masks = (batch.column(k).to_numpy() for k in range(2))
+        for mask in np.unique(masks):
+            own = prints[masks == mask]
+            for part in np.array_split([b for b in range(64) if not int(mask) >> b & 1], 4):
+                longer = np.uint64(int(mask) % (1 << 64) | sum(1 << int(b) for b in part)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), longer))], ["print", "mask"])
+
+
+def fingerprint_links(prints: DataFrame, column: str = "fingerprint", crowded: int = CROWDED) -> DataFrame:
+    """Links (a, b) between distinct fingerprints at three or fewer differing bits.
+
+    The links connect exactly the fingerprints that all near pairs connect. ``prints``
+    lists each fingerprint once.
+    """
+    masks = [sum(255 << 8 * ((start + s) % SEGMENTS) for s in chain) for start in range(SEGMENTS) for chain in _CHAIN_PICKS]
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    filed = prints.select(F.col(column).alias("print"), F.explode(F.array(*map(F.lit, signed)).cast("array<bigint>")).alias("mask"))
+    key, links = ["mask", "held"], []
+    while True:
+        keyed = filed.select("print", "mask", F.col("print").bitwiseAND(F.col("mask")).alias("held"))
+        shared = stored(keyed.groupBy(key).agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b"))
+                        .where("n > 1"), "simhash")
+        several = keyed.join(shared.where((F.col("n") > 2) & (F.col("n") <= crowded)).select(key), key, "left_semi")
+        links += [shared.where("n = 2").select("a", "b").mapInArrow(_near_pairs, "a bigint, b bigint"),
+                  several.groupBy(key).agg(F.collect_list("print").alias("prints")).select("prints")
+                  .mapInArrow(_near_in_buckets, "a bigint, b bigint")]
+        full = shared.where(F.col("n") > crowded).select(key)
+        if full.isEmpty():
+            return reduce(DataFrame.unionByName, links).distinct()
+        filed = stored(keyed.join(full, key, "left_semi").select("print", "mask")
+                       .mapInArrow(_longer_keys, "print bigint, mask bigint").distinct(), "simhash")
 
 
 def near_duplicate_groups(prints: DataFrame, member: str = "doc_id",

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from logsentry.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,6 +58,8 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, url: str = "url",
     fitting = (expressions.join(filed, "prefix")
                .where((F.col("digest") == F.col("rule_digest")) & F.startswith("path", "rule_path"))
                .groupBy("seen").agg(best.alias("best")))
+    # Stored, so that Spark shuffles it anew and can split a URL that many pages share.
+    fitting = stored(fitting, "urls")
     return (pages.join(fitting, pages[url] == fitting["seen"], "left")
             .select(*(pages[c] for c in pages.columns), url_host(pages[url]).alias("host"),
                     url_path(pages[url]).alias("path"), F.col("best.rule").alias("rule"),

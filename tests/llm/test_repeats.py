@@ -19,9 +19,9 @@ def expected(texts):
         yield len(r), len(r) - len(left), pieces, hashlib.sha256(left).hexdigest()
 
 
-def checked(spark, texts):
+def checked(spark, texts, **options):
     docs = spark.createDataFrame([(i, t, b"x") for i, t in enumerate(texts)], "doc_id long, text string, key binary")
-    made = repeats.remove_repeats(docs)
+    made = repeats.remove_repeats(docs, **options)
     assert made.columns[:2] == ["doc_id", "key"]
     got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in made.collect()}
     for i, wanted in enumerate(expected(texts)):
@@ -54,6 +54,8 @@ def test_planted_repeats(spark):
         texts.append(long_[:at] + fresh(3) + long_[at:])
     texts += [None, "", "a" * 399, "a" * 400, "b" * 900, "ab" * 700, texts[0], texts[0], passages[3], "c" * 400, fresh(400)]
     checked(spark, texts)
+    checked(spark, texts, crowded=3)
+    checked(spark, texts, crowded=30)
 
 
 def test_stored_documents(spark, sf001):

@@ -52,6 +52,19 @@ def test_dense_fingerprints_link_as_all_pairs(spark):
     assert {i: by[p] for i, p in rows} == groups(prints)
 
 
+def test_crowded_keys_lose_no_link(spark):
+    draw = random.Random(2)
+    prints = {i: draw.getrandbits(12) << 30 | draw.getrandbits(10) for i in range(400)}  # most keys are shared by all
+    distinct = [(p,) for p in set(prints.values())]
+    links = simhash.fingerprint_links(spark.createDataFrame(distinct, "fingerprint long"), crowded=50).collect()
+    assert all((a ^ b).bit_count() <= 3 for a, b in links)
+    linked = simhash.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    component = {r["node"]: r["component"] for r in linked}
+    label = groups(prints)
+    assert len({component.get(p, p) for p in prints.values()}) == len(set(label.values()))
+    assert len({(component.get(p, p), label[i]) for i, p in prints.items()}) == len(set(label.values()))
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(5, text, 1), (3, text.upper(), 1), (3, text.upper(), 1), (9, None, 1), (8, " ", 1), (None, "other words here", 1)]
