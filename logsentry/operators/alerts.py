@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logsentry.functions.periods import text_time_day_label, text_time_hour_label
+from logsentry.functions.periods import MICROS_PER_SECOND, text_time_day_label, text_time_hour_label, text_time_micros
 from logsentry.operators.messages import PARSED, of_topic, parsed_objects
 from logsentry.operators.rules import best_rule_per_url
 from logsentry.operators.joins import lookup
@@ -142,3 +142,56 @@ def alert_documents(alerts: DataFrame, keep_nulls: bool = False) -> DataFrame:
     """Each alert as one JSON document; null fields are left out unless ``keep_nulls``."""
     options = {"ignoreNullFields": "false" if keep_nulls else "true"}
     return alerts.select(F.to_json(F.struct(*ALERT_COLUMNS), options).alias("doc"))
+
+
+def timed_alert_counts(alerts: DataFrame) -> DataFrame:
+    """Alerts per source, second, target and type, for those with a source and a valid time."""
+    second = F.floor(text_time_micros(F.col("attack_time")) / MICROS_PER_SECOND)
+    return (alerts.select("src_ip", "attack_time", second.alias("second"), "dst_ip", "attack_type")
+            .where(F.col("src_ip").isNotNull() & F.col("second").isNotNull())
+            .groupBy("src_ip", "attack_time", "second", "dst_ip", "attack_type")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def incidents(counted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Runs of alerts of one source, none more than ``gap_seconds`` after the one before it.
+
+    ``counted`` comes from :func:`timed_alert_counts`. A busy source is cut into days: within
+    a day alerts are compared in order, and a table of one row per source and day carries the
+    last alert and the last beginning over to later days.
+    """
+    rows = counted.withColumn("day", F.floor(F.col("second") / 86_400))
+    in_day = Window.partitionBy("src_ip", "day").orderBy("second")
+    by_day = Window.partitionBy("src_ip").orderBy("day")
+    last = (rows.groupBy("src_ip", "day").agg(F.max("second").alias("last"))
+            .select("src_ip", "day", F.lag("last").over(by_day).alias("day_before")))
+    previous = F.coalesce(F.lag("second").over(in_day), F.col("day_before"))
+    marked = (rows.join(last, ["src_ip", "day"]).withColumn("previous", previous)
+              .withColumn("begins", F.when(F.col("previous").isNull() | (F.col("second") - F.col("previous") > gap_seconds),
+                                           F.col("second"))))
+    carried = (marked.groupBy("src_ip", "day").agg(F.max("begins").alias("begun"))
+               .select("src_ip", "day", F.max("begun").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")))
+    told = marked.withColumn("own", F.max("begins").over(in_day)).join(carried, ["src_ip", "day"])
+    return (told.groupBy("src_ip", F.coalesce("own", "carried").alias("incident"))
+            .agg(F.min("attack_time").alias("first_seen"), F.max("attack_time").alias("last_seen"),
+                 F.sum("n").alias("alerts"), F.count_distinct("dst_ip").alias("targets"),
+                 F.sort_array(F.collect_set("attack_type")).alias("attack_types"))
+            .drop("incident"))
+
+
+def enrich_alerts(alerts: DataFrame, assets: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Alerts with their target asset's data and whether their source is blocklisted.
+
+    ``assets`` has ip, asset_id, asset_name, department and score_level; of several assets
+    with one address the lowest asset_id counts. An alert's own asset fields give way only
+    where its asset_id is null or the placeholder '0'. ``blocked`` lists each ``blocked_ip`` once.
+    """
+    fields = ["asset_id", "asset_name", "department", "score_level"]
+    targets = (assets.where(F.col("ip").isNotNull()).groupBy(F.col("ip").alias("target_ip"))
+               .agg(F.min_by(F.struct(*fields), "asset_id").alias("target")))
+    found = lookup(lookup(alerts, targets, {"dst_ip": "target_ip"}, "left"), blocked, {"src_ip": "blocked_ip"}, "left")
+    open_ = F.col("target").isNotNull() & (F.col("asset_id").isNull() | (F.col("asset_id") == "0"))
+    filled = {c: F.when(open_, F.col("target")[c].cast("string")).otherwise(F.col(c)).alias(c)
+              for c in ("asset_id", "asset_name")}
+    return found.select(*(filled.get(c, F.col(c)) for c in ALERT_COLUMNS), "target.department", "target.score_level",
+                        F.col("blocked_ip").isNotNull().alias("source_blocklisted"))

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsentry.functions.periods import MICROS_PER_SECOND, text_time_micros
+from logsentry.functions.periods import MICROS_PER_HOUR, MICROS_PER_SECOND, text_time_hour_label, text_time_micros
 from logsentry.schemas import ALERT_COLUMNS, BURST_KEYS
 
 DEFAULT_THRESHOLD = 3
@@ -141,6 +141,7 @@ def bursts_by_collector(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD) -
 
 
 FAILURE_CODES = ["529", "537"]
+SUCCESS_CODE = "528"
 
 
 def failed_logins(logins: DataFrame, codes: Iterable[str] = FAILURE_CODES) -> DataFrame:
@@ -160,3 +161,61 @@ def failure_ratio_by_target(logins: DataFrame, codes: Iterable[str] = FAILURE_CO
 def result_frequency(logins: DataFrame) -> DataFrame:
     """Records per result code, null as its own code."""
     return logins.groupBy("loginresult").agg(F.count(F.lit(1)).alias("records"))
+
+
+def break_in_suspects(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                      window_seconds: int = 86_400) -> DataFrame:
+    """Successful logons whose source had failed ``threshold`` times or more shortly before.
+
+    One row per source, target and time of a success: ``failures`` is the number of failed
+    logons of the source, on any target, in the ``window_seconds`` before that time (the
+    same second left out), and ``last_failure`` the latest of them. Records without a valid
+    time or a source take no part.
+
+    Failures are counted per source and second first. Each counted second is placed in its
+    own ``window_seconds``-wide bucket and in the next one, so that no task needs a busy
+    source's whole history.
+    """
+    timed = (logins.select("srcip", "destip", "collecttime", "loginresult",
+                           F.floor(text_time_micros(F.col("collecttime")) / MICROS_PER_SECOND).alias("_sec"))
+             .where(F.col("_sec").isNotNull() & F.col("srcip").isNotNull()))
+    bucket = F.floor(F.col("_sec") / window_seconds)
+    failures = (failed_logins(timed).groupBy("srcip", "collecttime", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+                .select("srcip", F.lit(None).cast("string").alias("destip"), "collecttime", "_sec", "_n",
+                        F.explode(F.array(bucket, bucket + 1)).alias("_bucket")))
+    successes = (timed.where(F.col("loginresult") == SUCCESS_CODE)
+                 .select("srcip", "destip", "collecttime", "_sec").distinct()
+                 .select("*", F.lit(None).cast("bigint").alias("_n"), bucket.alias("_bucket")))
+    before = Window.partitionBy("srcip", "_bucket").orderBy("_sec").rangeBetween(-window_seconds, -1)
+    counted = failures.unionByName(successes).select(
+        "srcip", "destip", "collecttime", "_n", F.sum("_n").over(before).alias("failures"),
+        F.max(F.when(F.col("_n").isNotNull(), F.col("collecttime"))).over(before).alias("last_failure"))
+    return (counted.where(F.col("_n").isNull() & (F.col("failures") >= threshold))
+            .select("srcip", "destip", "collecttime", "failures", "last_failure"))
+
+
+def abnormal_hours(logins: DataFrame, baseline_hours: int = 168) -> DataFrame:
+    """Every target's logons per hour, held against its own ``baseline_hours`` hours before.
+
+    Hours without logons count 0 in the baseline. ``score`` is the distance from the
+    baseline's ``mean`` in standard deviations; it is null where all baseline hours are
+    equal. All three are null until the table covers a whole baseline.
+    """
+    hour = F.floor(text_time_micros(F.col("collecttime")) / MICROS_PER_HOUR)
+    counts = (logins.select("destip", text_time_hour_label(F.col("collecttime")).alias("time_hour"), hour.alias("_hour"))
+              .where(F.col("_hour").isNotNull())
+              .groupBy("destip", "time_hour", "_hour").agg(F.count(F.lit(1)).alias("logons")))
+    first = logins.agg(F.min(hour)).scalar()
+    # One row per target and hour by now. Sums are exact decimals, so equal hours deviate by exactly 0.
+    before = Window.partitionBy("destip").orderBy("_hour").rangeBetween(-baseline_hours, -1)
+    n, none = F.col("logons").cast("decimal(14,0)"), F.lit(0).cast("decimal(38,0)")
+    total = F.coalesce(F.sum(n).over(before).cast("decimal(18,0)"), none.cast("decimal(18,0)"))
+    squares = F.coalesce(F.sum(n * n).over(before).cast("decimal(33,0)"), none.cast("decimal(33,0)"))
+    sums = counts.select("*", total.alias("_total"), squares.alias("_squares"),
+                         (F.col("_hour") - baseline_hours >= first).alias("_covered"))
+    spread = (F.col("_squares") * baseline_hours - F.col("_total") * F.col("_total")).cast("double")
+    scored = sums.select(
+        "destip", "time_hour", "logons",
+        F.when(F.col("_covered"), F.col("_total").cast("double") / baseline_hours).alias("mean"),
+        F.when(F.col("_covered"), F.sqrt(spread) / baseline_hours).alias("deviation"))
+    return scored.withColumn("score", F.when(F.col("deviation") > 0, (F.col("logons") - F.col("mean")) / F.col("deviation")))

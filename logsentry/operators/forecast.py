@@ -109,3 +109,27 @@ def growth_rates(points: DataFrame, period: str, bucket: Column) -> DataFrame:
                     / F.col("prev_value").cast("double"))
     return with_prev.select("attack_type", period, F.col("prev_value").alias("prev_count"),
                             F.col("value").alias("real_count"), growth.alias("growth"))
+
+
+def forecast_history(points: DataFrame, period: str) -> DataFrame:
+    """The forecast that :func:`forecast` would have made after every point, with the value that came next.
+
+    A series has one row per period, so its whole history is small enough to sort in one task.
+    """
+    order = Window.partitionBy("attack_type").orderBy(period)
+    around = points.select("*", F.lag("value").over(order).alias("prev"), F.lead("value").over(order).alias("next_count"))
+    predicted = predict_next(F.col("value"), F.col("prev"))
+    return around.select(predicted.alias("id"), F.lit("0").alias("business_sys"), period, "attack_type",
+                         F.col("value").alias("real_count"), predicted.alias("predict_count"), "next_count")
+
+
+def forecast_errors(history: DataFrame) -> DataFrame:
+    """Per series: forecasts made and scored, and how far they and the latest value were off on average."""
+    scored = F.col("predict_count").isNotNull() & F.col("next_count").isNotNull()
+
+    def off(guess: str) -> Column:
+        return F.avg(F.when(scored, F.abs(F.col("next_count") - F.col(guess))))
+
+    return history.groupBy("attack_type").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.count(F.when(scored, 1)).alias("scored"),
+        off("predict_count").alias("mean_error"), off("real_count").alias("repeat_error"))

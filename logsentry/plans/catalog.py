@@ -13,7 +13,7 @@ _MODULES: dict[str, list[str]] = {
         "login_bursts_by_collector", "login_bursts_sliding", "distinct_alerts", "preview_first_alerts",
         "top_attack_sources_daily", "brute_force_targets_summary", "failed_logins",
         "failed_login_ratio_by_target", "login_result_frequency", "approx_distinct_sources_hourly",
-        "source_sketches_daily",
+        "source_sketches_daily", "break_in_suspects", "abnormal_logon_hours",
     ],
     "logsentry.plans.messages": [
         "parse_login_messages", "quarantine_bad_messages", "dedupe_redeliveries",
@@ -22,7 +22,7 @@ _MODULES: dict[str, list[str]] = {
     ],
     "logsentry.plans.alerts": [
         "net_alerts_normalize", "url_alerts", "alert_union", "alert_counts_by_type_hourly",
-        "alerts_by_country_hourly", "attack_flows",
+        "alerts_by_country_hourly", "attack_flows", "attack_incidents", "attack_list_enriched",
     ],
     "logsentry.plans.web": [
         "url_classify", "url_attack_counts_hourly", "url_label_conflicts", "calendar_parts",
@@ -40,10 +40,11 @@ _MODULES: dict[str, list[str]] = {
     "logsentry.plans.counters": [
         "period_labels", "attack_counts_hourly", "attack_counts_daily",
         "dense_hourly_label_counts", "attack_counter_upsert", "counters_to_forecast",
+        "counter_store_compaction",
     ],
     "logsentry.plans.forecasts": [
         "forecast_hourly", "forecast_daily", "growth_rates", "series_latest_points",
-        "read_metric_series",
+        "read_metric_series", "forecast_track_record",
     ],
     "logsentry.plans.text": ["scan_text_lines", "split_tokens", "word_count"],
     "logsentry.plans.exports": [

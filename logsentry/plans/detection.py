@@ -104,3 +104,13 @@ def source_sketches_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     logins = _logins(spark, base_dir).select("srcip", "recv_time")
     return merge_to_days(hourly_sketches(logins, "srcip", "recv_time")) \
         .withColumnRenamed("estimate", "sources")
+
+
+def break_in_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful logons from sources that had failed three times or more in the day before."""
+    return bursts.break_in_suspects(_logins(spark, base_dir))
+
+
+def abnormal_logon_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each target's hourly logons depart from its own seven days before."""
+    return bursts.abnormal_hours(_logins(spark, base_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsentry.operators import forecast as ops
 from logsentry.session import new_run_dir
-from logsentry.sinks.tables import append_and_read
+from logsentry.sinks.tables import append_and_read, append_parquet
 from logsentry.sources.tables import read_table
 
 FORECAST_HOURLY = ["id", "business_sys", "time_hour", "attack_type", "real_count", "predict_count"]
@@ -49,3 +49,13 @@ def read_metric_series(spark: SparkSession, base_dir: str,
     """The time column and one named metric of the hourly table, as stored."""
     return read_table(spark, base_dir, "hourly_metrics") \
         .select("time_hour", F.col(metric).alias("value"))
+
+
+def forecast_track_record(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """How far every past hourly forecast was off, per metric.
+
+    The forecasts are appended to the Parquet table at ``table``, by default a new one.
+    """
+    history = ops.forecast_history(_hourly_points(spark, base_dir), "time_hour")
+    append_parquet(history.select(*FORECAST_HOURLY), table or f"{new_run_dir(spark, 'forecast_track_record')}/forecasts")
+    return ops.forecast_errors(history)

@@ -45,3 +45,21 @@ class CounterStore:
         """Current counters: the sum of the latest delta of every batch, per key."""
         return (read_batches(self.spark, self.path)
                 .groupBy(self.key).agg(F.sum(self.value).cast("bigint").alias(self.value)))
+
+
+BATCH = ["query_id", "batch_id"]
+
+
+def fold_deltas(counters: DataFrame, applied: DataFrame, deltas: DataFrame, key: str,
+                value: str) -> tuple[DataFrame, DataFrame]:
+    """Add ``deltas`` (query_id, batch_id, key, value) to ``counters`` (key, value).
+
+    Returns the new counters and the new list of applied batches. Deltas of batches that
+    ``applied`` lists add nothing, and copies within a batch count once, so folding again
+    or in several rounds gives the same counters.
+    """
+    fresh = deltas.join(applied.select(*BATCH), BATCH, "left_anti")
+    once = fresh.groupBy(*BATCH, key).agg(F.max(value).alias(value))
+    summed = (counters.select(key, F.col(value).cast("bigint").alias(value)).unionByName(once.select(key, value))
+              .groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).alias(value)))
+    return summed, applied.select(*BATCH).unionByName(deltas.select(*BATCH)).distinct()
