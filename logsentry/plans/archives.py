@@ -10,11 +10,14 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsentry.session import new_run_dir
+from logsentry.sinks.archive import HOUR_PARTITIONS, compact_partitions
 from logsentry.sinks.sql import append_sql_table
 from logsentry.sources.archive import read_archive_hour
 from logsentry.sources.files import read_csv_text
+from logsentry.streaming.batches import read_batches
 
 DEFAULT_HOUR = dt.datetime(2024, 3, 15, 13)
 
@@ -45,3 +48,18 @@ def export_archive_to_sql(spark: SparkSession, archive_path: str, table: str = "
 def scan_csv_findings(spark: SparkSession, csv_path: str) -> DataFrame:
     """Suspicious-connection findings from a CSV file with a header, all columns as text."""
     return read_csv_text(spark, csv_path, multiline=True)
+
+
+def compact_topic_archive(spark: SparkSession, archive_path: str, compacted_path: str | None = None) -> DataFrame:
+    """Merge the small files that stream batches left per topic and hour; returns what each partition now holds.
+
+    The compacted archive is a plain ``topic/year/month/day/hour`` layout in a new folder, so
+    the old files stay readable whatever happens, and readers move on once this returns.
+    """
+    keys = ["topic", *HOUR_PARTITIONS]
+    path = compacted_path or f"{new_run_dir(spark, 'compacted_archive')}/messages"
+    compact_partitions(read_batches(spark, archive_path).drop("batch_id"), path, keys)
+    return (spark.read.parquet(path).select(*keys, "value", "_metadata.file_path").groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+                 F.count_distinct("file_path").cast("int").alias("files")))
