@@ -1,9 +1,10 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-A sparse logistic regression over the word pairs that notices are made of gives each paragraph a probability for every licence family and for none. It is
-fitted on templates set between words of the corpus. A notice whose family stays below the calibrated
-probability is of an unknown licence. Comparison with the family's templates then
-confirms what was predicted.
+A sparse logistic regression over words and word pairs gives each paragraph a
+probability for every licence family, for other licences and for none. It is fitted on
+notices set between words of the corpus. Rights statements, notices of licences without a
+family here, and those whose family stays below the calibrated probability are of an
+unknown licence. Comparison with the family's templates then confirms what was predicted.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logsentry.llm.storage import stored
@@ -31,7 +32,25 @@ TEMPLATES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
-FAMILIES = ["none", *TEMPLATES]
+# Wordings of licences and rights statements that belong to none of these families.
+OTHERS = ["All rights reserved", "Copyright (c) 2019 The Authors. All rights reserved", "Copyright 2021 by the contributors",
+          "Some rights reserved", "No part of this publication may be reproduced without prior written permission of the publisher",
+          "Licensed under the Eclipse Public License, Version 2.0", "Licensed under the European Union Public Licence",
+          "Distributed under the Boost Software License, Version 1.0", "Released under the Artistic License 2.0",
+          "This program is made available under the terms of the Common Development and Distribution License",
+          "Permission to use, copy, modify, and distribute this software for any purpose is hereby granted",
+          "This is free and unencumbered software released into the public domain",
+          "This software is provided as-is, without any express or implied warranty",
+          "Use of this software is governed by the license agreement", "This file is subject to the license terms in the LICENSE file",
+          "Unauthorized copying of this file is strictly prohibited, proprietary and confidential",
+          "This dataset is made available under the Open Database License", "This font is licensed under the SIL Open Font License"]
+# Everyday uses of the words that notices are made of.
+ORDINARY = ["She renewed her driving licence last week", "The bar lost its license to sell alcohol", "He left without permission",
+            "They asked the owner for permission to use the garden", "The front seats are reserved for members",
+            "The court heard a copyright case", "People march for equal rights", "The new version was released in May",
+            "The software is free and easy to use", "We work under the terms we agreed on", "The public library is open to all"]
+FAMILIES = ["none", *TEMPLATES, "unknown"]
+VOCABULARY = 1 << 14   # words and word pairs that training weighs at most, the most frequent first
 SAMPLE = 20_000        # paragraphs of the corpus that training uses at most
 CONFIRMED_SHARE = 0.8  # of a template's five-word shingles
 WORDS_A_SHINGLE = 5
@@ -50,16 +69,16 @@ def paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Classifier:
-    """Weights of each word pair and of none at all, by family; and the calibrated probability."""
+    """Weights of each word and word pair that counts and of none at all, by family; and the calibrated probability."""
 
     weights: dict[str, list[float]]
     intercepts: list[float]
     least: float = 0.5
 
-    def margins(self, pairs: Column) -> Column:
-        """The regression's sum for each of ``FAMILIES`` given the word pairs of a paragraph."""
+    def margins(self, terms: Column) -> Column:
+        """The regression's sum for each of ``FAMILIES`` given the words and word pairs of a paragraph."""
         weights = F.create_map(*(x for t, w in self.weights.items() for x in (F.lit(t), F.lit(w))))
-        known = F.array_intersect(pairs, F.lit(list(self.weights)))
+        known = F.array_intersect(terms, F.lit(list(self.weights)))
         return F.aggregate(known, F.lit(self.intercepts), lambda total, t: F.zip_with(
             total, F.element_at(weights, t), lambda a, b: a + b))
 
@@ -70,11 +89,11 @@ def _chances(margins: str) -> Column:
         margins, F.lit(0.0), lambda total, other: total + F.exp(other)))
 
 
-def _pairs(said: Column) -> Column:
-    """Each two adjacent words."""
+def _terms(said: Column) -> Column:
+    """Each word, and each two adjacent words."""
     pairs = F.when(F.size(said) > 1, F.transform(
         F.sequence(F.lit(0), F.size(said) - 2), lambda i: F.concat_ws(" ", F.get(said, i), F.get(said, i + 1))))
-    return F.coalesce(pairs, F.array().cast("array<string>"))
+    return F.concat(said, F.coalesce(pairs, F.array().cast("array<string>")))
 
 
 def _once(value: Column, name: str) -> Column:
@@ -86,15 +105,16 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Classifi
     """The classifier, with the probability from which a family counts as recognised.
 
     Half of the ``sample`` paragraphs stand for no licence, unless they speak of one; in the
-    others a template stands between the first words. A fifth is held out: nineteen in twenty of
-    its notices reach the calibrated probability.
+    others a notice stands between the first words. A fifth is held out: nineteen in twenty of
+    each family's notices there reach the calibrated probability.
     """
     lines = paragraphs(docs.select(text), text).limit(sample).select(F.slice(words(F.col("line")), 1, 40).alias("said"))
-    lines = lines.where(~F.exists("said", lambda w: w.rlike("licen[sc]|permission|copyright")))
+    lines = lines.where(~F.exists("said", lambda w: w.rlike("licen[sc]|permi(ssion|tted)|copyright|^rights$|reserved|redistribut")))
+    wordings = {"none": ORDINARY, **TEMPLATES, "unknown": OTHERS}
     notices = F.array(*(F.struct(F.lit(FAMILIES.index(f)).alias("label"), words(F.lit(t)).alias("words"))
-                        for f, ts in TEMPLATES.items() for t in ts))
+                        for f, ts in wordings.items() for t in ts))
     draw = F.pmod(F.xxhash64("said"), F.lit(1 << 30)).cast("int")
-    notice = F.get(notices, F.floor(draw / 8).cast("int") % sum(map(len, TEMPLATES.values())))
+    notice = F.get(notices, F.floor(draw / 8).cast("int") % sum(map(len, wordings.values())))
     around = (F.floor(draw / 1024) % 8).cast("int")
     rows = lines.select(draw.alias("draw"), "said", notice.alias("notice"), around.alias("around"))
     rows = stored(rows.select("draw", F.when(F.col("draw") % 2 == 0, 0).otherwise(F.col("notice.label")).alias("label"), F.when(
@@ -104,15 +124,18 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Classifi
                      .select("draw", "n.label", F.col("n.words").alias("said")))
         .unionByName(docs.sparkSession.range(1).select(
             F.lit(0).alias("draw"), F.lit(0).alias("label"), F.array().cast("array<string>").alias("said"))), "licenses")
-    terms = [r[0] for r in docs.sparkSession.range(1).select(F.explode(notices).alias("n"))
-             .select(F.explode(_pairs(F.col("n.words")))).distinct().orderBy("col").collect()]
-    rows = rows.withColumn("pairs", _pairs(F.col("said")))
-    features = CountVectorizerModel.from_vocabulary(terms, "pairs", "features").setBinary(True).transform(rows)
+    rows = rows.withColumn("terms", _terms(F.col("said")))
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, binary=True).fit(rows)
     held_out = F.floor(F.col("draw") / 2) % 5 == 4
-    model = LogisticRegression(regParam=1e-4, maxIter=40, family="multinomial").fit(features.where(~held_out))
-    made = Classifier({t: w.tolist() for t, w in zip(terms, model.coefficientMatrix.toArray().T)}, model.interceptVector.toArray().tolist())
-    tested = rows.where(held_out & (F.col("label") > 0)).select("label", _once(made.margins(F.col("pairs")), "margins"))
-    least = tested.agg(F.percentile(F.get(_chances("margins"), F.col("label")), 0.05)).first()[0]
+    model = LogisticRegression(regParam=1e-3, elasticNetParam=0.5, maxIter=40, family="multinomial", standardization=False).fit(
+        vocabulary.transform(rows.where(~held_out)))
+    # Most terms weigh nothing, and scoring can do without them.
+    weights, terms = model.coefficientMatrix.toArray().T, vocabulary.vocabulary
+    made = Classifier({terms[i]: weights[i].tolist() for i in weights.any(axis=1).nonzero()[0]},
+                      model.interceptVector.toArray().tolist())
+    tested = rows.where(held_out & F.col("label").between(1, len(TEMPLATES))).select("label", _once(made.margins(F.col("terms")), "margins"))
+    reached = tested.groupBy("label").agg(F.percentile(F.get(_chances("margins"), F.col("label")), 0.05).alias("least"))
+    least = reached.agg(F.min("least")).first()[0]
     made.least = min(max(least or 0.5, 0.5), 0.95)
     return made
 
@@ -129,7 +152,7 @@ def find_licenses(docs: DataFrame, classifier: Classifier, text: str = "text") -
     empty texts have no paragraphs. ``docs`` may have any columns but those added here.
     """
     said = paragraphs(docs, text).select("*", _once(words(F.col("line")), "said"))
-    margins = said.select("*", _once(classifier.margins(_pairs(F.col("said"))), "margins"))
+    margins = said.select("*", _once(classifier.margins(_terms(F.col("said"))), "margins"))
     chances = margins.select("*", _once(_chances("margins"), "chances"))
     likeliest = F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))
     found = (chances.where(F.get("chances", F.lit(0)) < 0.5).withColumn("probability", likeliest)
@@ -140,7 +163,7 @@ def find_licenses(docs: DataFrame, classifier: Classifier, text: str = "text") -
     wanted = F.create_map(*(x for f, ts in wanted.items() for x in (F.lit(f), F.array(*map(F.lit, ts)))))
     # A step of its own, so that what is compared is computed once.
     compared = found.withColumn("own", _shingles(F.col("said"))).withColumn("wanted", F.element_at(wanted, F.col("guess")))
-    confirmed = F.exists("wanted", lambda w: F.size(F.array_intersect(w, F.col("own"))) >= CONFIRMED_SHARE * F.size(w))
+    confirmed = F.coalesce(F.exists("wanted", lambda w: F.size(F.array_intersect(w, F.col("own"))) >= CONFIRMED_SHARE * F.size(w)), F.lit(False))
     return compared.select(*(c for c in docs.columns if c != text), "paragraph", F.col("line").alias("notice"),
                         F.when(F.col("probability") >= classifier.least, F.col("guess")).otherwise("unknown").alias("family"),
                         "probability", confirmed.alias("confirmed"))

@@ -8,13 +8,17 @@ def test_notices_are_told_apart(spark, sf01):
     said = {1: ("The tool is nice.\nReleased under the MIT License.", "mit", True),
             2: ("Licensed under CC BY-NC 4.0.", "creative-commons", True),
             3: ("x\n\nThis work is licensed under the GNU General Public License, version 3.", "gpl", True),
-            4: ("Licensed under the Apache License, Version 2.0. Thanks!", "apache", True)}
-    rows = [(i, t, "n") for i, (t, *_) in said.items()] + [(5, None, "n"), (6, " \n", "n"), (7, "We went home under the trees.", "n")]
+            4: ("Licensed under the Apache License, Version 2.0. Thanks!", "apache", True),
+            8: ("All rights reserved.", "unknown", False),
+            9: ("Distributed under the Mulan Permissive Software License.", "unknown", False)}
+    rows = [(i, t, "n") for i, (t, *_) in said.items()] + [(5, None, "n"), (6, " \n", "n"), (7, "We went home under the trees.", "n"),
+                                                                   (10, "He got his fishing license on Monday.", "n")]
     made = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string, note string"), model)
     assert {r["doc_id"]: (r["family"], r["confirmed"]) for r in made.collect()} == {i: s[1:] for i, s in said.items()}
     found = {(r["doc_id"], r["notice"]) for r in licenses.find_licenses(docs, model).collect()}
     there = {(r["doc_id"], line) for r in docs.collect() for line in (r["text"] or "").split("\n")
-             if "Licensed under" in line or "MIT License" in line or "General Public" in line}
+             if "Licensed under" in line or "MIT License" in line or "General Public" in line
+             or "All rights reserved" in line}
     assert there <= found and len(found) <= 1.02 * len(there) + 2
 
 
