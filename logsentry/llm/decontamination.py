@@ -164,9 +164,9 @@ def find_phrases(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     lower-cased. ``hit_spans`` are word positions (end excluded) covered by phrases,
     merged; ``hit_items`` the ids, as strings, of the items they come from. Items go
     to the tasks in blocks of about ``block_bytes``, each searched in all documents.
-    Null texts have no words, null ids are passed over.
+    Null texts have no words. Items without an id are searched too, but ``hit_items`` can't name them.
     """
-    items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna().distinct()
+    items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna(subset="text").distinct()
     whole = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(whole / block_bytes) or 1
     names = docs.columns
@@ -204,7 +204,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
         docs = docs.mapInArrow(run, docs.schema)
     spans = F.col("hit_spans") if blocks == 1 else merged_spans(F.col("hit_spans"))
     return docs.select(*(n for n in names if keep_text or n != text), "n_words", spans.alias("hit_spans"),
-                       F.array_distinct("hit_items").alias("hit_items"))
+                       F.array_compact(F.array_distinct("hit_items")).alias("hit_items"))
 
 
 def _joined(a: pa.Array, b: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ def expected(text, items, window=13):
         for i in range(len(own) - k + 1):
             if tuple(own[i:i + k]) in wanted:
                 hit |= set(range(i, i + k))
-                found.add(str(item))
+                found |= {str(item)} - {"None"}
     ids = ",".join(sorted(found))
     return (len(own), len(hit), len(found), hashlib.sha256(ids.encode()).hexdigest(),
             bool(hit) and 20 * len(hit) >= len(own))
@@ -41,8 +41,8 @@ def test_index_finds_every_place():
 def test_hits_equal_plain_search(spark, sf001):
     draw = random.Random(4)
     items = [(r["item_id"], r["text"]) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()]
-    items = items[:40] + [(900, "Short one"), (901, "short ONE"), (902, ""), (903, None), (904, "a b a b a b a b a b a b a b a"), (905, "é")]
-    texts = [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()] + [None, "", "one", "a short-one", "é É", "a b " * 30]
+    items = items[:40] + [(900, "Short one"), (901, "short ONE"), (902, ""), (903, None), (904, "a b a b a b a b a b a b a b a"), (905, "é"), (None, "item without id")]
+    texts = [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()] + [None, "", "one", "a short-one", "é É", "a b " * 30, "an item without id"]
     texts += [" ".join(draw.choices([*(t or "" for _, t in items), "filler words"], k=3)) for _ in range(30)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, id int")
     bench = spark.createDataFrame([*items, items[0]], "item_id long, text string")
