@@ -27,7 +27,7 @@ STATES = 8
 # Words above these shares of all tokens: there can't be more of them than the inverse.
 OWN_SYMBOL, KNOWN_COUNT = 1 / 2**15, 1 / 2**21
 ENDINGS = 2048          # symbols for the other words, by their last letters
-PASSES = (8, 8, 8, 8, 4, 4, 1, 1)  # each pass learns from one in so many texts, the last from all
+PASSES = 8              # each learns from all texts
 TRAINED_TOKENS = 512    # words of a text that are one sequence in training
 BATCH_TOKENS = 1 << 20
 UNSEEN = 1.0            # added to each count within an ending
@@ -236,11 +236,9 @@ def _summed(found: DataFrame, states: int, size: int) -> np.ndarray:
 
 
 def train(encoded: DataFrame, size: int, states: int = STATES) -> HiddenMarkovModel:
-    """Baum-Welch over ``encoded`` (symbols, slice), for ``size`` symbols.
+    """Baum-Welch over all of ``encoded`` (symbols), for ``size`` symbols.
 
-    The first pass takes each sequence's most frequent symbol as a hint of its state;
-    early passes learn from a fixed share of the texts each, another each time, and
-    the last ones from all.
+    The first pass takes each sequence's most frequent symbol as a hint of its state.
     """
     schema = "line int, " + ", ".join(f"s{k} double" for k in range(states))
 
@@ -262,9 +260,8 @@ def train(encoded: DataFrame, size: int, states: int = STATES) -> HiddenMarkovMo
         emissions = np.bincount(np.repeat(state, np.diff(first)) * size + symbols, minlength=states * size)
         return np.bincount(state, minlength=states), np.eye(states) * len(symbols), emissions.reshape(states, size)
 
-    model, share = None, 1
-    for turn, one_in in enumerate(PASSES):
-        texts = encoded.where(F.pmod("slice", F.lit(one_in)) == turn % one_in).select("symbols")
+    model, texts = None, encoded.select("symbols")
+    for _ in range(PASSES):
         if model is None:
             expect = hint
         else:
@@ -292,9 +289,9 @@ def score_texts(docs: DataFrame, learned: str, text: str = "text") -> DataFrame:
     counts = stored(count_words(docs.where(learned), text), "language_model")
     vocabulary = Vocabulary(counts)
     rows = encode_texts(docs.withColumn("row", F.monotonically_increasing_id()), vocabulary, text)
-    rows = stored(rows.withColumn("slice", F.xxhash64("row")), "language_model")
+    rows = stored(rows, "language_model")
     model = spark.sparkContext.broadcast(train(rows.where(learned), vocabulary.size))
-    kept = [c for c in rows.columns if c not in ("symbols", "slice", "rare")]
+    kept = [c for c in rows.columns if c not in ("symbols", "rare")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held, symbols, first in _sequences(batches, None):

@@ -60,6 +60,20 @@ def test_scores_of_the_corpus(spark, sf01, monkeypatch):
     assert all(r["score"] < 0 for r in rows)
 
 
+def test_every_pass_learns_from_all_texts(spark, monkeypatch):
+    summed, begun = lm._summed, []
+
+    def watched(*given):
+        total = summed(*given)
+        begun.append(total[-1].sum())  # each text starts once
+        return total
+
+    monkeypatch.setattr(lm, "_summed", watched)
+    docs = spark.createDataFrame([(i, f"a b {i}") for i in range(40)], "doc_id long, text string")
+    lm.score_texts(docs, "doc_id >= 0").collect()
+    assert begun == pytest.approx([40] * lm.PASSES)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, True), (None, "", True), (2, "a b a", True), (2, "a b a", False), (3, "z " * 3000, False)],
                                  "doc_id long, text string, learned boolean")
