@@ -29,7 +29,7 @@ WIDTH = 32            # length of a word vector
 NONZERO = 4           # entries of an index vector that are 1 or -1
 REACH = 2             # neighbours on each side
 INPUTS = 2 * WIDTH + 2
-TRAINING_DOCS = 20_000  # labelled documents to learn from, the first by a hash of their id
+TRAINING_DOCS = 20_000  # about so many labelled documents are learned from, chosen by a hash of their id
 HIDDEN = 32
 GOOD = 0.7
 
@@ -201,8 +201,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
                   usable: Column | None = None) -> DataFrame:
     """(doc_id, score): how likely each document is to be labelled 1, from its text alone.
 
-    The word vectors come from all texts. The network learns from up to ``training_docs``
-    documents that have a ``quality`` of 0 or 1 in ``labels``, are chosen by a hash of their id
+    The word vectors come from all texts. The network learns from about ``training_docs``
+    documents at most, which have a ``quality`` of 0 or 1 in ``labels``, are chosen by a hash of their id
     and fulfil ``usable``, a condition on the column ``doc_id``.
 
     Null texts count as empty, and texts without words get a score like any other. A repeated
@@ -225,8 +225,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     taught = (labels.select(F.col(doc_id).alias("doc_id"), F.col(quality).alias("quality"))
               .where(F.col("quality").isin(0, 1) & (F.lit(True) if usable is None else usable))
               .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    sample = (features.join(taught, "doc_id").groupBy("doc_id").agg(F.min(F.struct("pooled", "quality")).alias("row"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).select("row.*").toArrow())
+    one_in = max(1.0, taught.count() / training_docs)
+    chosen = taught.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * one_in < 1 << 40)
+    sample = (features.join(chosen, "doc_id").groupBy("doc_id").agg(F.min(F.struct("pooled", "quality")).alias("row"))
+              .orderBy("doc_id").select("row.*").toArrow())
     x = np.frombuffer(b"".join(sample["pooled"].to_pylist()), np.float32).reshape(-1, INPUTS)
     network = train_network(x, sample["quality"].to_numpy())
 
