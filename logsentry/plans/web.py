@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsentry.operators import requests as ops
 from logsentry.operators.rules import classify_urls, label_conflicts
+from logsentry.operators.url_model import labelled_urls, predict_labels, train_url_model
+from logsentry.session import new_run_dir
+from logsentry.sinks.tables import append_and_read
 from logsentry.sources.tables import read_table
 
 
@@ -36,3 +39,17 @@ def calendar_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_bytes_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per method: byte totals and counts."""
     return ops.bytes_totals(read_table(spark, base_dir, "web_requests"))
+
+
+def url_attack_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every distinct URL with its known label and the one that a model of all other URLs gives it.
+
+    The model of all URLs is saved at ``model_path``, by default in a new folder; read back, it
+    labels new requests through ``predict_labels``.
+    """
+    run = new_run_dir(spark, "url_attack_model")
+    labelled = append_and_read(spark, labelled_urls(read_table(spark, base_dir, "url_rules"),
+                                                    read_table(spark, base_dir, "web_requests")), f"{run}/urls")
+    path = model_path or f"{run}/model"
+    train_url_model(labelled).write.mode("errorifexists").parquet(path)
+    return predict_labels(labelled, spark.read.parquet(path), known="label")
