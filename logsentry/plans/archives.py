@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from logsentry.sinks.archive import HOUR_PARTITIONS, compact_partitions
 from logsentry.sinks.sql import append_sql_table
 from logsentry.sources.archive import read_archive_hour
 from logsentry.sources.files import read_csv_text
-from logsentry.streaming.batches import read_batches
+from logsentry.streaming.batches import BATCH, replace_batches, stored_parts
 
 DEFAULT_HOUR = dt.datetime(2024, 3, 15, 13)
 
@@ -29,13 +30,12 @@ def login_archive_hour(spark: SparkSession, archive_path: str,
 
 
 def export_archive_to_sql(spark: SparkSession, archive_path: str, table: str = "login_archive",
-                          url: str | None = None, atomic: bool = True) -> DataFrame:
+                          url: str | None = None, atomic: bool = False) -> DataFrame:
     """Copy an archived logon table into a SQL table unchanged; returns the table.
 
-    With ``url`` the table is in that JDBC store, written in one transaction
-    so a failure leaves nothing behind; that also means one connection, so a
-    very large archive is better loaded with ``atomic=False`` into a staging
-    table that the store then publishes. Without ``url`` it is a session
+    With ``url`` the table is in that JDBC store and written in parallel; name a staging table
+    there, from which the store takes the rows in one statement once all have arrived. A small
+    archive can go into its table at once with ``atomic``, in a single transaction. Without ``url`` it is a session
     catalog table under this run's folder, whose files appear only when the
     whole write commits.
     """
@@ -50,16 +50,22 @@ def scan_csv_findings(spark: SparkSession, csv_path: str) -> DataFrame:
     return read_csv_text(spark, csv_path, multiline=True)
 
 
-def compact_topic_archive(spark: SparkSession, archive_path: str, compacted_path: str | None = None) -> DataFrame:
+def compact_topic_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Merge the small files that stream batches left per topic and hour; returns what each partition now holds.
 
-    The compacted archive is a plain ``topic/year/month/day/hour`` layout in a new folder, so
-    the old files stay readable whatever happens, and readers move on once this returns.
+    ``archive_path`` is a batch store partitioned by topic and hour. The large files take the place
+    of the small ones at once, after the row counts were compared; until then, and after any
+    failure, readers see the old files. Batches that arrive later are merged by the next run.
     """
     keys = ["topic", *HOUR_PARTITIONS]
-    path = compacted_path or f"{new_run_dir(spark, 'compacted_archive')}/messages"
-    compact_partitions(read_batches(spark, archive_path).drop("batch_id"), path, keys)
-    return (spark.read.parquet(path).select(*keys, "value", "_metadata.file_path").groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-                 F.count_distinct("file_path").cast("int").alias("files")))
+
+    def write(parts: list[DataFrame], folder: str) -> None:
+        columns = [c for c in parts[0].columns if c not in BATCH]
+        compact_partitions([p.select(*columns) for p in parts], folder, keys)
+
+    replace_batches(spark, archive_path, write)
+    return reduce(DataFrame.unionByName, [
+        p.select(*keys, "value", "_metadata.file_path") for p in stored_parts(spark, archive_path)]).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+            F.count_distinct("file_path").cast("int").alias("files"))

@@ -23,7 +23,8 @@ def blocklist_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blocklist_hits_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blocklisted connection hits per asset department."""
-    return ops.hits_by_department(blocklist_join(spark, base_dir))
+    connections = read_table(spark, base_dir, "connections").select("id", "dst_ip", "asset_department")
+    return ops.hits_by_department(ops.join_blocklist(connections, _blocklist(spark, base_dir), "dst_ip"))
 
 
 def connections_not_blocklisted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,5 +69,5 @@ def blocklist_hit_rows(records: DataFrame) -> DataFrame:
 
 def blocklist_hits_by_source_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blocklisted connection hits per blocklist source, each connection once per source."""
-    return ops.hits_by_list_source(read_table(spark, base_dir, "connections"),
+    return ops.hits_by_list_source(read_table(spark, base_dir, "connections").select("id", "dst_ip"),
                                    _blocklist(spark, base_dir), "dst_ip")

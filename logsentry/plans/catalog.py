@@ -26,7 +26,7 @@ _MODULES: dict[str, list[str]] = {
     ],
     "logsentry.plans.web": [
         "url_classify", "url_attack_counts_hourly", "url_label_conflicts", "calendar_parts",
-        "request_bytes_totals",
+        "request_bytes_totals", "url_attack_model",
     ],
     "logsentry.plans.blocklist": [
         "blocklist_join", "blocklist_hits_by_department", "connections_not_blocklisted",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsentry.operators import counters as ops
 from logsentry.operators.forecast import forecast, metric_points
 from logsentry.session import new_run_dir
-from logsentry.sinks.counters import CounterStore, fold_deltas
+from logsentry.sinks.counters import INITIAL_BATCH, CounterStore
 from logsentry.sinks.tables import append_and_read
 from logsentry.sources.tables import read_table
 
@@ -78,16 +78,15 @@ def counters_to_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def counter_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold the per-batch deltas into the hourly counters; returns counters and applied batches.
 
-    The snapshot is a new folder that holds both, so readers move on to it with every delta
-    folded, and a batch replayed later is known and adds nothing. Earlier files stay until
-    whoever runs the store retires them.
+    The counter store then reads from the snapshot, and a folded batch that is applied again
+    adds nothing.
     """
-    deltas = read_table(spark, base_dir, "counter_deltas")
-    stored = ops.stored_counters(read_table(spark, base_dir, "hourly_metrics"), "time_hour")
-    counters, applied = fold_deltas(stored, deltas.select("query_id", "batch_id").limit(0), deltas, "time_hour", ops.ATTACK_LABEL)
-    snapshot = new_run_dir(spark, "counter_snapshots")
-    counters = append_and_read(spark, counters, f"{snapshot}/counters")
-    applied = append_and_read(spark, applied, f"{snapshot}/applied_batches")
-    rows = counters.select(F.lit("counter").alias("kind"), "time_hour", ops.ATTACK_LABEL).unionByName(
-        applied.select(F.lit("batch").alias("kind"), "query_id", "batch_id"), allowMissingColumns=True)
+    store = CounterStore(spark, f"{new_run_dir(spark, 'counter_store')}/hourly", "time_hour", ops.ATTACK_LABEL)
+    store.load_initial(ops.stored_counters(read_table(spark, base_dir, "hourly_metrics"), "time_hour"))
+    deltas = read_table(spark, base_dir, "counter_deltas").withColumnRenamed("query_id", "query")
+    store.compact(deltas)
+    batches = store.applied_batches().where(F.col("batch_id") != INITIAL_BATCH)
+    rows = store.read().select(F.lit("counter").alias("kind"), "time_hour", ops.ATTACK_LABEL).unionByName(
+        batches.select(F.lit("batch").alias("kind"), F.col("query").alias("query_id"), F.col("batch_id").cast("bigint")),
+        allowMissingColumns=True)
     return rows.select("kind", "time_hour", ops.ATTACK_LABEL, "query_id", "batch_id")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.operators import forecast as ops
 from logsentry.session import new_run_dir
+from logsentry.sinks.sql import append_catalog_table
 from logsentry.sinks.tables import append_and_read, append_parquet
 from logsentry.sources.tables import read_table
 
@@ -18,18 +21,24 @@ def _hourly_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.metric_points(read_table(spark, base_dir, "hourly_metrics"), "time_hour")
 
 
-def forecast_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next-hour forecast of every attack metric, appended to the forecasts table."""
-    rows = ops.forecast(_hourly_points(spark, base_dir), "time_hour")
-    path = f"{new_run_dir(spark, 'forecast_hourly')}/forecasts"
-    return append_and_read(spark, rows, path).select(*FORECAST_HOURLY)
+def _append(spark: SparkSession, rows: DataFrame, table: str | None, job: str) -> DataFrame:
+    """Append forecasts to the catalog's ``table``, by default a new one; returns the rows added."""
+    run = new_run_dir(spark, job)
+    rows = append_and_read(spark, rows, f"{run}/added")
+    append_catalog_table(rows, table or f"{job}_{uuid.uuid4().hex[:8]}", f"{run}/forecasts")
+    return rows
+
+
+def forecast_hourly(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Next-hour forecast of every attack metric, appended to the forecasts table ``table``."""
+    rows = ops.forecast(_hourly_points(spark, base_dir), "time_hour").select(*FORECAST_HOURLY)
+    return _append(spark, rows, table, "forecast_hourly")
 
 
-def forecast_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next-day forecast of every attack metric, appended to the daily forecasts table."""
+def forecast_daily(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Next-day forecast of every attack metric, appended to the daily forecasts table ``table``."""
     points = ops.metric_points(read_table(spark, base_dir, "daily_metrics"), "time_day")
-    path = f"{new_run_dir(spark, 'forecast_daily')}/forecasts"
-    return append_and_read(spark, ops.forecast(points, "time_day"), path).select(*FORECAST_DAILY)
+    return _append(spark, ops.forecast(points, "time_day").select(*FORECAST_DAILY), table, "forecast_daily")
 
 
 def growth_rates(spark: SparkSession, base_dir: str) -> DataFrame:

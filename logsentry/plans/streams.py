@@ -9,6 +9,8 @@ again on that folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +64,14 @@ def stream_login_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brute-force alerts per one-minute window of the windowslogin stream."""
     run = new_run_dir(spark, "stream_login_bursts")
     stream = table_stream(spark, base_dir, "topic_messages")
-    _await(jobs.login_bursts_stream(stream, f"{run}/login_counts", f"{run}/quarantine",
+    _await(jobs.login_bursts_stream(stream, f"{run}/forcebreak", f"{run}/quarantine",
                                     f"{run}/checkpoints", RUN_ONCE))
     schema = T.StructType(ALERT_SCHEMA.fields + [T.StructField("batch_start", T.TimestampType())])
-    return _read_or_empty(spark, f"{run}/login_counts", jobs.read_login_burst_alerts, schema)
+    return _read_or_empty(spark, f"{run}/forcebreak", jobs.read_login_burst_alerts, schema)
+
+
+def _new_table() -> str:
+    return f"attack_list_{uuid.uuid4().hex[:8]}"
 
 
 def _read_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType) -> DataFrame:
@@ -88,26 +94,26 @@ def _read_parquet(columns: list[str]):
 
 
 def _read_batches(columns: list[str]):
-    """Reader for a per-batch output folder: the latest attempt of every batch."""
+    """Reader for a per-batch output folder."""
     return lambda spark, path: read_batches(spark, path).select(*columns)
 
 
-def stream_alert_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """netstdsonline batches archived raw and normalised into the alert table."""
+def stream_alert_fanout(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """netstdsonline batches archived raw and normalised into the alert table ``table``, by default a new one."""
     run = new_run_dir(spark, "stream_alert_fanout")
     stream = table_stream(spark, base_dir, "topic_messages")
     _await(jobs.alert_fanout(stream, f"{run}/break", f"{run}/attack_list",
-                             f"{run}/checkpoints/fanout", RUN_ONCE))
+                             f"{run}/checkpoints/fanout", RUN_ONCE, table or _new_table()))
     return _read_or_empty(spark, f"{run}/attack_list", _read_batches(ALERT_COLUMNS), ALERT_SCHEMA)
 
 
-def stream_url_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """weburl records labelled by the URL rules, matched ones stored as alerts."""
+def stream_url_alerts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """weburl records labelled by the URL rules, matched ones added to the alert table ``table``, by default a new one."""
     run = new_run_dir(spark, "stream_url_alerts")
     stream = table_stream(spark, base_dir, "topic_messages")
     rules = read_table(spark, base_dir, "url_rules")
     _await(jobs.url_alert_stream(stream, rules, f"{run}/attack_list",
-                                 f"{run}/checkpoints/url_alerts", RUN_ONCE))
+                                 f"{run}/checkpoints/url_alerts", RUN_ONCE, table=table or _new_table()))
     return _read_or_empty(spark, f"{run}/attack_list", _read_batches(ALERT_COLUMNS), ALERT_SCHEMA)
 
 

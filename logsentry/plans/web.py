@@ -21,7 +21,7 @@ def url_classify(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def url_attack_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled attack requests per hour and label."""
-    requests = read_table(spark, base_dir, "web_requests").select("request_id", "url", "req_time")
+    requests = read_table(spark, base_dir, "web_requests").select("url", "req_time")
     return ops.labelled_counts_per_hour(
         classify_urls(requests, read_table(spark, base_dir, "url_rules")))
 

@@ -9,6 +9,8 @@ holding a large share of the rows over several tasks instead of one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +34,28 @@ def write_hourly_archive(df: DataFrame, path: str, ts_col: str,
     rows.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
-def compact_partitions(rows: DataFrame, path: str, keys: list[str], file_bytes: int = 128 << 20) -> None:
-    """Write stored ``rows`` anew at ``path``, partitioned by ``keys``, in few large files.
+def compact_partitions(parts: list[DataFrame], path: str, keys: list[str], file_bytes: int = 128 << 20) -> None:
+    """Write stored rows anew at ``path``, partitioned by ``keys``, in few large files.
 
     A partition gets one file at most for each started ``file_bytes`` of its present files.
-    ``rows`` must come straight from files. Raises an error if any partition's row count differs afterwards.
+    Each of ``parts`` must come straight from files. Raises an error if any partition's row
+    count differs afterwards.
     """
+    def together(frames: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, frames)
+
     of = [f"_of_{k}" for k in keys]
-    sizes = (rows.select(*keys, "_metadata.file_path", "_metadata.file_size").distinct()
-             .groupBy(*(F.col(k).alias(o) for k, o in zip(keys, of)))
+    files = together([p.select(*keys, "_metadata.file_path", "_metadata.file_size").distinct() for p in parts])
+    sizes = (files.groupBy(*(F.col(k).alias(o) for k, o in zip(keys, of)))
              .agg(F.ceil(F.sum("file_size") / file_bytes).alias("_files")))
+    rows = together([p.select(*parts[0].columns) for p in parts])
     dealt = lookup(rows, sizes, dict(zip(keys, of))).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
     # A fixed number of tasks: small archives take their time in making files, not in moving bytes.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt.repartition(tasks, *keys, "_file").select(*rows.columns).write.partitionBy(*keys).parquet(path)
 
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    counts = [r.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) for r in (rows, written)]
-    if not (counts[0].exceptAll(counts[1]).isEmpty() and counts[1].exceptAll(counts[0]).isEmpty()):
+    change = together([r.select(*keys, F.lit(n).alias("n")) for r, n in ((rows, 1), (written, -1))]) \
+        .groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")
+    if not change.isEmpty():
         raise RuntimeError(f"row counts changed while compacting into {path}")

@@ -2,11 +2,10 @@
 
 Adding a batch's counts to stored counters is not idempotent, and a stream's
 ``foreachBatch`` may run a batch again after a failure. The store therefore
-keeps every applied batch as its own delta (see
-``logsentry.streaming.batches``): applying batch ``id`` again stores a newer
-attempt that supersedes the earlier one, so a replay adds nothing, and the
-folder names record which batches were applied. The counters are the sum of
-the latest delta of every batch per key, one partial aggregate over the store.
+keeps every applied batch as its own delta (see ``logsentry.streaming.batches``): a
+replayed batch finds its delta in place and adds nothing. The counters are the sum
+of all deltas per key. :meth:`CounterStore.compact` folds them into one snapshot, so
+that reading takes the snapshot and the deltas that came later.
 
 The counters that existed before the first batch are loaded as batch -1.
 """
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.streaming.batches import read_batches, write_batch
+from logsentry.streaming.batches import BATCH, read_batches, replace_batches, replaced_batches, stored_parts, write_batch
 
 INITIAL_BATCH = -1
 
@@ -28,38 +27,46 @@ class CounterStore:
         self.key = key
         self.value = value
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(self.key), F.col(self.value).cast("bigint").alias(self.value))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.coalesce(F.sum(self.value), F.lit(0)).cast("bigint").alias(self.value))
+
     def apply(self, delta: DataFrame, batch_id: int, query: str | None = None) -> None:
-        """Store ``delta`` (``key, value``) as a query's batch; it supersedes an earlier copy."""
-        rows = delta.select(F.col(self.key), F.col(self.value).cast("bigint").alias(self.value))
-        write_batch(rows, self.path, batch_id, query=query)
+        """Store ``delta`` (``key, value``) as a query's batch, unless the batch was applied before."""
+        write_batch(self._typed(delta), self.path, batch_id, query=query)
 
     def load_initial(self, counters: DataFrame) -> None:
         """Store the counters that existed before the first batch."""
         self.apply(counters, INITIAL_BATCH)
 
     def applied_batches(self) -> DataFrame:
-        """The ids of the batches held in the store."""
-        return self.spark.read.parquet(self.path).select("batch_id").distinct()
+        """The (query, batch_id) of every batch that the counters hold."""
+        batches = stored_parts(self.spark, self.path)[-1].select(*BATCH)
+        folded = replaced_batches(self.spark, self.path)
+        return (batches if folded is None else batches.unionByName(folded)).distinct()
 
     def read(self) -> DataFrame:
-        """Current counters: the sum of the latest delta of every batch, per key."""
-        return (read_batches(self.spark, self.path)
-                .groupBy(self.key).agg(F.sum(self.value).cast("bigint").alias(self.value)))
-
-
-BATCH = ["query_id", "batch_id"]
-
-
-def fold_deltas(counters: DataFrame, applied: DataFrame, deltas: DataFrame, key: str,
-                value: str) -> tuple[DataFrame, DataFrame]:
-    """Add ``deltas`` (query_id, batch_id, key, value) to ``counters`` (key, value).
-
-    Returns the new counters and the new list of applied batches. Deltas of batches that
-    ``applied`` lists add nothing, and copies within a batch count once, so folding again
-    or in several rounds gives the same counters.
-    """
-    fresh = deltas.join(applied.select(*BATCH), BATCH, "left_anti")
-    once = fresh.groupBy(*BATCH, key).agg(F.max(value).alias(value))
-    summed = (counters.select(key, F.col(value).cast("bigint").alias(value)).unionByName(once.select(key, value))
-              .groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).alias(value)))
-    return summed, applied.select(*BATCH).unionByName(deltas.select(*BATCH)).distinct()
+        """Current counters per key."""
+        return self._summed(read_batches(self.spark, self.path))
+
+    def compact(self, deltas: DataFrame | None = None) -> None:
+        """Fold all stored batches into one snapshot, which :meth:`read` then starts from.
+
+        ``deltas`` (query, batch_id, key, value) are folded as well, as left by other jobs: copies
+        within a batch count once, and batches that the store holds already add nothing.
+        """
+        fresh = None
+        if deltas is not None:
+            fresh = (deltas.join(self.applied_batches(), BATCH, "left_anti")
+                     .groupBy(*BATCH, self.key).agg(F.max(self.value).alias(self.value)))
+
+        def write(parts: list[DataFrame], folder: str) -> None:
+            rows = [self._typed(p) for p in parts + ([] if fresh is None else [fresh])]
+            total = rows[0]
+            for more in rows[1:]:
+                total = total.unionByName(more)
+            self._summed(total).write.parquet(folder)
+
+        replace_batches(self.spark, self.path, write, deltas)

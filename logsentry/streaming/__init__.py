@@ -3,7 +3,6 @@
 Each function takes a streaming DataFrame (from Kafka or a replayed table),
 output locations and a checkpoint folder, starts the query and returns the
 running ``StreamingQuery``. Sinks are exactly-once: file sinks through their
-commit log, and ``foreachBatch`` writers by storing every batch under its
-batch id with overwrite, so a batch replayed after a failure replaces its own
-output instead of adding to it. Empty batches write nothing.
+commit log, and ``foreachBatch`` writers by storing every batch in a place of its
+own, so a batch replayed after a failure adds nothing. Empty batches write nothing.
 """

@@ -1,78 +1,152 @@
-"""Replay-safe per-batch writes for ``foreachBatch`` sinks and delta stores.
-
-A stream may run a batch again after a failure or a restart, with the same
-batch id and the same input. Each run of a batch writes a new folder,
-``<path>/query=<query id>/batch_id=<id>/attempt=<stamp>``, and never touches
-earlier ones; a Spark write makes its files visible only when the whole write
-commits. Readers keep, for every query and batch id, only its latest attempt, so
-a replayed batch counts once and nothing is deleted. A new checkpoint starts a new
-query, whose batch numbers begin anew without hiding those of the query before.
+"""Stored batches that count once, however often they run and whoever reads them.
+
+A stream may run a batch again after a failure or a restart, with the same batch id and the
+same input. So a batch is first written to a hidden folder and then moved to its place,
+``<partitions>/query=<query id>/batch_id=<id>``, with one rename for each partition. A place
+that is taken holds the same rows from an earlier run and stays as it is. Any Parquet reader
+thus sees every row once, without a list of valid files. A new checkpoint starts a new query,
+whose batch numbers begin anew without meeting those of the query before.
+
+Streams leave many small files. :func:`replace_batches` writes what is stored anew and then
+puts it in force with one rename; until then, and after any failure, readers see the old
+files. It deletes nothing. :func:`read_batches` reads the latest replacement and the batches
+that came after it. A query must store its batches in the order of their numbers, as streams do.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A stored file's query, batch id and attempt folder, as they appear in its path.
-_ATTEMPT_PATH = re.compile(r"/query=([^/]+)/batch_id=(-?[0-9]+)/attempt=([^/]+)/")
+BATCH = ["query", "batch_id"]
+_STAGING, _REPLACED = "_staging", "_compacted"  # Spark's readers skip names that begin with '_'
 
 
-def new_attempt() -> str:
-    """A folder name that sorts after every earlier attempt: nanosecond time, then a tag."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+class StoredBatch(NamedTuple):
+    query: str
+    partitions: list[str]  # the folders that hold the batch's rows, relative to the store
+
+
+class _Folders:
+    """Folders of the file system that holds ``path``, through Spark's own access to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def children(self, path: str) -> list[str]:
+        where = self._path(path)
+        found = self._fs.listStatus(where) if self._fs.exists(where) else []
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+    def move(self, source: str, target: str) -> bool:
+        """Move a folder unless the target exists; tells whether it did."""
+        to = self._path(target)
+        if self._fs.exists(to):
+            return False
+        self._fs.mkdirs(to.getParent())
+        if not self._fs.rename(self._path(source), to):
+            raise OSError(f"could not move {source} to {target}")
+        return True
+
+    def drop(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
+
+def _partitions(folders: _Folders, path: str, depth: int) -> Iterator[str]:
+    """The partition folders ``depth`` levels below ``path``, relative to it."""
+    if not depth:
+        yield ""
+        return
+    for name in folders.children(path):
+        for below in _partitions(folders, f"{path}/{name}", depth - 1):
+            yield f"{name}/{below}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
-                query: str | None = None) -> None:
-    """Store ``df`` as a new attempt of batch ``batch_id`` under ``path``.
+                query: str | None = None) -> StoredBatch:
+    """Store ``df`` as batch ``batch_id`` under ``path``, unless it is there already.
 
     ``query`` is the id of the streaming query; by default that which runs the batch.
 
-    With ``partition_by``, rows are first rebalanced by those columns and
-    written into one folder per value: each folder gets few files, and AQE
-    splits a folder holding most of the batch (the current hour of a live
-    stream) over several tasks.
+    With ``partition_by``, rows are first rebalanced by those columns and written into one
+    folder per value: each folder gets few files, and AQE splits a folder holding most of
+    the batch (the current hour of a live stream) over several tasks. An empty batch then
+    leaves nothing.
     """
-    rows = df
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    query = query or df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
-    writer.parquet(f"{path}/query={query}/batch_id={int(batch_id)}/attempt={new_attempt()}")
+    spark = df.sparkSession
+    query = query or spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    keys = partition_by or []
+    staged = f"{path}/{_STAGING}/{uuid.uuid4().hex}"
+    writer = (df.hint("rebalance", *keys) if keys else df).write.mode("errorifexists")
+    (writer.partitionBy(*keys) if keys else writer).parquet(staged)
+    folders = _Folders(spark, path)
+    parts = list(_partitions(folders, staged, len(keys)))
+    for part in parts:
+        folders.move(f"{staged}/{part}", f"{path}/{part}query={query}/batch_id={int(batch_id)}")
+    folders.drop(staged)
+    return StoredBatch(query, parts)
+
 
+def _replacement(spark: SparkSession, path: str) -> str | None:
+    found = _Folders(spark, path).children(f"{path}/{_REPLACED}")
+    return f"{path}/{_REPLACED}/{found[-1]}" if found else None
 
-def latest_attempts(stored: DataFrame) -> list[str]:
-    """The latest attempt folder of every batch id, from the store's file listing.
 
-    The listing is what Spark already holds to plan the scan; no data is read.
+def stored_parts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """What is in force, each part straight from its files: the latest replacement, if any, and later batches.
+
+    Batches that were replaced are pruned by their partition values before any file is opened.
     """
-    latest: dict[tuple[str, int], str] = {}
-    for path in stored.inputFiles():
-        found = _ATTEMPT_PATH.search(path)
-        if found:
-            batch, attempt = (found.group(1), int(found.group(2))), found.group(3)
-            if attempt > latest.get(batch, ""):
-                latest[batch] = attempt
-    return sorted(latest.values())
+    replaced = _replacement(spark, path)
+    if not replaced:
+        return [spark.read.parquet(path)]
+    rows = spark.read.parquet(f"{replaced}/rows")
+    later = F.lit(True)
+    # One row for each query, that is for each checkpoint.
+    for last in spark.read.parquet(f"{replaced}/batches").groupBy("query").agg(F.max("batch_id").alias("batch_id")).collect():
+        later = later & ~((F.col("query") == last["query"]) & (F.col("batch_id") <= last["batch_id"]))
+    schema = rows.select(*rows.columns, F.lit("").alias("query"), F.lit(0).alias("batch_id")).schema
+    return [rows, spark.read.schema(schema).parquet(path).where(later)]
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored batch once: the rows of the latest attempt of each batch id.
+    """Every stored row once, with its ``batch_id`` (null for rows of replaced batches)."""
+    first, *later = stored_parts(spark, path)
+    for part in later:
+        first = first.unionByName(part, allowMissingColumns=True)
+    return first.drop("query")
+
+
+def replaced_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The (query, batch_id) pairs that the latest replacement holds, or None without one."""
+    replaced = _replacement(spark, path)
+    return spark.read.parquet(f"{replaced}/batches") if replaced else None
+
+
+def replace_batches(spark: SparkSession, path: str, write: Callable[[list[DataFrame], str], None],
+                    more: DataFrame | None = None) -> str:
+    """Write all stored rows anew and put the result in force; returns its folder.
 
-    Superseded attempts are pruned by partition filter before any file is
-    opened. The result keeps ``batch_id`` and drops ``attempt``.
+    ``write(parts, folder)`` gets the parts of :func:`stored_parts` and stores the new rows.
+    If it fails, nothing changes. ``more`` lists further (query, batch_id) pairs that the new rows hold.
     """
-    stored = spark.read.parquet(path)
-    return stored.where(F.col("attempt").isin(latest_attempts(stored))).drop("query", "attempt")
+    parts = stored_parts(spark, path)
+    batches = parts[-1].select(*BATCH)
+    for other in (replaced_batches(spark, path), more):
+        batches = batches if other is None else batches.unionByName(other.select(*BATCH))
+    folder = f"{path}/{_STAGING}/{uuid.uuid4().hex}"
+    write(parts, f"{folder}/rows")
+    batches.distinct().write.parquet(f"{folder}/batches")
+    target = f"{path}/{_REPLACED}/{time.time_ns():020d}"
+    _Folders(spark, path).move(folder, target)
+    return target
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from logsentry.schemas import ALERT_COLUMNS, BURST_KEYS, MESSAGE_COLUMNS, NETSTD
     WEBURL_FIELDS
 from logsentry.sinks.archive import HOUR_PARTITIONS, with_hour_parts
 from logsentry.sinks.counters import CounterStore
-from logsentry.sinks.sql import append_jdbc
+from logsentry.sinks.sql import add_batch, append_jdbc
 from logsentry.streaming.batches import cached, read_batches, write_batch
 
 LOGIN_TOPIC = "windowslogin"
@@ -50,16 +50,13 @@ def archive_topics(messages: DataFrame | Callable[[str], DataFrame], archive_roo
     Every message is kept as delivered, copies and malformed values included,
     and filed under the UTC hour of its broker time. Each topic has its own
     output folder and checkpoint, so topics start, stop and recover
-    independently. Every batch is stored under its batch id, rebalanced by
-    hour, so a batch replayed after a failure replaces its own files and
-    restarts neither lose nor duplicate rows. Empty batches write nothing.
+    independently. Every batch adds its own files to the hours it touches, each
+    once, so restarts neither lose nor duplicate rows for any Parquet reader.
+    Empty batches write nothing.
     """
     def archiver(path: str):
         def store(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as rows:
-                if rows.isEmpty():
-                    return
-                write_batch(with_hour_parts(rows, "msg_time"), path, batch_id, HOUR_PARTITIONS)
+            write_batch(with_hour_parts(batch, "msg_time"), path, batch_id, HOUR_PARTITIONS)
         return store
 
     started = []
@@ -74,16 +71,17 @@ def archive_topics(messages: DataFrame | Callable[[str], DataFrame], archive_roo
     return started
 
 
-def login_bursts_stream(messages: DataFrame, counts_path: str, quarantine_path: str,
+def login_bursts_stream(messages: DataFrame, alerts_path: str, quarantine_path: str,
                         checkpoint_root: str, trigger: dict = LOGIN_TRIGGER,
-                        window: str = "1 minute") -> list[StreamingQuery]:
-    """Count logon records per one-minute window of broker time, plus a quarantine.
-
-    Logon messages are parsed; malformed ones go to ``quarantine_path`` and
-    take no part in detection. Of the rest, every batch stores its counts per
-    (window, 15 burst keys) under its id, partitioned by the hour of the window.
-    :func:`read_login_burst_alerts` adds them up, so a burst is found however late
-    its messages come and over however many batches they are spread.
+                        window: str = "1 minute", threshold: int = DEFAULT_THRESHOLD) -> list[StreamingQuery]:
+    """Append brute-force alerts per one-minute window of broker time by hour, plus a quarantine.
+
+    Logon messages are parsed; malformed ones go to ``quarantine_path`` and take no part in
+    detection. Of the rest, every batch stores its counts per (window, 15 burst keys) in a
+    hidden folder of ``alerts_path``. A group raises its alert in the batch that brings it to
+    ``threshold`` records, so a burst is found once, however late its messages come and over
+    however many batches they are spread. Only the counts of the hours in the batch are read.
+    A new checkpoint goes on from the same counts; two queries must not run on them at once.
     """
     parsed = parse_logins(of_topic(messages, LOGIN_TOPIC), keep=MESSAGE_COLUMNS, flag_col="_ok")
     bad = parsed.where(~F.col("_ok")).select(*MESSAGE_COLUMNS)
@@ -91,12 +89,20 @@ def login_bursts_stream(messages: DataFrame, counts_path: str, quarantine_path:
                   .option("checkpointLocation", f"{checkpoint_root}/quarantine")
                   .outputMode("append").trigger(**trigger).start())
     good = parsed.where(F.col("_ok")).withColumn("batch_start", F.window("msg_time", window)["start"])
+    counts_path = f"{alerts_path}/_state/counts"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         counts = batch.groupBy("batch_start", *BURST_KEYS).agg(F.count(F.lit(1)).alias("records"))
-        write_batch(with_hour_parts(counts, "batch_start"), counts_path, batch_id, HOUR_PARTITIONS)
+        query, hours = write_batch(with_hour_parts(counts, "batch_start"), counts_path, batch_id, HOUR_PARTITIONS)
+        own = (F.col("query") == query) & (F.col("batch_id") == batch_id)
+        stored = batch.sparkSession.read.option("basePath", counts_path).parquet(*(f"{counts_path}/{hour}" for hour in hours))
+        groups = (stored.groupBy("batch_start", *BURST_KEYS)
+                  .agg(F.sum("records").alias("records"), F.sum(F.when(own, F.col("records"))).alias("new")))
+        alerts = groups.where((F.col("records") >= threshold) & (F.col("records") - F.col("new") < threshold)) \
+            .select(*burst_alert_columns(), "batch_start")
+        write_batch(with_hour_parts(alerts, "batch_start"), alerts_path, batch_id, HOUR_PARTITIONS, query)
 
     detection = (good.select("batch_start", *BURST_KEYS).writeStream.foreachBatch(store)
                  .option("checkpointLocation", f"{checkpoint_root}/bursts")
@@ -104,21 +110,19 @@ def login_bursts_stream(messages: DataFrame, counts_path: str, quarantine_path:
     return [quarantine, detection]
 
 
-def read_login_burst_alerts(spark, counts_path: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """One alert per (window, burst keys) group of ``threshold`` records or more in all batches."""
-    groups = read_batches(spark, counts_path).groupBy("batch_start", *BURST_KEYS).agg(F.sum("records").alias("records"))
-    return groups.where(F.col("records") >= threshold).select(*burst_alert_columns(), "batch_start").select(
-        *ALERT_COLUMNS, "batch_start")
+def read_login_burst_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts that :func:`login_bursts_stream` has appended, with the start of their window."""
+    return read_batches(spark, alerts_path).select(*ALERT_COLUMNS, "batch_start")
 
 
 def alert_fanout(messages: DataFrame, archive_path: str, alerts_path: str,
-                 checkpoint: str, trigger: dict = ARCHIVE_TRIGGER) -> StreamingQuery:
+                 checkpoint: str, trigger: dict = ARCHIVE_TRIGGER, table: str | None = None) -> StreamingQuery:
     """Send each network-alert batch to two sinks from one read.
 
     The parsed records are cached once per batch; their raw messages go to
     the hourly archive (hour of broker time) and their normalised alerts to
-    the alert table. Both writes are keyed by batch id, so a replayed batch
-    replaces its own output. Empty batches write nothing.
+    the alert table, stored under ``alerts_path`` and open to SQL as ``table``.
+    A replayed batch adds nothing. Empty batches write nothing.
     """
     records = of_topic(messages, NETWORK_TOPIC)
 
@@ -129,7 +133,9 @@ def alert_fanout(messages: DataFrame, archive_path: str, alerts_path: str,
                 return
             raw = with_hour_parts(parsed.select(*MESSAGE_COLUMNS), "msg_time")
             write_batch(raw, archive_path, batch_id, HOUR_PARTITIONS)
-            write_batch(normalize_network_alerts(parsed), alerts_path, batch_id)
+            query = write_batch(normalize_network_alerts(parsed), alerts_path, batch_id).query
+            if table:
+                add_batch(batch.sparkSession, table, alerts_path, query, batch_id)
 
     return (records.writeStream.foreachBatch(fan_out)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -138,14 +144,14 @@ def alert_fanout(messages: DataFrame, archive_path: str, alerts_path: str,
 def url_alert_stream(messages: DataFrame, rules: DataFrame, alerts_path: str, checkpoint: str,
                      trigger: dict = ARCHIVE_TRIGGER, jdbc_url: str | None = None,
                      jdbc_table: str = "attack_list", jdbc_properties: dict | None = None,
-                     batch_size: int = 1000) -> StreamingQuery:
+                     batch_size: int = 1000, table: str | None = None) -> StreamingQuery:
     """Label weburl records by the URL rules (a static table) and store the alerts.
 
     The rules are joined to the stream as a broadcast static table when
     small. Alerts are inserted into ``jdbc_table`` in batches of
     ``batch_size`` rows when ``jdbc_url`` is given, else stored by batch id
-    under ``alerts_path``. The stored form is replay-safe; JDBC inserts are
-    at least once, since a batch replayed after a failure is inserted again.
+    under ``alerts_path`` and open to SQL as ``table``. The stored form is replay-safe;
+    JDBC inserts are at least once, since a batch replayed after a failure is inserted again.
     """
     records = parsed_objects(of_topic(messages, WEBURL_TOPIC), WEBURL_FIELDS)
     alerts = url_alerts_from_records(records, rules)
@@ -156,8 +162,10 @@ def url_alert_stream(messages: DataFrame, rules: DataFrame, alerts_path: str, ch
                 return
             if jdbc_url:
                 append_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties, batch_size=batch_size)
-            else:
-                write_batch(rows, alerts_path, batch_id)
+                return
+            query = write_batch(rows, alerts_path, batch_id).query
+            if table:
+                add_batch(batch.sparkSession, table, alerts_path, query, batch_id)
 
     return (alerts.writeStream.foreachBatch(store)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -180,13 +188,15 @@ def attack_counter_stream(events: DataFrame, hourly: CounterStore, daily: Counte
                           label: str = ATTACK_LABEL) -> StreamingQuery:
     """Add each batch's per-hour and per-day ``label`` counts to the counter stores.
 
-    The stores keep every batch under its id, so a replayed batch replaces
-    its own delta and the counters never count it twice.
+    The stores keep every batch under its id, so the counters never count a replayed
+    batch twice. Batches without such events write nothing.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            hourly.apply(label_counts(rows, "time_hour", label, count_name=hourly.value), batch_id)
-            daily.apply(label_counts(rows, "time_day", label, count_name=daily.value), batch_id)
+            for store in (hourly, daily):
+                with cached(label_counts(rows, store.key, label, count_name=store.value)) as counts:
+                    if not counts.isEmpty():
+                        store.apply(counts, batch_id)
 
     return (events.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())

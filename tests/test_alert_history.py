@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from logsentry.operators.alerts import incidents, timed_alert_counts
 from logsentry.operators.bursts import abnormal_hours, break_in_suspects
-from logsentry.sinks.counters import fold_deltas
+from logsentry.sinks.counters import CounterStore
 
 
 # All logons, alerts and counters below are made up for the tests.
@@ -44,12 +44,18 @@ def test_hours_are_scored_once_the_baseline_is_covered(spark):
                    ("t", "03"): (5, 0.5, 0.5, 9.0), ("u", "03"): (1, 0.0, 0.0, None)}
 
 
-def test_folding_in_rounds_or_again_gives_the_same_counters(spark):
-    counters = spark.createDataFrame([("h1", 5)], "hour string, n bigint")
+def test_folding_in_rounds_or_again_gives_the_same_counters(spark, tmp_path):
+    store = CounterStore(spark, f"{tmp_path}/store", "hour", "n")
+    store.load_initial(spark.createDataFrame([("h1", 5)], "hour string, n bigint"))
     deltas = spark.createDataFrame([("q", 0, "h1", 1), ("q", 0, "h1", 1), ("q", 1, "h2", 2), ("r", 0, "h1", 4)],
-                                   "query_id string, batch_id bigint, hour string, n bigint")
-    none = deltas.select("query_id", "batch_id").limit(0)
-    first, applied = fold_deltas(counters, none, deltas.where("query_id = 'q'"), "hour", "n")
-    second, applied = fold_deltas(first, applied, deltas, "hour", "n")
-    assert {tuple(r) for r in second.collect()} == {("h1", 10), ("h2", 2)}
-    assert {tuple(r) for r in applied.collect()} == {("q", 0), ("q", 1), ("r", 0)}
+                                   "query string, batch_id bigint, hour string, n bigint")
+    store.compact(deltas.where("query = 'q'"))
+    store.compact(deltas)
+    store.compact()
+    assert {tuple(r) for r in store.read().collect()} == {("h1", 10), ("h2", 2)}
+    assert {tuple(r) for r in store.applied_batches().collect()} == {("batch", -1), ("q", 0), ("q", 1), ("r", 0)}
+    # A folded batch adds nothing when it is applied again; a later one counts on top of the snapshot.
+    more = spark.createDataFrame([("h1", 1)], "hour string, n bigint")
+    store.apply(more, 1, "q")
+    store.apply(more, 2, "q")
+    assert {tuple(r) for r in store.read().collect()} == {("h1", 11), ("h2", 2)}

@@ -1,17 +1,52 @@
-"""Compacting a batch archive keeps every row and leaves one file a partition."""
+"""Compacting a batch archive keeps every row, in one file a partition, whatever happens midway."""
 
-from logsentry.plans.archives import compact_topic_archive
-from logsentry.session import new_run_dir
+import pytest
+
+from logsentry.plans import archives
 from logsentry.sinks.archive import HOUR_PARTITIONS
-from logsentry.streaming.batches import write_batch
-
-
-def test_small_files_are_merged_and_replays_count_once(spark):
-    path = f"{new_run_dir(spark, 'compaction_test')}/messages"
-    schema = "topic string, value string, year int, month int, day int, hour int"
-    batches = [[("a", "é", 2024, 3, 1, 0), ("a", "é", 2024, 3, 1, 0), ("b", None, 2024, 3, 1, 0)],
-               [("a", "{not json", 2024, 3, 1, 0), ("a", "x", 2024, 3, 1, 1)]]
-    for number, rows in [(0, batches[0]), (1, batches[1]), (1, batches[1])]:  # the last one is a replay
-        write_batch(spark.createDataFrame(rows, schema), path, number, ["topic", *HOUR_PARTITIONS])
-    assert {tuple(r) for r in compact_topic_archive(spark, path).collect()} == {
-        ("a", 2024, 3, 1, 0, 3, 13, 1), ("a", 2024, 3, 1, 1, 1, 1, 1), ("b", 2024, 3, 1, 0, 1, 0, 1)}
+from logsentry.streaming.batches import read_batches, write_batch
+
+SCHEMA = "topic string, value string, year int, month int, day int, hour int"
+# Made-up messages, one of them broken on purpose.
+BATCHES = [[("a", "é", 2024, 3, 1, 0), ("a", "é", 2024, 3, 1, 0), ("b", None, 2024, 3, 1, 0)],
+           [("a", "{not json", 2024, 3, 1, 0), ("a", "x", 2024, 3, 1, 1)]]
+LATER = [("a", "y", 2024, 3, 1, 1)]
+
+
+def _store(spark, path, number, rows):
+    write_batch(spark.createDataFrame(rows, SCHEMA), path, number, ["topic", *HOUR_PARTITIONS])
+
+
+def _rows(frame):
+    return sorted((tuple(r) for r in frame.select(*(c.split()[0] for c in SCHEMA.split(", "))).collect()), key=str)
+
+
+def test_small_files_are_merged_and_replays_count_once(spark, tmp_path):
+    path = f"{tmp_path}/messages"
+    for number, rows in [(0, BATCHES[0]), (1, BATCHES[1]), (1, BATCHES[1])]:  # the last one is a replay
+        _store(spark, path, number, rows)
+    # Any Parquet reader sees each row once.
+    assert _rows(spark.read.parquet(path)) == _rows(read_batches(spark, path)) == sorted(BATCHES[0] + BATCHES[1], key=str)
+    held = {("a", 2024, 3, 1, 0, 3, 13, 1), ("a", 2024, 3, 1, 1, 1, 1, 1), ("b", 2024, 3, 1, 0, 1, 0, 1)}
+    for _ in range(2):
+        assert {tuple(r) for r in archives.compact_topic_archive(spark, path).collect()} == held
+    _store(spark, path, 1, BATCHES[1])
+    _store(spark, path, 2, LATER)
+    assert _rows(read_batches(spark, path)) == sorted(BATCHES[0] + BATCHES[1] + LATER, key=str)
+    assert {tuple(r) for r in archives.compact_topic_archive(spark, path).collect()} == held - {
+        ("a", 2024, 3, 1, 1, 1, 1, 1)} | {("a", 2024, 3, 1, 1, 2, 2, 1)}
+
+
+def test_a_failure_midway_changes_nothing(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/messages"
+    _store(spark, path, 0, BATCHES[0])
+    compact = archives.compact_partitions
+
+    def fail_late(*given):
+        compact(*given)
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(archives, "compact_partitions", fail_late)
+    with pytest.raises(RuntimeError, match="lost"):
+        archives.compact_topic_archive(spark, path)
+    assert _rows(read_batches(spark, path)) == sorted(BATCHES[0], key=str)
