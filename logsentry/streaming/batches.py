@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = ["query", "batch_id"]
+INPUTS_PER_FILE = 8  # a folder's rows from so many input partitions go to one file
+MOVES_AT_ONCE = 16
 _STAGING, _REPLACED = "_staging", "_compacted"  # Spark's readers skip names that begin with '_'
 
 
@@ -75,21 +78,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
     ``query`` is the id of the streaming query; by default that which runs the batch.
 
-    With ``partition_by``, rows are first rebalanced by those columns and written into one
-    folder per value: each folder gets few files, and AQE splits a folder holding most of
-    the batch (the current hour of a live stream) over several tasks. An empty batch then
-    leaves nothing.
+    With ``partition_by``, rows are first dealt out by those columns, so that each folder gets
+    few files and all cores make files. Rows of one folder that come from many input partitions
+    go to several tasks, for the current hour of a live stream can be most of the batch. An
+    empty batch then leaves nothing.
     """
     spark = df.sparkSession
     query = query or spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
     keys = partition_by or []
     staged = f"{path}/{_STAGING}/{uuid.uuid4().hex}"
-    writer = (df.hint("rebalance", *keys) if keys else df).write.mode("errorifexists")
-    (writer.partitionBy(*keys) if keys else writer).parquet(staged)
+    if keys:
+        spread = F.floor(F.spark_partition_id() / INPUTS_PER_FILE)
+        df.repartition(spark.sparkContext.defaultParallelism, *keys, spread).write.partitionBy(*keys).parquet(staged)
+    else:
+        df.write.parquet(staged)
     folders = _Folders(spark, path)
     parts = list(_partitions(folders, staged, len(keys)))
-    for part in parts:
-        folders.move(f"{staged}/{part}", f"{path}/{part}query={query}/batch_id={int(batch_id)}")
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda part: folders.move(f"{staged}/{part}", f"{path}/{part}query={query}/batch_id={int(batch_id)}"), parts))
     folders.drop(staged)
     return StoredBatch(query, parts)
 
