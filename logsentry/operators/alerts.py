@@ -153,12 +153,11 @@ def timed_alert_counts(alerts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def incidents(counted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Runs of alerts of one source, none more than ``gap_seconds`` after the one before it.
+def _with_incident(counted: DataFrame, gap_seconds: int) -> DataFrame:
+    """``counted`` with ``incident``, the second in which the run that each alert belongs to begins.
 
-    ``counted`` comes from :func:`timed_alert_counts`. A busy source is cut into days: within
-    a day alerts are compared in order, and a table of one row per source and day carries the
-    last alert and the last beginning over to later days.
+    A busy source is cut into days: within a day alerts are compared in order, and a table of
+    one row per source and day carries the last alert and the last beginning over to later days.
     """
     rows = counted.withColumn("day", F.floor(F.col("second") / 86_400))
     in_day = Window.partitionBy("src_ip", "day").orderBy("second")
@@ -171,14 +170,45 @@ def incidents(counted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                                            F.col("second"))))
     carried = (marked.groupBy("src_ip", "day").agg(F.max("begins").alias("begun"))
                .select("src_ip", "day", F.max("begun").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")))
-    told = marked.withColumn("own", F.max("begins").over(in_day)).join(carried, ["src_ip", "day"])
-    return (told.groupBy("src_ip", F.coalesce("own", "carried").alias("incident"))
+    return (marked.withColumn("own", F.max("begins").over(in_day)).join(carried, ["src_ip", "day"])
+            .select(*counted.columns, F.coalesce("own", "carried").alias("incident")))
+
+
+def incidents(counted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Runs of alerts of one source, none more than ``gap_seconds`` after the one before it.
+
+    ``counted`` comes from :func:`timed_alert_counts`.
+    """
+    return (_with_incident(counted, gap_seconds).groupBy("src_ip", "incident")
             .agg(F.min("attack_time").alias("first_seen"), F.max("attack_time").alias("last_seen"),
                  F.sum("n").alias("alerts"), F.count_distinct("dst_ip").alias("targets"),
                  F.sort_array(F.collect_set("attack_type")).alias("attack_types"))
             .drop("incident"))
 
 
+def connections_during_incidents(connections: DataFrame, counted: DataFrame, after_seconds: int = 3600,
+                                 gap_seconds: int = 1800) -> DataFrame:
+    """Connections that a target of an incident opened from its first alert to ``after_seconds`` after its last.
+
+    One row per connection and incident. Both sides meet by host and day, so that a host's
+    connections are compared only with incidents of the same day.
+    """
+    told = _with_incident(counted, gap_seconds)
+    spans = told.groupBy("src_ip", "incident").agg(
+        F.min("attack_time").alias("first_seen"), F.max("attack_time").alias("last_seen"), F.max("second").alias("last"))
+    targets = told.where(F.col("dst_ip").isNotNull()).select("src_ip", "incident", F.col("dst_ip").alias("host")).distinct()
+    until = F.col("last") + after_seconds
+    days = F.sequence(F.floor(F.col("incident") / 86_400), F.floor(until / 86_400))
+    attacked = spans.join(targets, ["src_ip", "incident"]).select(
+        "host", F.col("src_ip").alias("attacker"), "first_seen", "last_seen", F.col("incident").alias("since"), until.alias("until"),
+        F.explode(days).alias("day"))
+    second = F.floor(text_time_micros(F.col("analyze_time")) / MICROS_PER_SECOND)
+    opened = (connections.select("id", "analyze_time", "dst_ip", F.col("src_ip").alias("host"), second.alias("second"))
+              .where(F.col("second").isNotNull()).withColumn("day", F.floor(F.col("second") / 86_400)))
+    return (opened.join(attacked, ["host", "day"]).where(F.col("second").between(F.col("since"), F.col("until")))
+            .select("id", "analyze_time", "host", "dst_ip", "attacker", "first_seen", "last_seen"))
+
+
 def enrich_alerts(alerts: DataFrame, assets: DataFrame, blocked: DataFrame) -> DataFrame:
     """Alerts with their target asset's data and whether their source is blocklisted.
 

@@ -23,6 +23,7 @@ _MODULES: dict[str, list[str]] = {
     "logsentry.plans.alerts": [
         "net_alerts_normalize", "url_alerts", "alert_union", "alert_counts_by_type_hourly",
         "alerts_by_country_hourly", "attack_flows", "attack_incidents", "attack_list_enriched",
+        "connections_during_incidents",
     ],
     "logsentry.plans.web": [
         "url_classify", "url_attack_counts_hourly", "url_label_conflicts", "calendar_parts",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from logsentry.operators.alerts import incidents, timed_alert_counts
+from logsentry.operators.alerts import connections_during_incidents, incidents, timed_alert_counts
 from logsentry.operators.bursts import abnormal_hours, break_in_suspects
 from logsentry.sinks.counters import CounterStore
 
@@ -59,3 +59,17 @@ def test_folding_in_rounds_or_again_gives_the_same_counters(spark, tmp_path):
     store.apply(more, 1, "q")
     store.apply(more, 2, "q")
     assert {tuple(r) for r in store.read().collect()} == {("h1", 11), ("h2", 2)}
+
+
+def test_connections_count_from_the_first_alert_to_an_hour_after_the_last(spark):
+    rows = [("a", "2024-03-01 23:50:00", "h", "sql"), ("a", "2024-03-02 00:10:00", "k", "xss"), ("a", "2024-03-02 00:10:00", "k", "xss"),
+            ("a", "2024-03-05 00:00:00", "h", "sql"), ("b", "2024-03-02 00:30:00", "h", "sql"), ("b", "2024-03-02 00:30:00", None, "sql")]
+    counted = timed_alert_counts(spark.createDataFrame(rows, "src_ip string, attack_time string, dst_ip string, attack_type string"))
+    times = [("h", "2024-03-01 23:49:59"), ("h", "2024-03-01 23:50:00"), ("h", "2024-03-02 01:10:00"), ("h", "2024-03-02 01:10:01"),
+             ("k", "2024-03-01 23:55:00"), ("m", "2024-03-02 00:00:00"), ("h", "2024-03-05 00:59:59"), ("h", "2024-03-05"), ("h", None)]
+    connections = spark.createDataFrame([(i, t, host, "x") for i, (host, t) in enumerate(times)],
+                                        "id bigint, analyze_time string, src_ip string, dst_ip string")
+    got = sorted((r["id"], r["attacker"], r["first_seen"][8:], r["last_seen"][8:])
+                 for r in connections_during_incidents(connections, counted).collect())
+    first, second, third = (("a", "01 23:50:00", "02 00:10:00"), ("b", "02 00:30:00", "02 00:30:00"), ("a", "05 00:00:00", "05 00:00:00"))
+    assert got == [(1, *first), (2, *first), (2, *second), (3, *second), (4, *first), (6, *third)]
