@@ -13,6 +13,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logsentry.functions.periods import MICROS_PER_SECOND, text_time_day_label, text_time_hour_label, text_time_micros
+from logsentry.operators.components import components
+from logsentry.operators.gaps import DAY, with_previous
 from logsentry.operators.messages import PARSED, of_topic, parsed_objects
 from logsentry.operators.rules import best_rule_per_url
 from logsentry.operators.joins import lookup
@@ -156,18 +158,13 @@ def timed_alert_counts(alerts: DataFrame) -> DataFrame:
 def _with_incident(counted: DataFrame, gap_seconds: int) -> DataFrame:
     """``counted`` with ``incident``, the second in which the run that each alert belongs to begins.
 
-    A busy source is cut into days: within a day alerts are compared in order, and a table of
-    one row per source and day carries the last alert and the last beginning over to later days.
+    A busy source is cut into days; a table of one row per source and day carries the last
+    beginning over to later days.
     """
-    rows = counted.withColumn("day", F.floor(F.col("second") / 86_400))
     in_day = Window.partitionBy("src_ip", "day").orderBy("second")
     by_day = Window.partitionBy("src_ip").orderBy("day")
-    last = (rows.groupBy("src_ip", "day").agg(F.max("second").alias("last"))
-            .select("src_ip", "day", F.lag("last").over(by_day).alias("day_before")))
-    previous = F.coalesce(F.lag("second").over(in_day), F.col("day_before"))
-    marked = (rows.join(last, ["src_ip", "day"]).withColumn("previous", previous)
-              .withColumn("begins", F.when(F.col("previous").isNull() | (F.col("second") - F.col("previous") > gap_seconds),
-                                           F.col("second"))))
+    marked = with_previous(counted, ["src_ip"]).withColumn("begins", F.when(
+        F.col("previous").isNull() | (F.col("second") - F.col("previous") > gap_seconds), F.col("second")))
     carried = (marked.groupBy("src_ip", "day").agg(F.max("begins").alias("begun"))
                .select("src_ip", "day", F.max("begun").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")))
     return (marked.withColumn("own", F.max("begins").over(in_day)).join(carried, ["src_ip", "day"])
@@ -209,6 +206,33 @@ def connections_during_incidents(connections: DataFrame, counted: DataFrame, aft
             .select("id", "analyze_time", "host", "dst_ip", "attacker", "first_seen", "last_seen"))
 
 
+def shared_target_links(counted: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """(a, b): sources with neighbouring alerts on one target at most ``gap_seconds`` apart.
+
+    Only neighbours in time are linked. That connects the same sources as linking all alerts
+    within the gap, because whatever lies between two such alerts is as close to both. A busy target is
+    cut into days, and alerts late in a day count in the next one too.
+    """
+    alerts = counted.where(F.col("dst_ip").isNotNull()).select("dst_ip", "second", "src_ip").distinct()
+    days = F.sequence(F.floor(F.col("second") / DAY), F.floor((F.col("second") + gap_seconds) / DAY))
+    order = Window.partitionBy("dst_ip", "day").orderBy("second", "src_ip")
+    before = alerts.withColumn("day", F.explode(days)).select(
+        F.col("src_ip").alias("b"), F.lag("src_ip").over(order).alias("a"), (F.col("second") - F.lag("second").over(order)).alias("gap"))
+    return before.where((F.col("a") != F.col("b")) & (F.col("gap") <= gap_seconds)).select("a", "b").distinct()
+
+
+def campaigns(counted: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Sources that act together, because they attack the same targets at nearly the same time.
+
+    One row per source that is linked to another, directly or through others. ``campaign`` is
+    the least source of the group.
+    """
+    groups = components(shared_target_links(counted, gap_seconds))
+    totals = (counted.where(F.col("dst_ip").isNotNull()).groupBy("src_ip")
+              .agg(F.sum("n").alias("alerts"), F.count_distinct("dst_ip").alias("targets")))
+    return groups.join(totals, F.col("node") == F.col("src_ip")).select(F.col("component").alias("campaign"), "src_ip", "alerts", "targets")
+
+
 def enrich_alerts(alerts: DataFrame, assets: DataFrame, blocked: DataFrame) -> DataFrame:
     """Alerts with their target asset's data and whether their source is blocklisted.
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from logsentry.operators import bursts
 from logsentry.operators.alerts import target_summary, top_sources_per_day
-from logsentry.operators.sketches import distinct_per_hour, hourly_sketches, merge_to_days
+from logsentry.operators.sketches import distinct_per_hour, frequent_values, hourly_frequent_values, hourly_sketches, merge_to_days
 from logsentry.schemas import ALERT_COLUMNS
+from logsentry.session import new_run_dir
+from logsentry.sinks.tables import append_and_read
 from logsentry.sources.tables import read_table
 
 
@@ -102,8 +104,15 @@ def source_sketches_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     them gives each day's estimate without reading the logon rows again.
     """
     logins = _logins(spark, base_dir).select("srcip", "recv_time")
-    return merge_to_days(hourly_sketches(logins, "srcip", "recv_time")) \
-        .withColumnRenamed("estimate", "sources")
+    stored = append_and_read(spark, hourly_sketches(logins, "srcip", "recv_time"), f"{new_run_dir(spark, 'source_sketches')}/hours")
+    return merge_to_days(stored).withColumnRenamed("estimate", "sources")
+
+
+def frequent_sources_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sources behind a thousandth or more of each UTC day's logons, from stored hourly summaries."""
+    summaries = hourly_frequent_values(_logins(spark, base_dir), "srcip", "recv_time")
+    stored = append_and_read(spark, summaries, f"{new_run_dir(spark, 'frequent_sources')}/hours")
+    return frequent_values(stored, F.substring("time_hour", 1, 10)).toDF("day", "srcip", "logons", "max_error", "day_logons")
 
 
 def break_in_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
