@@ -44,12 +44,17 @@ def split_keep_leading(line: Column, separator: str) -> Column:
         .otherwise(F.split(stripped, sep, -1))
 
 
-def search_tokens(text: Column) -> Column:
-    """Distinct search tokens of a text.
+def search_terms(text: Column) -> Column:
+    """Search tokens of a text in order, repeats kept.
 
     The text is lower-cased (Unicode) and split on every character that is
     not a Unicode letter or digit; empty pieces are dropped. A null text has
     no tokens.
     """
     pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{Nd}]+", -1)
-    return F.array_distinct(F.filter(pieces, lambda t: t != F.lit("")))
+    return F.filter(pieces, lambda t: t != F.lit(""))
+
+
+def search_tokens(text: Column) -> Column:
+    """The distinct :func:`search_terms` of a text."""
+    return F.array_distinct(search_terms(text))

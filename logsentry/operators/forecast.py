@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsentry.functions.periods import MICROS_PER_HOUR, text_time_micros, utc_hour_label
 from logsentry.schemas import METRICS
 
 
@@ -133,3 +134,36 @@ def forecast_errors(history: DataFrame) -> DataFrame:
     return history.groupBy("attack_type").agg(
         F.count(F.lit(1)).alias("forecasts"), F.count(F.when(scored, 1)).alias("scored"),
         off("predict_count").alias("mean_error"), off("real_count").alias("repeat_error"))
+
+
+SEASON_DAYS = 28      # days that a seasonal forecast looks back
+SEASON_DECAY = 0.9    # weight of a day relative to the one after it
+
+
+def seasonal_forecasts(points: DataFrame, period: str = "time_hour", past_hours: int = 168, next_hours: int = 24) -> DataFrame:
+    """Forecasts of hourly series from the same hour of earlier days, weighted by age.
+
+    One row per series for the hours present among its last ``past_hours``, with what was
+    observed as ``real_count``, and for the ``next_hours`` hours after them, with null. Every
+    forecast uses only hours before its own; where no earlier day has the hour, it repeats the
+    latest value. The first point of a series has no forecast and no row. Periods that are not
+    'yyyy-MM-dd HH:00:00' with a real date and hour take no part.
+    """
+    micros = text_time_micros(F.col(period))
+    timed = (points.where(micros % MICROS_PER_HOUR == 0)
+             .select("attack_type", F.floor(micros / MICROS_PER_HOUR).alias("hour"), "value"))
+    last = timed.groupBy("attack_type").agg(F.max("hour").alias("last"))
+    # From here on a series has a fixed number of rows.
+    recent = timed.join(last, "attack_type").where(F.col("hour") > F.col("last") - past_hours - 24 * SEASON_DAYS - 24)
+    ahead = last.select("attack_type", F.explode(F.sequence(F.col("last") + 1, F.col("last") + next_hours)).alias("hour"),
+                        F.lit(None).cast("bigint").alias("value"), "last")
+    day = F.floor(F.col("hour") / 24)
+    weight = F.when(F.col("value").isNotNull(), F.pow(F.lit(SEASON_DECAY), F.floor(F.col("last") / 24) - day))
+    same_hour = Window.partitionBy("attack_type", F.col("hour") % 24).orderBy(day).rangeBetween(-SEASON_DAYS, -1)
+    before = Window.partitionBy("attack_type").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    seasonal = F.try_divide(F.sum(F.col("value") * weight).over(same_hour), F.sum(weight).over(same_hour))
+    told = recent.unionByName(ahead).select(
+        "attack_type", "hour", "last", F.col("value").alias("real_count"),
+        F.coalesce(seasonal, F.last("value", ignorenulls=True).over(before).cast("double")).alias("forecast"))
+    return (told.where((F.col("hour") > F.col("last") - past_hours) & F.col("forecast").isNotNull())
+            .select("attack_type", utc_hour_label(F.timestamp_seconds(F.col("hour") * 3600)).alias(period), "real_count", "forecast"))

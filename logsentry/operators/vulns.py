@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsentry.functions.text import search_tokens
+from logsentry.functions.text import search_terms, search_tokens
 from logsentry.operators.joins import lookup
 
 RESULT_FIELDS = ["title", "vul_type", "score_level"]
@@ -120,3 +120,38 @@ def keyed_documents(catalog: DataFrame) -> DataFrame:
     doc = F.to_json(F.struct("product_type", "title", "vul_type", "score_level"),
                     {"ignoreNullFields": "false"})
     return catalog.select("doc_id", doc.alias("doc"))
+
+
+def search_index(catalog: DataFrame) -> DataFrame:
+    """An inverted index of title and product_type: one row per document and token.
+
+    ``uses`` counts the token in the document and ``terms`` all its tokens, repeats included.
+    Documents without tokens are left out.
+    """
+    terms = catalog.select("doc_id", F.concat(search_terms(F.col("title")), search_terms(F.col("product_type"))).alias("all"))
+    return (terms.select("doc_id", F.size("all").alias("terms"), F.explode("all").alias("token"))
+            .groupBy("token", "doc_id", "terms").agg(F.count(F.lit(1)).alias("uses")))
+
+
+def os_queries(assets: DataFrame) -> DataFrame:
+    """The distinct token sets of the assets' OS names and versions, as sorted text."""
+    tokens = search_tokens(F.concat_ws(" ", "osname", "osversion"))
+    return assets.select(F.array_join(F.array_sort(tokens), " ").alias("query")).where(F.col("query") != "").distinct()
+
+
+def ranked_search(queries: DataFrame, index: DataFrame, size: int = 10, saturation: float = 1.2, by_length: float = 0.75) -> DataFrame:
+    """The ``size`` most relevant documents for each ``query``, by BM25 over a stored ``search_index``.
+
+    A document needs only one of the query's tokens. Equal scores, rounded to 6 decimals, rank by doc_id.
+    The window filter keeps the best of each query in every task before the shuffle.
+    """
+    totals = index.groupBy("doc_id").agg(F.first("terms").alias("terms")).agg(F.count(F.lit(1)).alias("n"), F.avg("terms").alias("mean")).first()
+    held = index.groupBy("token").agg(F.count(F.lit(1)).alias("docs"))
+    wanted = queries.select("query", F.explode(F.split("query", " ")).alias("token")).join(held, "token")
+    rarity = F.log(1 + (totals["n"] - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
+    length = 1 - by_length + by_length * F.col("terms") / (totals["mean"] or 1.0)
+    part = rarity * F.col("uses") * (saturation + 1) / (F.col("uses") + saturation * length)
+    scored = wanted.join(index, "token").groupBy("query", "doc_id").agg(F.round(F.sum(part), 6).alias("score"))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+            .select("query", "rank", "doc_id", "score"))

@@ -36,7 +36,7 @@ _MODULES: dict[str, list[str]] = {
     ],
     "logsentry.plans.vulns": [
         "vulnerability_lookup", "asset_vuln_summary", "asset_exposure_report", "term_search",
-        "search_first_hit",
+        "search_first_hit", "vuln_search_ranked",
     ],
     "logsentry.plans.counters": [
         "period_labels", "attack_counts_hourly", "attack_counts_daily",
@@ -45,7 +45,7 @@ _MODULES: dict[str, list[str]] = {
     ],
     "logsentry.plans.forecasts": [
         "forecast_hourly", "forecast_daily", "growth_rates", "series_latest_points",
-        "read_metric_series", "forecast_track_record",
+        "read_metric_series", "forecast_track_record", "seasonal_forecast",
     ],
     "logsentry.plans.text": ["scan_text_lines", "split_tokens", "word_count"],
     "logsentry.plans.exports": [
@@ -54,7 +54,7 @@ _MODULES: dict[str, list[str]] = {
     ],
     "logsentry.plans.streams": [
         "archive_topics_hourly", "stream_login_bursts", "stream_alert_fanout", "stream_url_alerts",
-        "stream_blocklist_alerts", "stream_attack_counters", "stream_word_count",
+        "stream_blocklist_alerts", "stream_attack_counters", "stream_word_count", "stream_incidents",
     ],
 }
 

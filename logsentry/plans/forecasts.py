@@ -68,3 +68,15 @@ def forecast_track_record(spark: SparkSession, base_dir: str, table: str | None
     history = ops.forecast_history(_hourly_points(spark, base_dir), "time_hour")
     append_parquet(history.select(*FORECAST_HOURLY), table or f"{new_run_dir(spark, 'forecast_track_record')}/forecasts")
     return ops.forecast_errors(history)
+
+
+def seasonal_forecast(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Every metric's last week against its seasonal forecasts, and forecasts of the next 24 hours.
+
+    The latter are appended to the catalog's ``table``, by default a new one.
+    """
+    run = new_run_dir(spark, "seasonal_forecast")
+    rows = append_and_read(spark, ops.seasonal_forecasts(_hourly_points(spark, base_dir)), f"{run}/all")
+    ahead = rows.where("real_count is null").select("attack_type", "time_hour", "forecast")
+    append_catalog_table(ahead, table or f"seasonal_forecasts_{uuid.uuid4().hex[:8]}", f"{run}/forecasts")
+    return rows

@@ -74,7 +74,7 @@ def _new_table() -> str:
     return f"attack_list_{uuid.uuid4().hex[:8]}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType | str) -> DataFrame:
     """Read a job's output, or an empty frame of ``schema`` when no batch wrote rows.
 
     Batches without rows write nothing, so a stream that saw no matching
@@ -117,6 +117,15 @@ def stream_url_alerts(spark: SparkSession, base_dir: str, table: str | None = No
     return _read_or_empty(spark, f"{run}/attack_list", _read_batches(ALERT_COLUMNS), ALERT_SCHEMA)
 
 
+def stream_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Network alerts gathered into incidents from a stream; late messages are stored apart."""
+    run = new_run_dir(spark, "stream_incidents")
+    stream = table_stream(spark, base_dir, "topic_messages")
+    _await(jobs.incident_stream(stream, run, f"{run}/checkpoints", RUN_ONCE))
+    schema = "src_ip string, first_seen string, last_seen string, alerts bigint, targets bigint"
+    return _read_or_empty(spark, run, jobs.read_stream_incidents, schema)
+
+
 def stream_blocklist_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """netstds records flagged against the static blocklist as they arrive."""
     run = new_run_dir(spark, "stream_blocklist_alerts")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logsentry.operators import vulns as ops
 from logsentry.operators.blocklist import blocked_ips
+from logsentry.session import new_run_dir
+from logsentry.sinks.tables import append_and_read
 from logsentry.sources.tables import read_table
 
 DEFAULT_TERMS = "linux 7"
@@ -50,3 +52,10 @@ def term_search(spark: SparkSession, base_dir: str, terms: str = DEFAULT_TERMS,
 def search_first_hit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title, type and score level of the first hit of every saved search reply."""
     return ops.first_hit(read_table(spark, base_dir, "search_responses"))
+
+
+def vuln_search_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most relevant catalogue documents for every OS in the inventory, from a stored search index."""
+    index = append_and_read(spark, ops.search_index(read_table(spark, base_dir, "vuln_catalog")),
+                            f"{new_run_dir(spark, 'search_index')}/tokens")
+    return ops.ranked_search(ops.os_queries(read_table(spark, base_dir, "host_assets")), index)

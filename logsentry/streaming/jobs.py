@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsentry.operators.alerts import NETWORK_TOPIC, WEBURL_TOPIC, normalize_network_alerts, \
+from logsentry.functions.periods import MICROS_PER_SECOND, text_time_micros
+from logsentry.operators.alerts import NETWORK_TOPIC, WEBURL_TOPIC, incidents, normalize_network_alerts, \
     url_alerts_from_records
 from logsentry.operators.blocklist import keep_blocklisted
 from logsentry.operators.bursts import DEFAULT_THRESHOLD, burst_alert_columns
@@ -141,6 +142,41 @@ def alert_fanout(messages: DataFrame, archive_path: str, alerts_path: str,
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
+def incident_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict = ARCHIVE_TRIGGER,
+                    late_after_seconds: int = 3600) -> StreamingQuery:
+    """Store network alerts as they arrive, by the day of their attack, and late ones apart.
+
+    A message takes part if it has a source and a valid time. One that the broker got more than
+    ``late_after_seconds`` after the attack goes to ``<path>/late``, the others to ``<path>/on_time``.
+    :func:`read_stream_incidents` gathers the latter into incidents. As incidents follow from what
+    is stored, batch boundaries, replays and messages out of order don't change them.
+    """
+    second = F.floor(text_time_micros(F.col(PARSED)["attack_time"]) / MICROS_PER_SECOND)
+    alerts = parsed_objects(of_topic(messages, NETWORK_TOPIC), ["src_ip", "dst_ip", "attack_time"]).select(
+        "kafka_partition", "kafka_offset", "msg_time", f"{PARSED}.*", second.alias("second"),
+        (F.unix_micros("msg_time") > (second + late_after_seconds) * MICROS_PER_SECOND).alias("late"),
+        F.substring(F.col(PARSED)["attack_time"], 1, 10).alias("attack_day"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            for name, part in (("on_time", ~F.col("late")), ("late", F.col("late"))):
+                write_batch(rows.where(part).drop("late"), f"{path}/{name}", batch_id, ["attack_day"])
+
+    return (alerts.where(F.col("src_ip").isNotNull() & F.col("second").isNotNull()).writeStream.foreachBatch(store)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def read_stream_incidents(spark: SparkSession, path: str, gap_seconds: int = 1800) -> DataFrame:
+    """Incidents among the messages that :func:`incident_stream` has stored on time, open ones included.
+
+    Copies of a message count once. A filter on ``attack_day`` of the stored messages limits the reading.
+    """
+    messages = spark.read.parquet(f"{path}/on_time").dropDuplicates(["kafka_partition", "kafka_offset"])
+    counted = messages.groupBy("src_ip", "attack_time", "second", "dst_ip", F.lit("mal_operation").alias("attack_type")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    return incidents(counted, gap_seconds).select("src_ip", "first_seen", "last_seen", "alerts", "targets")
+
+
 def url_alert_stream(messages: DataFrame, rules: DataFrame, alerts_path: str, checkpoint: str,
                      trigger: dict = ARCHIVE_TRIGGER, jdbc_url: str | None = None,
                      jdbc_table: str = "attack_list", jdbc_properties: dict | None = None,
