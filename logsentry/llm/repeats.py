@@ -354,4 +354,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowded: int = CROWDED)
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated strings of 400 bytes leaves of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeats(docs).drop("kept_text")
+    return remove_repeats(docs)
