@@ -151,7 +151,8 @@ def ranked_search(queries: DataFrame, index: DataFrame, size: int = 10, saturati
     rarity = F.log(1 + (totals["n"] - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     length = 1 - by_length + by_length * F.col("terms") / (totals["mean"] or 1.0)
     part = rarity * F.col("uses") * (saturation + 1) / (F.col("uses") + saturation * length)
-    scored = wanted.join(index, "token").groupBy("query", "doc_id").agg(F.round(F.sum(part), 6).alias("score"))
+    # Some tokens are in most documents and most queries.
+    scored = lookup(index, wanted.withColumnRenamed("token", "wanted"), {"token": "wanted"}).groupBy("query", "doc_id").agg(F.round(F.sum(part), 6).alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
             .select("query", "rank", "doc_id", "score"))

@@ -8,8 +8,6 @@ how the jobs are run over stored topics.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +49,8 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)) \
-            .parquet(os.path.dirname(local))
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
+        # A stream reads folders, so this one is told to take a single file of its folder.
+        return reader.option("pathGlobFilter", stored.getName()).parquet(stored.getParent().toString())
     return reader.parquet(path)
