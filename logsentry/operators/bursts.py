@@ -14,12 +14,15 @@ one partial row per task and key, not a hot shuffle partition.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsentry.functions.periods import MICROS_PER_HOUR, MICROS_PER_SECOND, text_time_hour_label, text_time_micros
 from logsentry.schemas import ALERT_COLUMNS, BURST_KEYS
+from logsentry.session import new_run_dir
+from logsentry.sinks.tables import append_and_read
 
 DEFAULT_THRESHOLD = 3
 
@@ -194,6 +197,56 @@ def break_in_suspects(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD,
             .select("srcip", "destip", "collecttime", "failures", "last_failure"))
 
 
+def break_in_spread(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD, window_seconds: int = 86_400) -> DataFrame:
+    """Successful logons that start from a host broken into shortly before, however many hosts on.
+
+    Suspected break-ins (:func:`break_in_suspects`) have 0 ``hops``. A later success has one more
+    than the least of the tainted successes whose target it comes from, at most ``window_seconds`` and
+    at least a second earlier. Each round finds the next hop of all chains at once and is stored.
+
+    A success is never paired with all earlier ones: both are put in order by host, and a busy host is
+    cut into spans of ``window_seconds``, with tainted successes counting in the next span as well.
+    """
+    spark, key = logins.sparkSession, ["srcip", "destip", "collecttime"]
+    run = new_run_dir(spark, "break_in_spread")
+    second = F.floor(text_time_micros(F.col("collecttime")) / MICROS_PER_SECOND)
+    successes = (logins.where(F.col("loginresult") == SUCCESS_CODE).select(*key, second.alias("second"))
+                 .where(F.col("second").isNotNull() & F.col("srcip").isNotNull()).distinct())
+    first = break_in_suspects(logins, threshold, window_seconds).select(*key, F.lit(0).alias("hops"))
+    same = F.expr("l.srcip <=> r.srcip AND l.destip <=> r.destip AND l.collecttime <=> r.collecttime")
+    joined = successes.alias("l").join(first.alias("r"), same, "left").select("l.*", "r.hops")
+    state = append_and_read(spark, joined, f"{run}/hops=0")
+    tainted, hops = [state.where("hops = 0")], 0
+    span = F.floor(F.col("second") / window_seconds)
+    before = Window.partitionBy("host", "span").orderBy("second").rangeBetween(-window_seconds, -1)
+    while not tainted[-1].isEmpty():
+        hops += 1
+        reached = (tainted[-1].where(F.col("destip").isNotNull()).select(F.col("destip").alias("host"), "second").distinct()
+                   .select("*", F.explode(F.array(span, span + 1)).alias("span"), F.lit(1).alias("reached")))
+        waiting = state.where("hops is null").select("*", F.col("srcip").alias("host"), span.alias("span"))
+        told = waiting.unionByName(reached, allowMissingColumns=True).withColumn("near", F.max("reached").over(before))
+        state = append_and_read(spark, told.where("reached is null").select(
+            *key, "second", F.when(F.col("near") == 1, hops).alias("hops")), f"{run}/round={hops}")
+        tainted.append(state.where("hops is not null"))
+    return reduce(DataFrame.unionByName, tainted).select(*key, "hops")
+
+
+def burst_corrections(messages: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Groups of equal logon messages that one-minute batches judge otherwise than a full count.
+
+    ``messages`` are parsed logon messages with kafka_partition, kafka_offset and msg_time.
+    ``messages`` of the result counts redelivered copies once; the batches count them each time.
+    'missed' groups reach ``threshold`` only over all batches, 'false' ones only through copies.
+    """
+    minute = F.floor(F.unix_micros("msg_time") / (60 * MICROS_PER_SECOND)).alias("minute")
+    per_message = messages.groupBy(*BURST_KEYS, minute, "kafka_partition", "kafka_offset").agg(F.count(F.lit(1)).alias("copies"))
+    per_minute = per_message.groupBy(*BURST_KEYS, "minute").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("messages"))
+    groups = per_minute.groupBy(*BURST_KEYS).agg(F.max("copies").alias("most"), F.sum("messages").alias("messages"))
+    alerted, many = F.col("most") >= threshold, F.col("messages") >= threshold
+    return groups.withColumn("correction", F.when(many & ~alerted, "missed").when(alerted & ~many, "false")) \
+        .where(F.col("correction").isNotNull()).drop("most")
+
+
 def abnormal_hours(logins: DataFrame, baseline_hours: int = 168) -> DataFrame:
     """Every target's logons per hour, held against its own ``baseline_hours`` hours before.
 

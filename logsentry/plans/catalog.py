@@ -14,6 +14,7 @@ _MODULES: dict[str, list[str]] = {
         "top_attack_sources_daily", "brute_force_targets_summary", "failed_logins",
         "failed_login_ratio_by_target", "login_result_frequency", "approx_distinct_sources_hourly",
         "source_sketches_daily", "break_in_suspects", "abnormal_logon_hours", "frequent_sources_daily",
+        "break_in_spread", "logons_for_sharing", "alert_corrections",
     ],
     "logsentry.plans.messages": [
         "parse_login_messages", "quarantine_bad_messages", "dedupe_redeliveries",
@@ -23,7 +24,7 @@ _MODULES: dict[str, list[str]] = {
     "logsentry.plans.alerts": [
         "net_alerts_normalize", "url_alerts", "alert_union", "alert_counts_by_type_hourly",
         "alerts_by_country_hourly", "attack_flows", "attack_incidents", "attack_list_enriched",
-        "connections_during_incidents", "attack_campaigns",
+        "connections_during_incidents", "attack_campaigns", "address_profiles",
     ],
     "logsentry.plans.web": [
         "url_classify", "url_attack_counts_hourly", "url_label_conflicts", "calendar_parts",

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logsentry.operators import bursts
 from logsentry.operators.alerts import target_summary, top_sources_per_day
+from logsentry.operators.messages import of_topic, parse_logins
+from logsentry.operators.pseudonyms import hide_addresses
+from logsentry.operators.relational import subtract_values
 from logsentry.operators.sketches import distinct_per_hour, frequent_values, hourly_frequent_values, hourly_sketches, merge_to_days
 from logsentry.schemas import ALERT_COLUMNS
 from logsentry.session import new_run_dir
+from logsentry.sinks.sql import append_catalog_table
 from logsentry.sinks.tables import append_and_read
 from logsentry.sources.tables import read_table
 
@@ -123,3 +130,35 @@ def break_in_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
 def abnormal_logon_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each target's hourly logons depart from its own seven days before."""
     return bursts.abnormal_hours(_logins(spark, base_dir))
+
+
+def break_in_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suspected break-ins and the later successful logons that start from their targets."""
+    return bursts.break_in_spread(_logins(spark, base_dir))
+
+
+def logons_for_sharing(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """Logon records for outside partners, with pseudonyms for addresses.
+
+    ``key`` is the secret that makes the pseudonyms; the same key gives the same ones. By default
+    it is a new random one, and nobody can link the records to those of another run.
+    """
+    rows = _logins(spark, base_dir).select("collecttime", "loginresult", "statuscode", "srcip", "destip", "srccountrycode")
+    return hide_addresses(rows, ["srcip", "destip"], key or secrets.token_hex(32))
+
+
+def alert_corrections(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Bursts that the one-minute batches missed or raised for nothing, by a recount of the whole topic.
+
+    One alert per missed group is added to the catalog's ``table``, by default a new one, unless it is there.
+    """
+    messages = of_topic(read_table(spark, base_dir, "topic_messages"), "windowslogin")
+    parsed = parse_logins(messages, keep=["kafka_partition", "kafka_offset", "msg_time"], flag_col="_ok").where("_ok")
+    run = new_run_dir(spark, "alert_corrections")
+    found = append_and_read(spark, bursts.burst_corrections(parsed), f"{run}/corrections")
+    alerts = found.where("correction = 'missed'").select(*bursts.burst_alert_columns())
+    name = table or f"attack_list_{uuid.uuid4().hex[:8]}"
+    if spark.catalog.tableExists(name):
+        alerts = append_and_read(spark, subtract_values(alerts, spark.table(name).select(*alerts.columns)), f"{run}/added")
+    append_catalog_table(alerts, name, f"{run}/attack_list")
+    return found
