@@ -2,9 +2,9 @@
 
 Fixed cutoffs suit one kind of text. Here every measure's limit comes from the
 quartiles of the documents of the same language and source, read from mergeable
-quantile sketches: the sketches of small sources are merged into those of their
-language, and small languages use the whole corpus. Documents are then joined to
-their limits. Everything is a Spark expression.
+quantile sketches. The fewer documents a source has, the more its quartiles lean
+towards those of its language, and a small language's towards the whole corpus's.
+Documents are then joined to their limits. Everything is a Spark expression.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = {"symbol_share": 0.05, "upper_share": 0.15, "dup_line_share": 0.3,
             "repeat_share": 0.2, "word_length": 3.0}
 SPREADS = 3.0   # limit: the upper quartile plus so many times the distance between quartiles
-LEAST_DOCS = 200  # fewer documents take the limits of the next larger group
+LEANING = 50    # the larger group's quartiles weigh as much as so many documents
 
 
 def with_measures(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
@@ -77,25 +77,23 @@ def adaptive_limits(measured: DataFrame, lang: str = "lang", source: str = "sour
         measured.where(~part["base_failed"]).groupBy(F.col(lang).alias("lang"), F.col(source).alias("source"))
         .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(part[m]).alias(m) for m in MEASURES)), "quality")
     merge = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
+    ends = {f"{m}_{end}": (m, q) for m in MEASURES for end, q in (("low", 0.25), ("high", 0.75))}
 
-    def limits(sketch: DataFrame, name: str) -> DataFrame:
-        def limit(m: str, least: float) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-            return (high + F.greatest(F.lit(least), SPREADS * (high - low))).alias(m)
-        keys = [c for c in ("lang", "source") if c in sketch.columns]
-        return sketch.select(*keys, F.col("n").alias(f"n_{name}"),
-                             F.struct(*(limit(m, x) for m, x in MEASURES.items())).alias(name))
-
-    own = limits(sketches, "own")
-    by_lang = limits(sketches.groupBy("lang").agg(*merge), "by_lang")
-    corpus = limits(sketches.groupBy().agg(*merge).where("n > 0"), "whole").first()
-    whole = F.struct(*(F.lit(corpus["whole"][m] if corpus else None).cast("double").alias(m) for m in MEASURES))
-    return stored(
-        own.alias("o").join(by_lang.alias("l"), F.expr("o.lang <=> l.lang"))
-        .select("o.lang", "o.source",
-                F.when(F.col("n_own") >= LEAST_DOCS, F.col("own"))
-                .when(F.col("n_by_lang") >= LEAST_DOCS, F.col("by_lang"))
-                .otherwise(whole).alias("limits")), "quality")
+    def quartiles(sketch: DataFrame) -> DataFrame:
+        return sketch.select(*(c for c in ("lang", "source") if c in sketch.columns), "n", F.struct(
+            *(F.kll_sketch_get_quantile_double(m, F.lit(q)).alias(end) for end, (m, q) in ends.items())).alias("own"))
+
+    def leaning(n: Column, own: Column, larger: Column) -> Column:
+        return F.struct(*(((n * own[end] + LEANING * larger[end]) / (n + LEANING)).alias(end) for end in ends))
+
+    corpus = quartiles(sketches.groupBy().agg(*merge).where("n > 0")).first()
+    whole = F.struct(*(F.lit(corpus["own"][end] if corpus else None).cast("double").alias(end) for end in ends))
+    by_lang = quartiles(sketches.groupBy("lang").agg(*merge)).select("lang", leaning(F.col("n"), F.col("own"), whole).alias("larger"))
+    leant = (quartiles(sketches).alias("o").join(by_lang.alias("l"), F.expr("o.lang <=> l.lang"))
+             .select("o.lang", "o.source", leaning(F.col("n"), F.col("own"), F.col("larger")).alias("at")))
+    limits = ((F.col("at")[f"{m}_high"] + F.greatest(F.lit(least), SPREADS * (F.col("at")[f"{m}_high"] - F.col("at")[f"{m}_low"])))
+              .alias(m) for m, least in MEASURES.items())
+    return stored(leant.select("lang", "source", F.struct(*limits).alias("limits")), "quality")
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source",
@@ -119,9 +117,8 @@ def keep_good_documents(docs: DataFrame, text: str = "text", lang: str = "lang",
     """
     names = [f"c{i}" for i in range(len(docs.columns))]
     text, lang, source = (names[docs.columns.index(x)] for x in (text, lang, source))
-    measured = with_measures(docs.toDF(*names), text)
-    narrow = stored(measured.select(lang, source, "measures"), "quality")
-    judged = judge(measured, adaptive_limits(narrow, lang, source), lang, source)
+    measured = stored(with_measures(docs.toDF(*names), text), "quality")
+    judged = judge(measured, adaptive_limits(measured, lang, source), lang, source)
     return judged.where("kept").select(*names).toDF(*docs.columns)
 
 

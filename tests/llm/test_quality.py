@@ -46,6 +46,23 @@ def test_limits_follow_language_and_source(spark):
     assert ids == {r[0] for r in rows} - {2000, 2001}
 
 
+def test_limits_move_little_with_one_document(spark):
+    def limits(small):
+        rows = [("en", "small", i / 100, 4.0 + i % 3) for i in range(small)] + [("en", "large", i / 3000, 5.0 + i % 5) for i in range(600)]
+        measured = spark.createDataFrame(rows, "lang string, source string, share double, length double").select(
+            "lang", "source", F.struct(F.lit(False).alias("base_failed"), *(
+                F.col("length" if m == "word_length" else "share").alias(m) for m in quality.MEASURES)).alias("measures"))
+        return {r["source"]: r["limits"] for r in quality.adaptive_limits(measured).collect()}["small"]
+
+    # By hand: the quartiles of the source, its language and the corpus, here the same as the language.
+    share = sorted([i / 100 for i in range(40)] + [i / 3000 for i in range(600)])
+    low, high = ((40 * own + 50 * all_) / 90 for own, all_ in ((0.095, share[160]), (0.295, share[480])))
+    assert abs(limits(40)["symbol_share"] - (high + 3 * (high - low))) < 0.05
+    for n in (49, 99, 199):
+        before, after = limits(n), limits(n + 1)
+        assert all(abs(before[m] - after[m]) < 0.05 * before[m] for m in quality.MEASURES)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.keep_good_documents(docs).count() == 0
