@@ -10,11 +10,11 @@ segment on, every chain of consecutive segments stays within its share of the
 differences: ``l`` segments differ in at most ``3 * l / 8`` bits. So the first two
 segments of that chain are equal and the first five differ in one bit at most,
 which leaves two of the third to fifth equal as well. Each fingerprint is filed
-under the 24 keys of 32 bits that this allows. Pairs that share a key are held
-against the whole chain condition and then compared in full; keys shared by more
-fingerprints are compared at once, in blocks. Where too many share one, its other
-bits are parted in four: three differences leave one part equal, which makes four
-longer keys of fewer fingerprints each.
+under the 24 keys of 32 bits that this allows. Those that share a key are held
+against the budgets of the chain that the key begins, and only what stays within
+them is compared in full. A near pair meets under the key of its own chain. Where
+too many share a key, its other bits are parted in four: three differences leave
+one part equal, which makes four longer keys of fewer fingerprints each.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from logsentry.llm.storage import stored
 from logsentry.llm.words import Words, slices
 from logsentry.sources.tables import read_table
 
-SEGMENTS = 8
+SEGMENTS, MAX_BITS = 8, 3
 _CHAIN_PICKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4))
 CROWDED = 4096  # fingerprints under a key that are compared with each other at most
 
@@ -94,20 +94,22 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int =
     return docs.mapInArrow(run, schema)
 
 
-def _within_ring(differing: np.ndarray, max_bits: int) -> np.ndarray:
-    """Whether some chain of segments keeps within its share at every length."""
-    bits = np.stack([np.bitwise_count(differing >> np.uint64(8 * s) & np.uint64(255))
-                     for s in range(SEGMENTS)]).astype(np.int64)
-    good = np.zeros(differing.shape, bool)
-    for start in range(SEGMENTS):
-        sums = np.cumsum(np.roll(bits, -start, axis=0), axis=0)
-        budget = max_bits * np.arange(1, SEGMENTS + 1) // SEGMENTS
-        good |= (sums <= budget.reshape(-1, *[1] * differing.ndim)).all(axis=0)
-    return good
+def near_in_chain(apart: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+    """Where differences ``apart`` have at most three bits, by the chain from segment ``start``.
+
+    Chains grow by the lengths at which the budget is about to rise. Each step looks only at
+    what the one before left; the last is the comparison in full.
+    """
+    left = None
+    for length in (2, 5, 7, 8):
+        chain = np.uint64(sum(255 << 8 * ((start + s) % SEGMENTS) for s in range(length)))
+        within = np.bitwise_count((apart if left is None else apart[left]) & chain) <= MAX_BITS * length // SEGMENTS
+        left = np.nonzero(within) if left is None else tuple(x[within] for x in left)
+    return left
 
 
-def bucket_links(prints: np.ndarray, max_bits: int = 3, block: int = 512) -> list[tuple[int, int]]:
-    """Links that connect the distinct fingerprints of one bucket as all their near pairs would.
+def bucket_links(prints: np.ndarray, start: int, block: int = 512) -> list[tuple[int, int]]:
+    """Links that connect the distinct fingerprints of one key as all near pairs of its chain would.
 
     Works outwards: each fingerprint reached looks for its neighbours among those
     not yet reached, so a bucket gives fewer links than it has fingerprints.
@@ -117,8 +119,7 @@ def bucket_links(prints: np.ndarray, max_bits: int = 3, block: int = 512) -> lis
         front, left = left[:1], left[1:]
         while len(front) and len(left):
             here, front = front[:block], front[block:]
-            apart = here[:, None] ^ left[None, :]
-            rows, columns = np.nonzero(np.bitwise_count(apart) <= max_bits)
+            rows, columns = near_in_chain(here[:, None] ^ left[None, :], start)
             reached, first = np.unique(columns, return_index=True)
             links += zip(here[rows[first]].tolist(), left[reached].tolist())
             front = np.r_[front, left[reached]]
@@ -127,31 +128,34 @@ def bucket_links(prints: np.ndarray, max_bits: int = 3, block: int = 512) -> lis
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of pairs (a, b), those that pass the chain condition and then the full comparison."""
+    """Of pairs (a, b) under a key of the chain from ``start``, those that are near."""
     for batch in batches:
         a, b = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
-        chained = np.flatnonzero(_within_ring(a ^ b, 3))
-        near = chained[np.bitwise_count(a[chained] ^ b[chained]) <= 3]
-        yield batch.take(pa.array(near))
+        starts = batch.column(2).to_numpy()
+        for start in np.unique(starts):
+            own = np.flatnonzero(starts == start)
+            near, = near_in_chain(a[own] ^ b[own], int(start))
+            yield batch.select(["a", "b"]).take(pa.array(own[near]))
 
 
 def _near_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for prints in batch.column(0):
-            links = np.array(bucket_links(np.sort(prints.values.to_numpy().view(np.uint64))), np.uint64)
+        for prints, start in zip(batch.column(0), batch.column(1).to_pylist()):
+            links = np.array(bucket_links(np.sort(prints.values.to_numpy().view(np.uint64)), start), np.uint64)
             a, b = links.reshape(-1, 2).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _longer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each (print, mask) four times, with a quarter of the bits outside the mask added to it."""
+    """Each (print, mask, start) four times, with a quarter of the bits outside the mask added to it."""
     for batch in batches:
-        prints, masks = (batch.column(k).to_numpy() for k in range(2))
+        prints, masks, starts = (batch.column(k).to_numpy() for k in range(3))
         for mask in np.unique(masks):
-            own = prints[masks == mask]
+            own = masks == mask
             for part in np.array_split([b for b in range(64) if not int(mask) >> b & 1], 4):
                 longer = np.uint64(int(mask) % (1 << 64) | sum(1 << int(b) for b in part)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), longer))], ["print", "mask"])
+                yield pa.RecordBatch.from_arrays([pa.array(prints[own]), pa.array(np.full(own.sum(), longer)), pa.array(starts[own])],
+                                                 ["print", "mask", "start"])
 
 
 def fingerprint_links(prints: DataFrame, column: str = "fingerprint", crowded: int = CROWDED) -> DataFrame:
@@ -160,23 +164,24 @@ def fingerprint_links(prints: DataFrame, column: str = "fingerprint", crowded: i
     The links connect exactly the fingerprints that all near pairs connect. ``prints``
     lists each fingerprint once.
     """
-    masks = [sum(255 << 8 * ((start + s) % SEGMENTS) for s in chain) for start in range(SEGMENTS) for chain in _CHAIN_PICKS]
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    filed = prints.select(F.col(column).alias("print"), F.explode(F.array(*map(F.lit, signed)).cast("array<bigint>")).alias("mask"))
-    key, links = ["mask", "held"], []
+    masks = [(sum(255 << 8 * ((start + s) % SEGMENTS) for s in chain), start) for start in range(SEGMENTS) for chain in _CHAIN_PICKS]
+    ways = F.array(*(F.struct(F.lit(int(np.uint64(m).view(np.int64))).cast("bigint").alias("mask"), F.lit(start).alias("start"))
+                     for m, start in masks))
+    filed = prints.select(F.col(column).alias("print"), F.inline(ways))
+    key, links = ["mask", "start", "held"], []
     while True:
-        keyed = filed.select("print", "mask", F.col("print").bitwiseAND(F.col("mask")).alias("held"))
+        keyed = filed.select("print", "mask", "start", F.col("print").bitwiseAND(F.col("mask")).alias("held"))
         shared = stored(keyed.groupBy(key).agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b"))
                         .where("n > 1"), "simhash")
         several = keyed.join(shared.where((F.col("n") > 2) & (F.col("n") <= crowded)).select(key), key, "left_semi")
-        links += [shared.where("n = 2").select("a", "b").mapInArrow(_near_pairs, "a bigint, b bigint"),
-                  several.groupBy(key).agg(F.collect_list("print").alias("prints")).select("prints")
+        links += [shared.where("n = 2").select("a", "b", "start").mapInArrow(_near_pairs, "a bigint, b bigint"),
+                  several.groupBy(key).agg(F.collect_list("print").alias("prints")).select("prints", "start")
                   .mapInArrow(_near_in_buckets, "a bigint, b bigint")]
         full = shared.where(F.col("n") > crowded).select(key)
         if full.isEmpty():
             return reduce(DataFrame.unionByName, links).distinct()
-        filed = stored(keyed.join(full, key, "left_semi").select("print", "mask")
-                       .mapInArrow(_longer_keys, "print bigint, mask bigint").distinct(), "simhash")
+        filed = stored(keyed.join(full, key, "left_semi").select("print", "mask", "start")
+                       .mapInArrow(_longer_keys, "print bigint, mask bigint, start int").distinct(), "simhash")
 
 
 def near_duplicate_groups(prints: DataFrame, member: str = "doc_id",

@@ -52,6 +52,16 @@ def test_dense_fingerprints_link_as_all_pairs(spark):
     assert {i: by[p] for i, p in rows} == groups(prints)
 
 
+def test_every_near_pair_passes_its_chain():
+    draw = random.Random(4)
+    apart = [sum(1 << b for b in draw.sample(range(64), draw.randint(0, 5))) for _ in range(3000)]
+    passed = set()
+    for start in range(simhash.SEGMENTS):
+        near, = simhash.near_in_chain(np.array(apart, np.uint64), start)
+        passed |= set(near.tolist())
+    assert passed == {i for i, x in enumerate(apart) if x.bit_count() <= 3}
+
+
 def test_crowded_keys_lose_no_link(spark):
     draw = random.Random(2)
     prints = {i: draw.getrandbits(12) << 30 | draw.getrandbits(10) for i in range(400)}  # most keys are shared by all
