@@ -15,6 +15,32 @@ def test_differencing_is_tight():
     assert shards.difference(np.array([3, 2]), 1).tolist() == [0, 0]
 
 
+def test_differencing_evens_out_what_is_there():
+    draw = random.Random(5)
+    sizes = np.array([draw.randint(1, 900) for _ in range(2000)])
+    filled = np.array([50_000, 50_000, 20_000, 0, 0, 0])
+    sums = filled + np.bincount(shards.difference(sizes, 6, filled), sizes, 6)
+    assert sums.max() - sums.min() <= 5
+
+
+def test_a_large_group_leaves_the_others_even():
+    draw = random.Random(7)
+    sizes = np.array([10 ** 7, *(draw.randint(1, 900) for _ in range(2000)), 10 ** 6])
+    sums = np.sort(np.bincount(shards.difference(sizes, 8), sizes, 8))
+    assert sums[-2:].tolist() == [10 ** 6, 10 ** 7] and sums[5] - sums[0] <= 5
+
+
+def test_sets_of_shards_are_as_even(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARDS_AT_ONCE", 4)
+    draw = random.Random(6)
+    size = {i: draw.randint(1, 5000) for i in range(4000)}
+    placed = shards.balance_groups(spark.createDataFrame(list(size.items()), "key long, bytes long"), 14).collect()
+    sums = np.zeros(14)
+    for r in placed:
+        sums[r["shard"]] += size[r["key"]]
+    assert len(placed) == len(size) and sums.max() - sums.min() <= 100
+
+
 def test_several_levels_stay_tight(spark, monkeypatch):
     monkeypatch.setattr(shards, "GROUPS_A_TASK", 1000)
     draw = random.Random(3)
