@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from logsentry.llm.storage import stored
 from logsentry.llm.words import ALPHANUMERIC, Words, slices
 from logsentry.sources.tables import read_table
 
@@ -154,62 +157,81 @@ def _lists(owner: np.ndarray, count: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(count + 1)), pa.int32()), values)
 
 
+def _hits(texts: pa.Array, ids: pa.Array, phrases: tuple) -> list[pa.Array]:
+    """For each text its number of words, the spans hit and the items that they come from."""
+    counts, hit, pairs = _find(texts, *phrases)
+    first = np.concatenate([[0], np.cumsum(counts)])
+    before = np.concatenate([[False], hit[:-1]])[:len(hit)]
+    after = np.concatenate([hit[1:], [False]])[:len(hit)]
+    heads, tails = np.zeros(len(hit), bool), np.zeros(len(hit), bool)
+    heads[first[:-1][counts > 0]], tails[first[1:][counts > 0] - 1] = True, True
+    begin = np.flatnonzero(hit & (heads | ~before))
+    end = np.flatnonzero(hit & (tails | ~after)) + 1
+    owner = np.searchsorted(first, begin, side="right") - 1
+    spans = pa.StructArray.from_arrays([pa.array(begin - first[owner]), pa.array(end - first[owner])], ["begin", "end"])
+    named = ids.take(pa.array(pairs[:, 1])) if len(pairs) else ids.slice(0, 0)
+    return [pa.array(counts.astype(np.int64)), _lists(owner, len(counts), spans), _lists(pairs[:, 0], len(counts), named)]
+
+
+ADDED = ["n_words", "hit_spans", "hit_items"]
+
+
+def _search(docs: DataFrame, text: str, items: Broadcast, window: int) -> DataFrame:
+    """``docs`` with ``ADDED`` for the items of one block."""
+    schema = docs.select("*", F.lit(0).cast("bigint").alias("n_words"), F.array().cast(SPANS).alias("hit_spans"),
+                         F.array().cast("array<string>").alias("hit_items")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = pa.array([i for i, _ in items.value], pa.string())
+        phrases = _phrases(items.value, window)
+        for batch in batches:
+            for part in slices(batch, text):
+                yield pa.RecordBatch.from_arrays([*part.columns, *_hits(part.column(text), ids, phrases)],
+                                                 [*part.schema.names, *ADDED])
+
+    return docs.mapInArrow(run, schema)
+
+
 def find_phrases(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                  item_text: str = "text", window: int = 13, keep_text: bool = True,
                  block_bytes: int = 8 << 20) -> DataFrame:
-    """Add ``n_words``, ``hit_spans`` and ``hit_items`` to every document.
+    """Add ``n_words``, ``hit_spans`` and ``hit_items`` to every document, in place of columns so named.
 
     A phrase is any ``window`` consecutive words of an item, or all words of a shorter
     one. Words are runs of ASCII letters and digits and non-ASCII characters, A-Z
     lower-cased. ``hit_spans`` are word positions (end excluded) covered by phrases,
     merged; ``hit_items`` the ids, as strings, of the items they come from. Items go
-    to the tasks in blocks of about ``block_bytes``, each searched in all documents.
+    to the tasks in blocks of about ``block_bytes``, each searched in all documents. Where
+    there are several, a block's hits are stored before the next block is sent out.
     Null texts have no words. Items without an id are searched too, but ``hit_items`` can't name them.
     """
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna(subset="text").distinct()
     whole = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(whole / block_bytes) or 1
-    names = docs.columns
-    docs = docs.select("*", F.lit(0).cast("bigint").alias("n_words"), F.array().cast(SPANS).alias("hit_spans"),
-                       F.array().cast("array<string>").alias("hit_items"))
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(r["id"], r["text"]) for r in rows])
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids = pa.array([i for i, _ in shared.value], pa.string())
-            vocabulary, windows, owners = _phrases(shared.value, window)
-            for batch in batches:
-                for part in slices(batch, text):
-                    counts, hit, pairs = _find(part.column(text), vocabulary, windows, owners)
-                    first = np.concatenate([[0], np.cumsum(counts)])
-                    before = np.concatenate([[False], hit[:-1]])[:len(hit)]
-                    after = np.concatenate([hit[1:], [False]])[:len(hit)]
-                    heads, tails = np.zeros(len(hit), bool), np.zeros(len(hit), bool)
-                    inner = first[:-1][counts > 0]
-                    heads[inner], tails[first[1:][counts > 0] - 1] = True, True
-                    begin = np.flatnonzero(hit & (heads | ~before))
-                    end = np.flatnonzero(hit & (tails | ~after)) + 1
-                    owner = np.searchsorted(first, begin, side="right") - 1
-                    spans = pa.StructArray.from_arrays([pa.array(begin - first[owner]), pa.array(end - first[owner])],
-                                                       ["begin", "end"])
-                    named = ids.take(pa.array(pairs[:, 1])) if len(pairs) else ids.slice(0, 0)
-                    columns = [part.column(c) for c in part.schema.names[:-3]]
-                    old = [part.column(c) for c in part.schema.names[-2:]]
-                    new = [_lists(owner, len(counts), spans), _lists(pairs[:, 0], len(counts), named)]
-                    if block:
-                        new = [_joined(a, b) for a, b in zip(old, new)]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64)), *new], part.schema.names)
-
-        docs = docs.mapInArrow(run, docs.schema)
-    spans = F.col("hit_spans") if blocks == 1 else merged_spans(F.col("hit_spans"))
-    return docs.select(*(n for n in names if keep_text or n != text), "n_words", spans.alias("hit_spans"),
-                       F.array_compact(F.array_distinct("hit_items")).alias("hit_items"))
-
-
-def _joined(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Lists of ``a`` followed by those of ``b``."""
-    return pa.array([x + y for x, y in zip(a.to_pylist(), b.to_pylist())], a.type)
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    said, rows = names[docs.columns.index(text)], docs.toDF(*names)
+    kept = {new: old for new, old in zip(names, docs.columns) if old not in ADDED and (keep_text or new != said)}
+
+    def sent(block: int) -> Broadcast:
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
+        return docs.sparkSession.sparkContext.broadcast([(r["id"], r["text"]) for r in own])
+
+    if blocks == 1:
+        found = _search(rows, said, sent(0), window)
+    else:
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "decontamination")
+        hits = []
+        for block in range(blocks):
+            shared = sent(block)
+            own = _search(rows.select("row", said), said, shared, window).select("row", *ADDED)
+            hits.append(stored(own if block == 0 else own.where(F.size("hit_spans") > 0), "decontamination"))
+            shared.destroy()
+        together = reduce(DataFrame.unionByName, hits).groupBy("row").agg(
+            F.max("n_words").alias("n_words"), merged_spans(F.flatten(F.collect_list("hit_spans"))).alias("hit_spans"),
+            F.flatten(F.collect_list("hit_items")).alias("hit_items"))
+        found = rows.join(together, "row")
+    return found.select(*kept, "n_words", "hit_spans", F.array_compact(F.array_distinct("hit_items")).alias("hit_items")) \
+        .toDF(*kept.values(), *ADDED)
 
 
 def merged_spans(spans: Column) -> Column:

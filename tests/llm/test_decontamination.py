@@ -62,3 +62,7 @@ def test_odd_tables(spark):
     assert d.drop_contaminated(docs, none).collect() == docs.collect()
     assert [r["doc_id"] for r in d.drop_contaminated(docs, same).collect()] == [None]
     assert d.drop_contaminated(docs.limit(0), same).count() == 0
+    for size in (8 << 20, 2):
+        found = d.find_phrases(docs, same.union(same.selectExpr("2", "'y'")), block_bytes=size)
+        assert found.columns == ["doc_id", "text", "n_words", "hit_spans", "hit_items"]
+        assert {(r["doc_id"], r["n_words"], *map(tuple, r["hit_spans"])) for r in found.collect()} == {(1, 2, (0, 2)), (None, 0)}
