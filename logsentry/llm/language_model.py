@@ -282,15 +282,19 @@ def score_texts(docs: DataFrame, learned: str, text: str = "text") -> DataFrame:
     """Score every row's ``text`` after learning from the rows where ``learned`` is true.
 
     Adds n_tokens, n_known, train_tokens, base_score (add-one unigram model) and score,
-    both log10 probabilities of the whole text and its end; ``text`` goes. Null texts
-    count as empty. With nothing to learn from, every word is unseen.
+    both log10 probabilities of the whole text and its end; ``text`` goes, and so do columns
+    named like those added. Null texts count as empty. With nothing to learn from, every word is unseen.
     """
     spark = docs.sparkSession
-    counts = stored(count_words(docs.where(learned), text), "language_model")
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kept_names = [c for c in docs.columns if c not in (text, *added)]
+    names = [f"c{i}" for i in range(len(kept_names))]
+    docs = docs.select(*kept_names, F.expr(learned), text).toDF(*names, "learned", "text")
+    counts = stored(count_words(docs.where("learned")), "language_model")
     vocabulary = Vocabulary(counts)
-    rows = encode_texts(docs.withColumn("row", F.monotonically_increasing_id()), vocabulary, text)
+    rows = encode_texts(docs.withColumn("row", F.monotonically_increasing_id()), vocabulary)
     rows = stored(rows, "language_model")
-    model = spark.sparkContext.broadcast(train(rows.where(learned), vocabulary.size))
+    model = spark.sparkContext.broadcast(train(rows.where("learned"), vocabulary.size))
     kept = [c for c in rows.columns if c not in ("symbols", "rare")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,15 +309,14 @@ def score_texts(docs: DataFrame, learned: str, text: str = "text") -> DataFrame:
     # Rare words: look up their counts, and sum what they add for each text.
     rare = rows.select("row", F.explode("rare").alias("word")).select("row", "word.hash", F.col("word.n").alias("times"))
     count = F.coalesce("n", F.lit(0))
-    added = (rare.join(counts.select("hash", "n"), "hash", "left").groupBy("row").agg(
+    looked_up = (rare.join(counts.select("hash", "n"), "hash", "left").groupBy("row").agg(
         F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10((count + 1) / F.lit(float(vocabulary.tokens + vocabulary.types + 1)))).alias("more_base"),
         F.sum(F.col("times") * F.log10(count + UNSEEN)).alias("more_within")))
     more = {c: F.coalesce(c, F.lit(0)) for c in ("more_known", "more_base", "more_within")}
-    return scored.join(added, "row", "left").select(
-        *(c for c in docs.columns if c != text), "n_tokens", (F.col("n_known") + more["more_known"]).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"), (F.col("base") + more["more_base"]).alias("base_score"),
-        (F.col("chain") + F.col("within") + more["more_within"]).alias("score"))
+    return scored.join(looked_up, "row", "left").select(
+        *names, "n_tokens", F.col("n_known") + more["more_known"], F.lit(vocabulary.tokens).cast("bigint"),
+        F.col("base") + more["more_base"], F.col("chain") + F.col("within") + more["more_within"]).toDF(*kept_names, *added)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

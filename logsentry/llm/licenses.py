@@ -199,9 +199,12 @@ def find_licenses(docs: DataFrame, classifier: Classifier, text: str = "text") -
     """A row for each paragraph with a licence notice: family or ``unknown``, probability, confirmed.
 
     ``confirmed`` tells whether the paragraph holds most of a template of its family. Null and
-    empty texts have no paragraphs. ``docs`` may have any columns but those added here.
+    empty texts have no paragraphs. Columns of ``docs`` named like those added are replaced.
     """
-    said = paragraphs(docs, text).select("*", _once(words(F.col("line")), "said"))
+    added = ["paragraph", "notice", "family", "probability", "confirmed"]
+    kept = [c for c in docs.columns if c not in (text, *added)]
+    names = [f"c{i}" for i in range(len(kept))]
+    said = paragraphs(docs.select(*kept, text).toDF(*names, "text")).select("*", _once(words(F.col("line")), "said"))
     margins = said.select("*", _once(classifier.margins(_terms(F.col("said"))), "margins"))
     chances = margins.select("*", _once(_chances("margins"), "chances"))
     likeliest = F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))
@@ -214,9 +217,8 @@ def find_licenses(docs: DataFrame, classifier: Classifier, text: str = "text") -
     # A step of its own, so that what is compared is computed once.
     compared = found.withColumn("own", _shingles(F.col("said"))).withColumn("wanted", F.element_at(wanted, F.col("guess")))
     confirmed = F.coalesce(F.exists("wanted", lambda w: F.size(F.array_intersect(w, F.col("own"))) >= CONFIRMED_SHARE * F.size(w)), F.lit(False))
-    return compared.select(*(c for c in docs.columns if c != text), "paragraph", F.col("line").alias("notice"),
-                        F.when(F.col("probability") >= classifier.least, F.col("guess")).otherwise("unknown").alias("family"),
-                        "probability", confirmed.alias("confirmed"))
+    return compared.select(*names, "paragraph", "line", F.when(F.col("probability") >= classifier.least, F.col("guess")).otherwise("unknown"),
+                           "probability", confirmed).toDF(*kept, *added)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -338,15 +338,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowded: int = CROWDED)
     """Add ``kept_text``, each text without its repeated strings, with counts of bytes and pieces.
 
     All copies of a string go, also inside one text. ``kept_sha256`` is of the bytes left;
-    ``kept_text`` leaves out characters that a cut went through. ``text`` goes.
+    ``kept_text`` leaves out characters that a cut went through. ``text`` goes, and so do
+    columns named like those added.
     """
-    rest = [c for c in docs.columns if c != text]
+    added = ("n_bytes bigint", "n_removed bigint", "n_spans bigint", "kept_sha256 string", "kept_text string")
+    rest = [c for c in docs.columns if c not in (text, *(a.split()[0] for a in added))]
     names = [f"c{i}" for i in range(len(rest))]
     rows = docs.select(*rest, text).toDF(*names, "text").withColumn(
         "key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     spans = repeated_spans(rows, crowded)
     joined = rows.join(spans, "key", "left").select(*names, "text", "spans")
-    added = ("n_bytes bigint", "n_removed bigint", "n_spans bigint", "kept_sha256 string", "kept_text string")
     kinds = ", ".join([*(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, docs.select(*rest).schema)), *added])
     return joined.mapInArrow(_cut_texts, kinds).toDF(*rest, *(a.split()[0] for a in added))
 

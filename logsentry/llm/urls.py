@@ -32,8 +32,12 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, url: str = "url",
     subdomains where the URL's path starts with the rule's path. The longest
     fitting rule wins; of equally long ones the block rule, then the first by code
     point. Without one, ``rule`` is null and ``verdict`` is ``default``. Rules with a
-    null part are left out. ``pages`` may have any other columns but these four.
+    null part are left out. Columns of ``pages`` named like these four are replaced.
     """
+    added = ["host", "path", "rule", "verdict"]
+    names = [f"c{i}" for i in range(len(pages.columns))]
+    kept = {new: old for new, old in zip(names, pages.columns) if old not in added}
+    url, pages = names[pages.columns.index(url)], pages.toDF(*names)
     # A rule is filed under its path up to the last slash; the rest is checked on the match.
     folder = F.regexp_extract("path", r"(?s)^(.*/)?", 0)
     filed = (rules.dropna(subset=["host", "path", "action"]).distinct()
@@ -61,6 +65,5 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, url: str = "url",
     # Stored, so that Spark shuffles it anew and can split a URL that many pages share.
     fitting = stored(fitting, "urls")
     return (pages.join(fitting, pages[url] == fitting["seen"], "left")
-            .select(*(pages[c] for c in pages.columns), url_host(pages[url]).alias("host"),
-                    url_path(pages[url]).alias("path"), F.col("best.rule").alias("rule"),
-                    F.coalesce("best.action", F.lit(default)).alias("verdict")))
+            .select(*kept, url_host(F.col(url)), url_path(F.col(url)), "best.rule", F.coalesce("best.action", F.lit(default)))
+            .toDF(*kept.values(), *added))

@@ -82,3 +82,10 @@ def test_odd_rows(spark):
     assert all(math.isfinite(r["score"]) for r in rows)
     assert lm.score_texts(docs.where("doc_id = 3"), "learned").first()["n_known"] == 0
     assert lm.score_texts(docs.limit(0), "learned").count() == 0
+
+
+def test_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6, 7)], "row long, text string, base int, symbols int, score int")
+    made = lm.score_texts(docs, "row = 1")
+    assert made.columns == ["row", "base", "symbols", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert tuple(made.first())[:6] == (1, 5, 6, 3, 3, 3)

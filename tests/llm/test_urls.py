@@ -31,3 +31,11 @@ def test_no_rules(spark):
     rules = spark.createDataFrame([], "host string, path string, action string")
     pages = spark.createDataFrame([("http://a.b/c", 1)], "url string, n int")
     assert tuple(urls.apply_url_rules(pages, rules, default="block").first()) == ("http://a.b/c", 1, "a.b", "/c", None, "block")
+
+
+def test_clashing_names(spark):
+    rules = spark.createDataFrame([("b", "/", "block")], "host string, path string, action string")
+    pages = spark.createDataFrame([("http://a.b/c", 1, 2, 3)], "url string, best int, seen int, rule int")
+    made = urls.apply_url_rules(pages, rules)
+    assert made.columns == ["url", "best", "seen", "host", "path", "rule", "verdict"]
+    assert tuple(made.first()) == ("http://a.b/c", 1, 2, "a.b", "/c", "b/", "block")
