@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.session import new_run_dir
-from logsentry.sinks.archive import HOUR_PARTITIONS, compact_partitions
+from logsentry.sinks.archive import HOUR_PARTITIONS, compact_partitions, partition_files
 from logsentry.sinks.sql import append_sql_table
+from logsentry.sinks.tables import append_and_read
 from logsentry.sources.archive import read_archive_hour
 from logsentry.sources.files import read_csv_text
 from logsentry.streaming.batches import BATCH, replace_batches, stored_parts
@@ -59,9 +60,12 @@ def compact_topic_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """
     keys = ["topic", *HOUR_PARTITIONS]
 
-    def write(parts: list[DataFrame], folder: str) -> None:
+    def write(parts: list[DataFrame], folder: str) -> DataFrame:
         columns = [c for c in parts[0].columns if c not in BATCH]
-        compact_partitions([p.select(*columns) for p in parts], folder, keys)
+        # Listing the files reads the whole archive, so the list is stored for all who need it.
+        files = append_and_read(spark, partition_files(parts, [*keys, *BATCH]), f"{new_run_dir(spark, 'archive_compaction')}/files")
+        compact_partitions([p.select(*columns) for p in parts], files, folder, keys)
+        return files.where(F.col("batch_id").isNotNull())
 
     replace_batches(spark, archive_path, write)
     return reduce(DataFrame.unionByName, [

@@ -34,28 +34,42 @@ def write_hourly_archive(df: DataFrame, path: str, ts_col: str,
     rows.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
-def compact_partitions(parts: list[DataFrame], path: str, keys: list[str], file_bytes: int = 128 << 20) -> None:
-    """Write stored rows anew at ``path``, partitioned by ``keys``, in few large files.
+def _together(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
 
-    A partition gets one file at most for each started ``file_bytes`` of its present files.
-    Each of ``parts`` must come straight from files. Raises an error if any partition's row
-    count differs afterwards.
+def partition_files(parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """One row for each stored file with rows: its partition ``keys``, ``file_size`` and number of ``rows``.
+
+    Each of ``parts`` must come straight from files. Keys that a part does not have are null.
     """
-    def together(frames: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, frames)
+    return _together([
+        p.groupBy(*(k for k in keys if k in p.columns), "_metadata.file_path", "_metadata.file_size")
+        .agg(F.count(F.lit(1)).alias("rows")).drop("file_path") for p in parts])
+
 
+def compact_partitions(parts: list[DataFrame], files: DataFrame, path: str, keys: list[str],
+                       file_bytes: int = 128 << 20) -> None:
+    """Write stored rows anew at ``path``, partitioned by ``keys``, in few large files.
+
+    ``files`` lists the present files of ``parts``, as :func:`partition_files` does. A partition gets
+    one file at most for each started ``file_bytes`` of them. Raises an error if any partition's row
+    count differs afterwards, or if a row lacks a key.
+    """
     of = [f"_of_{k}" for k in keys]
-    files = together([p.select(*keys, "_metadata.file_path", "_metadata.file_size").distinct() for p in parts])
-    sizes = (files.groupBy(*(F.col(k).alias(o) for k, o in zip(keys, of)))
-             .agg(F.ceil(F.sum("file_size") / file_bytes).alias("_files")))
-    rows = together([p.select(*parts[0].columns) for p in parts])
-    dealt = lookup(rows, sizes, dict(zip(keys, of))).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
+    # Only partitions too large for one file are looked up, so the table stays small beside the rows.
+    large = (files.groupBy(*(F.col(k).alias(o) for k, o in zip(keys, of)))
+             .agg(F.ceil(F.sum("file_size") / file_bytes).alias("_files")).where("_files > 1"))
+    rows = _together(parts)
+    # Rows that lack a key are left out, and the counts below then differ.
+    dealt = lookup(rows.dropna(subset=keys), large, dict(zip(keys, of)), "left").withColumn(
+        "_file", F.pmod(F.xxhash64(*rows.columns), F.coalesce("_files", F.lit(1))))
     # A fixed number of tasks: small archives take their time in making files, not in moving bytes.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt.repartition(tasks, *keys, "_file").select(*rows.columns).write.partitionBy(*keys).parquet(path)
 
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    change = together([r.select(*keys, F.lit(n).alias("n")) for r, n in ((rows, 1), (written, -1))]) \
+    change = _together([files.select(*keys, F.col("rows").alias("n")), written.select(*keys, F.lit(-1).alias("n"))]) \
         .groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")
     if not change.isEmpty():
         raise RuntimeError(f"row counts changed while compacting into {path}")

@@ -136,19 +136,21 @@ def replaced_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{replaced}/batches") if replaced else None
 
 
-def replace_batches(spark: SparkSession, path: str, write: Callable[[list[DataFrame], str], None],
+def replace_batches(spark: SparkSession, path: str, write: Callable[[list[DataFrame], str], DataFrame | None],
                     more: DataFrame | None = None) -> str:
     """Write all stored rows anew and put the result in force; returns its folder.
 
-    ``write(parts, folder)`` gets the parts of :func:`stored_parts` and stores the new rows.
-    If it fails, nothing changes. ``more`` lists further (query, batch_id) pairs that the new rows hold.
+    ``write(parts, folder)`` gets the parts of :func:`stored_parts` and stores the new rows. It may
+    return a table with the (query, batch_id) pairs of the last part, which is else read again for
+    them. If it fails, nothing changes. ``more`` lists further (query, batch_id) pairs that the new rows hold.
     """
     parts = stored_parts(spark, path)
-    batches = parts[-1].select(*BATCH)
-    for other in (replaced_batches(spark, path), more):
-        batches = batches if other is None else batches.unionByName(other.select(*BATCH))
+    folded = replaced_batches(spark, path)
     folder = f"{path}/{_STAGING}/{uuid.uuid4().hex}"
-    write(parts, f"{folder}/rows")
+    found = write(parts, f"{folder}/rows")
+    batches = (parts[-1] if found is None else found).select(*BATCH)
+    for other in (folded, more):
+        batches = batches if other is None else batches.unionByName(other.select(*BATCH))
     batches.distinct().write.parquet(f"{folder}/batches")
     target = f"{path}/{_REPLACED}/{time.time_ns():020d}"
     _Folders(spark, path).move(folder, target)

@@ -1,10 +1,11 @@
 """Compacting a batch archive keeps every row, in one file a partition, whatever happens midway."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsentry.plans import archives
-from logsentry.sinks.archive import HOUR_PARTITIONS
-from logsentry.streaming.batches import read_batches, write_batch
+from logsentry.sinks.archive import HOUR_PARTITIONS, compact_partitions, partition_files
+from logsentry.streaming.batches import BATCH, read_batches, replace_batches, replaced_batches, stored_parts, write_batch
 
 SCHEMA = "topic string, value string, year int, month int, day int, hour int"
 # Made-up messages, one of them broken on purpose.
@@ -50,3 +51,42 @@ def test_a_failure_midway_changes_nothing(spark, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError, match="lost"):
         archives.compact_topic_archive(spark, path)
     assert _rows(read_batches(spark, path)) == sorted(BATCHES[0], key=str)
+
+
+def test_one_list_of_files_serves_sizes_counts_and_batches(spark, tmp_path):
+    path, keys = f"{tmp_path}/messages", ["topic", *HOUR_PARTITIONS]
+    for number, rows in enumerate(BATCHES):
+        _store(spark, path, number, rows)
+    files = partition_files(stored_parts(spark, path), [*keys, *BATCH]).where("batch_id = 1")
+    assert sorted(tuple(r) for r in files.select("topic", "hour", "query", "rows").collect()) == [
+        ("a", 0, "batch", 1), ("a", 1, "batch", 1)]
+
+    # What the writer lists is taken over, without another look at the rows.
+    def write(parts, folder):
+        parts[0].select(*keys, "value").write.parquet(folder)
+        return files
+
+    replace_batches(spark, path, write)
+    assert [tuple(r) for r in replaced_batches(spark, path).collect()] == [("batch", 1)]
+
+
+def test_a_large_partition_gets_several_files_and_a_small_one_gets_one(spark, tmp_path):
+    path, keys = f"{tmp_path}/messages", ["topic", *HOUR_PARTITIONS]
+    rows = [("a", str(n), 2024, 3, 1, 0) for n in range(2000)] + [("b", None, 2024, 3, 1, 0)] * 2
+    _store(spark, path, 0, rows)
+    parts = [p.drop(*BATCH) for p in stored_parts(spark, path)]
+    files = partition_files(parts, keys)
+    size = {r["topic"]: r["size"] for r in files.groupBy("topic").agg(F.sum("file_size").alias("size")).collect()}
+    compact_partitions(parts, files, f"{tmp_path}/new", keys, size["b"])
+    new = spark.read.parquet(f"{tmp_path}/new")
+    assert _rows(new) == sorted(rows, key=str)
+    made = {r["topic"]: r["n"] for r in new.groupBy("topic").agg(F.count_distinct("_metadata.file_path").alias("n")).collect()}
+    assert made["b"] == 1 < made["a"] <= -(-size["a"] // size["b"])
+
+
+def test_a_row_without_an_hour_stops_the_compaction(spark, tmp_path):
+    path, rows = f"{tmp_path}/messages", BATCHES[0] + [("a", "x", 2024, 3, 1, None)]
+    _store(spark, path, 0, rows)
+    with pytest.raises(RuntimeError, match="row counts changed"):
+        archives.compact_topic_archive(spark, path)
+    assert _rows(read_batches(spark, path)) == sorted(rows, key=str)
