beaconing_connections: find gaps, first and last contact in one pass without joins

Symptom: the job wrote and read 185 MB of shuffle for 0.01 GB of connections and worked out the distinct contacts twice.
Evidence: the plan had 9 exchanges and 2 sort-merge joins. One join brought back each pair's number of contacts and its first and last one, the other each row's last second of the day before; the gap histogram was shuffled twice.
Fix: the last second of an earlier day comes as one more row into the day's own sort, gaps are counted by day before they are gathered by pair, and those counts also give the number of contacts and the first and last one. Incidents use the same step for earlier seconds and return what they did.
Effect: at 1 GB of input CPU 858 -> 644 s, shuffle 2.43 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 415 -> 247 MB; at 6 GB of input CPU 3218 -> 2617 s, shuffle 16.12 -> 8.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.63 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 756 -> 639 s, shuffle 2.43 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 415 -> 247 MB.

@@ -18,19 +18,23 @@ def beacons(contacts: DataFrame, least_gaps: int = 10, percent: int = 80, tolera
     of them within ``tolerance`` seconds of their median, the ``period``. Rows with a null take no part.
 
     The median comes from a histogram of each pair's gaps, so a pair in constant contact is never
-    sorted as a whole.
+    sorted as a whole. Gaps are counted by day, where they are found, and only the counts are gathered
+    by pair. They also tell the first contact, for all gaps together lead from it to the last one.
     """
     once = contacts.select(*PAIR, "second").dropna().distinct()
-    gaps = (with_previous(once, PAIR).where(F.col("previous").isNotNull())
-            .groupBy(*PAIR, (F.col("second") - F.col("previous")).alias("gap")).agg(F.count(F.lit(1)).alias("n")))
+    daily = (with_previous(once, PAIR).where(F.col("previous").isNotNull())
+             .groupBy(*PAIR, "day", (F.col("second") - F.col("previous")).alias("gap"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("second").alias("last")))
+    gaps = daily.repartition(*PAIR).groupBy(*PAIR, "gap").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
     pair = Window.partitionBy(*PAIR)
     counted = gaps.select("*", F.sum("n").over(pair).alias("gaps"), F.sum("n").over(pair.orderBy("gap")).alias("upto")) \
         .where(F.col("gaps") >= least_gaps)
     lower, upper = (F.min(F.when(2 * F.col("upto") >= F.col("gaps") + more, F.col("gap"))).over(pair) for more in (0, 1))
     regular = (counted.withColumn("period", (lower + upper) / 2)
                .groupBy(*PAIR, "period", "gaps")
-               .agg(F.sum(F.when(F.abs(F.col("gap") - F.col("period")) <= tolerance, F.col("n")).otherwise(0)).alias("regular"))
+               .agg(F.sum(F.when(F.abs(F.col("gap") - F.col("period")) <= tolerance, F.col("n")).otherwise(0)).alias("regular"),
+                    F.max("last").alias("last"), F.sum(F.col("gap") * F.col("n")).alias("span"))
                .where(100 * F.col("regular") >= percent * F.col("gaps")))
-    seen = once.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("contacts"), F.min("second").alias("first"), F.max("second").alias("last"))
-    return regular.join(seen, PAIR).select(
-        *PAIR, "contacts", "period", F.timestamp_seconds("first").alias("first_seen"), F.timestamp_seconds("last").alias("last_seen"))
+    return regular.select(
+        *PAIR, (F.col("gaps") + 1).alias("contacts"), "period",
+        F.timestamp_seconds(F.col("last") - F.col("span")).alias("first_seen"), F.timestamp_seconds("last").alias("last_seen"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logsentry.operators.alerts import campaigns, timed_alert_counts
 from logsentry.operators.beacons import beacons
 from logsentry.operators.components import components
+from logsentry.operators.gaps import with_previous
 from logsentry.operators.sketches import frequent_values, hourly_frequent_values
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -67,6 +68,19 @@ def test_regular_contacts_are_beacons(spark):
     frame = spark.createDataFrame(rows + rows[:50] + [("a", None, 5), ("a", "steady", None)], "src_ip string, dst_ip string, second bigint")
     got = beacons(frame).select("src_ip", "dst_ip", "contacts", "period", F.unix_seconds("first_seen"), F.unix_seconds("last_seen"))
     assert {tuple(r) for r in got.collect()} == expected and len(expected) >= 2
+    # One pass over the contacts tells all, so nothing needs to be joined.
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_previous_second_is_found_days_before_and_among_repeats(spark):
+    day = 86_400
+    rows = [("a", 5, "x"), ("a", 5, "x"), ("a", 9, None), ("a", 3 * day, "y"), ("a", 3 * day + 1, "z"), ("a", -1, "w"),
+            ("b", 7, "x"), (None, 7, "x"), (None, 8, "x"), ("b", None, "x")]
+    found = with_previous(spark.createDataFrame(rows, "key string, second bigint, note string"), ["key"])
+    assert found.columns == ["key", "day", "second", "note", "previous"]
+    assert Counter(tuple(r) for r in found.collect()) == Counter([
+        ("a", -1, -1, "w", None), ("a", 0, 5, "x", -1), ("a", 0, 5, "x", 5), ("a", 0, 9, None, 5),
+        ("a", 3, 3 * day, "y", 9), ("a", 3, 3 * day + 1, "z", 3 * day), ("b", 0, 7, "x", None)])
 
 
 def test_frequent_sources_keep_their_bounds(spark):
