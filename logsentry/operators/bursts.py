break_in_suspects: count recent failures by running totals instead of summing each day anew

Symptom: CPU time grew faster than the logon table, most of all for a source with many logons.
Evidence: for every logon the window summed all failures of the source in the day before again, so the work grew with the square of a source's daily logons. With one source behind a fifth of the rows, ten times the rows took 35 times the CPU (4.7 s to 162.5 s).
Fix: a failure adds to a running total when it happens and is taken off when it is a day old. Logon times are now parsed only for the result codes that matter.
Effect: at 1 GB of input CPU 696 -> 363 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 8023 -> 1107 s, shuffle 2.94 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 470 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 9736 -> 404 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 1469 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -176,25 +176,35 @@ def break_in_suspects(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     time or a source take no part.
 
     Failures are counted per source and second first. Each counted second is placed in its
-    own ``window_seconds``-wide bucket and in the next one, so that no task needs a busy
-    source's whole history.
+    own ``window_seconds``-wide bucket, and in the next one at the time when it is no longer
+    recent, so that no task needs a busy source's whole history. Running totals then give the
+    recent failures at any time in one pass over a bucket, however many it holds.
     """
-    timed = (logins.select("srcip", "destip", "collecttime", "loginresult",
-                           F.floor(text_time_micros(F.col("collecttime")) / MICROS_PER_SECOND).alias("_sec"))
-             .where(F.col("_sec").isNotNull() & F.col("srcip").isNotNull()))
-    bucket = F.floor(F.col("_sec") / window_seconds)
-    failures = (failed_logins(timed).groupBy("srcip", "collecttime", "_sec").agg(F.count(F.lit(1)).alias("_n"))
-                .select("srcip", F.lit(None).cast("string").alias("destip"), "collecttime", "_sec", "_n",
-                        F.explode(F.array(bucket, bucket + 1)).alias("_bucket")))
-    successes = (timed.where(F.col("loginresult") == SUCCESS_CODE)
-                 .select("srcip", "destip", "collecttime", "_sec").distinct()
-                 .select("*", F.lit(None).cast("bigint").alias("_n"), bucket.alias("_bucket")))
-    before = Window.partitionBy("srcip", "_bucket").orderBy("_sec").rangeBetween(-window_seconds, -1)
-    counted = failures.unionByName(successes).select(
-        "srcip", "destip", "collecttime", "_n", F.sum("_n").over(before).alias("failures"),
-        F.max(F.when(F.col("_n").isNotNull(), F.col("collecttime"))).over(before).alias("last_failure"))
-    return (counted.where(F.col("_n").isNull() & (F.col("failures") >= threshold))
-            .select("srcip", "destip", "collecttime", "failures", "last_failure"))
+    def timed(records: DataFrame) -> DataFrame:
+        return (records.select("srcip", "destip", "collecttime",
+                               F.floor(text_time_micros(F.col("collecttime")) / MICROS_PER_SECOND).alias("_sec"))
+                .where(F.col("_sec").isNotNull() & F.col("srcip").isNotNull()))
+
+    bucket = F.floor(F.col("_sec") / window_seconds).alias("_bucket")
+    counts = timed(failed_logins(logins)).groupBy("srcip", "collecttime", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    # All failures of the bucket before are recent when a bucket begins; each one's step down ends that.
+    past = F.col("_past") == 1
+    steps = (counts.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_past"))
+             .select("srcip", (F.col("_sec") + F.col("_past") * window_seconds).alias("_sec"),
+                     F.when(past, -F.col("_n")).otherwise(F.col("_n")).alias("_step"),
+                     F.when(past, F.col("_n")).alias("_carried"),
+                     F.when(~past, F.col("collecttime")).alias("_failed"),
+                     F.when(past, F.col("collecttime")).alias("_failed_before"))
+             .select("*", bucket))
+    successes = timed(logins.where(F.col("loginresult") == SUCCESS_CODE)).distinct().select("*", bucket)
+    in_order = Window.partitionBy("srcip", "_bucket").orderBy("_sec")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = successes.unionByName(steps, allowMissingColumns=True).select(
+        "srcip", "destip", "collecttime",
+        (F.coalesce(F.sum("_carried").over(whole), F.lit(0)) + F.coalesce(F.sum("_step").over(before), F.lit(0))).alias("failures"),
+        F.coalesce(F.max("_failed").over(before), F.max("_failed_before").over(whole)).alias("last_failure"))
+    return counted.where(F.col("collecttime").isNotNull() & (F.col("failures") >= max(threshold, 1)))
 
 
 def break_in_spread(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD, window_seconds: int = 86_400) -> DataFrame:

@@ -1,5 +1,8 @@
 """Incidents, break-in suspects, abnormal hours and counter folding on rows worked out by hand."""
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from logsentry.operators.alerts import connections_during_incidents, incidents, timed_alert_counts
@@ -35,6 +38,26 @@ def test_failures_count_up_to_exactly_a_day_before_the_success(spark):
         ("a", "t", "2024-03-02 10:00:00", 3, "2024-03-02 09:59:59")]
 
 
+def test_recent_failures_equal_a_plain_count(spark):
+    rng, start = random.Random(5), dt.datetime(2024, 3, 1)
+    rows = [(rng.choice(["a", "b", None]), rng.choice(["t", "u", None]), str(start + dt.timedelta(seconds=rng.randrange(400))),
+             rng.choice(["528", "529", "537", "530", None])) for _ in range(900)]
+    rows += rows[:40] + [("a", "t", "soon", "529"), ("a", "t", None, "528")]
+    frame = spark.createDataFrame(rows, "srcip string, destip string, collecttime string, loginresult string")
+    timed = [(s, d, t, r, dt.datetime.fromisoformat(t)) for s, d, t, r in rows if s and t and t != "soon"]
+    for window, threshold in ((60, 12), (7, 0)):
+        expected = set()
+        for s, d, t, result, at in timed:
+            recent = [f[2] for f in timed if f[0] == s and f[3] in ("529", "537") and 0 < (at - f[4]).total_seconds() <= window]
+            if result == "528" and recent and len(recent) >= threshold:
+                expected.add((s, d, t, len(recent), max(recent)))
+        got = break_in_suspects(frame, threshold, window)
+        found = [tuple(r) for r in got.collect()]
+        assert len(found) == len(expected) > 50 and set(found) == expected
+        # A frame that moves at both ends is summed anew for every row.
+        assert f"RangeFrame, -{window}" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hours_are_scored_once_the_baseline_is_covered(spark):
     times = ["2024-03-01 00:10:00"] * 2 + ["2024-03-01 02:00:00"] + ["2024-03-01 03:59:59"] * 5
     logins = spark.createDataFrame([("t", x) for x in times] + [("u", times[-1]), ("t", "soon")], "destip string, collecttime string")
